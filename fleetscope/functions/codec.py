@@ -61,7 +61,13 @@ _RAW_ENRICHED_STRICT = T.StructType(
 )
 
 # Presence check: every field as text, null only when absent or JSON null.
-_PRESENCE = T.StructType([T.StructField(n, T.StringType()) for n in schemas.READING_COLUMNS])
+# Text accepts any JSON value, so the corrupt-record column is set only when
+# the value is not a JSON object at all.
+CORRUPT_RECORD = "_corrupt_record"
+_PRESENCE = T.StructType(
+    [T.StructField(n, T.StringType()) for n in schemas.READING_COLUMNS]
+    + [T.StructField(CORRUPT_RECORD, T.StringType())]
+)
 
 
 def as_text(value: Column) -> Column:
@@ -111,8 +117,13 @@ def typed_expected_gear() -> Column:
 
 
 def presence_struct(value: Column) -> Column:
-    """Each reading field as raw text; null when absent or JSON null."""
-    return F.from_json(as_text(value), _PRESENCE, _JSON_OPTIONS)
+    """Each reading field as raw text (null when absent or JSON null).
+
+    The struct is null, or its ``_corrupt_record`` field is set, exactly when
+    the value is not a JSON object.
+    """
+    options = dict(_JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_RECORD)
+    return F.from_json(as_text(value), _PRESENCE, options)
 
 
 def json_value(*columns: str | Column) -> Column:

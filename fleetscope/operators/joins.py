@@ -103,4 +103,6 @@ def lookup_join(
         (F.col(key) == F.col(_KEY)) & (facts_salted[_SALT] == dim_salted[_SALT]),
         how,
     )
+    if how.replace("_", "").lower() in ("leftsemi", "semi", "leftanti", "anti"):
+        return joined.drop(_SALT)
     return joined.drop(_KEY).drop(facts_salted[_SALT]).drop(dim_salted[_SALT])
