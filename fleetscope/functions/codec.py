@@ -97,13 +97,19 @@ def raw_reading(value: Column) -> Column:
     return F.from_json(as_text(value), _RAW_READING, _JSON_OPTIONS)
 
 
-def raw_enriched(value: Column, strict_expected_gear: bool = False) -> Column:
+def raw_enriched(value: Column, strict_expected_gear: bool = False, long_driver_id: bool = False) -> Column:
     """The enriched fields as parsed, with event_time text and expected_gear a double.
 
     With ``strict_expected_gear`` expected_gear must be a JSON integer, which
-    is how the first alert job read the field, so 4.0 gives null.
+    is how the first alert job read the field, so 4.0 gives null. With
+    ``long_driver_id`` driver_id is read as a 64-bit integer, as the
+    registry stores it.
     """
     schema = _RAW_ENRICHED_STRICT if strict_expected_gear else _RAW_ENRICHED
+    if long_driver_id:
+        schema = T.StructType(
+            [T.StructField(f.name, T.LongType()) if f.name == "driver_id" else f for f in schema.fields]
+        )
     return F.from_json(as_text(value), schema, _JSON_OPTIONS)
 
 

@@ -31,13 +31,17 @@ def decode_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return parsed.withColumn("event_time", codec.typed_event_time())
 
 
-def decode_enriched(lines: DataFrame, strict_expected_gear: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_enriched(
+    lines: DataFrame, strict_expected_gear: bool = False, keep: tuple[str, ...] = (), long_driver_id: bool = False
+) -> DataFrame:
     """Decode each enriched-topic line into the eleven enriched fields.
 
     ``expected_gear`` written as 4 or 4.0 gives 4, unless
-    ``strict_expected_gear`` asks for JSON integers only.
+    ``strict_expected_gear`` asks for JSON integers only. ``long_driver_id``
+    reads driver_id as a 64-bit integer (for topics fleetscope writes).
     """
-    parsed = lines.select(*keep, F.inline(F.array(codec.raw_enriched(F.col("value"), strict_expected_gear))))
+    raw = codec.raw_enriched(F.col("value"), strict_expected_gear, long_driver_id)
+    parsed = lines.select(*keep, F.inline(F.array(raw)))
     parsed = parsed.withColumn("event_time", codec.typed_event_time())
     if not strict_expected_gear:
         parsed = parsed.withColumn("expected_gear", codec.typed_expected_gear())
