@@ -57,14 +57,14 @@ def join_cars(readings: DataFrame, cars: DataFrame, **join_options) -> DataFrame
     return lookup_join(readings, cars, "car_id", **join_options)
 
 
-def join_models(with_cars: DataFrame, models: DataFrame) -> DataFrame:
+def join_models(with_cars: DataFrame, models: DataFrame, **join_options) -> DataFrame:
     """Attach car_brand and car_model; rows of unlisted models are dropped."""
-    return lookup_join(with_cars, models, "model_id")
+    return lookup_join(with_cars, models, "model_id", **join_options)
 
 
-def join_colors(with_models: DataFrame, colors: DataFrame) -> DataFrame:
+def join_colors(with_models: DataFrame, colors: DataFrame, **join_options) -> DataFrame:
     """Attach color_name; rows with a null or unknown color_id are dropped."""
-    return lookup_join(with_models, colors, "color_id")
+    return lookup_join(with_models, colors, "color_id", **join_options)
 
 
 def car_profiles(dims: Dimensions) -> DataFrame:
@@ -73,7 +73,9 @@ def car_profiles(dims: Dimensions) -> DataFrame:
     Inner lookups: a car whose model or color cannot be resolved has no
     profile, so its readings are dropped by the enrichment.
     """
-    resolved = join_colors(join_models(dims.cars, dims.models), dims.colors)
+    sizes = dims.sizes()
+    with_models = join_models(dims.cars, dims.models, dim_rows=sizes["car_models"])
+    resolved = join_colors(with_models, dims.colors, dim_rows=sizes["car_colors"])
     return resolved.select(
         "car_id",
         "driver_id",
@@ -90,5 +92,6 @@ def enrich(readings: DataFrame, dims: Dimensions, **join_options) -> DataFrame:
     the readings carry beyond the six reading fields follow.
     """
     extra = [c for c in readings.columns if c not in schemas.READING_COLUMNS]
+    join_options.setdefault("dim_rows", dims.sizes()["profiles_bound"])
     joined = lookup_join(with_expected_gear(readings), car_profiles(dims), "car_id", **join_options)
     return joined.select(*schemas.ENRICHED_COLUMNS, *extra)

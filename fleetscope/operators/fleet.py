@@ -13,8 +13,9 @@ def _resolved(dims: Dimensions) -> DataFrame:
     """Cars with their model and color looked up, unknown ones kept as null."""
     models = dims.models.select("model_id", "car_brand", "car_model", F.lit(True).alias("has_model"))
     colors = dims.colors.select("color_id", "color_name", F.lit(True).alias("has_color"))
-    with_models = lookup_join(dims.cars, models, "model_id", "left")
-    return lookup_join(with_models, colors, "color_id", "left")
+    sizes = dims.sizes()
+    with_models = lookup_join(dims.cars, models, "model_id", "left", dim_rows=sizes["car_models"])
+    return lookup_join(with_models, colors, "color_id", "left", dim_rows=sizes["car_colors"])
 
 
 def composition(dims: Dimensions) -> DataFrame:

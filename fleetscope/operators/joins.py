@@ -64,6 +64,7 @@ def lookup_join(
     key: str,
     how: str = "inner",
     *,
+    dim_rows: int | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     hot_key_min_rows: int = HOT_KEY_MIN_ROWS,
     rows_per_salt: int = ROWS_PER_SALT,
@@ -72,13 +73,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``; the facts keep their own key column.
 
-    ``salt_by`` names fact columns that spread a hot key's rows over its
-    salts (default: all fact columns). ``split_hot_keys=False`` skips the
-    hot-key pass, as a stream must, and leaves skew to adaptive execution.
+    ``dim_rows`` is a known upper bound on the dimension's rows; without it
+    the rows are counted (up to the limit). ``salt_by`` names fact columns
+    that spread a hot key's rows over its salts (default: all fact columns).
+    ``split_hot_keys=False`` skips the hot-key pass, as a stream must, and
+    leaves skew to adaptive execution.
     """
     dim_keyed = dim.withColumnRenamed(key, _KEY)
     condition = F.col(key) == F.col(_KEY)
-    if is_small(dim, broadcast_max_rows):
+    small = dim_rows <= broadcast_max_rows if dim_rows is not None else is_small(dim, broadcast_max_rows)
+    if small:
         return facts.join(F.broadcast(dim_keyed), condition, how).drop(_KEY)
     if not split_hot_keys:
         return facts.join(dim_keyed, condition, how).drop(_KEY)

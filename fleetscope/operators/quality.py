@@ -74,17 +74,18 @@ def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
     The registry is classified once per car; the readings then need a single
     left lookup on car_id.
     """
+    sizes = dims.sizes()
     resolved = car_profiles(dims).select("car_id", F.lit(True).alias("resolved"))
     models = dims.models.select("model_id", F.lit(True).alias("has_model"))
-    cars = lookup_join(dims.cars, models, "model_id", "left")
-    cars = lookup_join(cars, resolved, "car_id", "left")
+    cars = lookup_join(dims.cars, models, "model_id", "left", dim_rows=sizes["car_models"])
+    cars = lookup_join(cars, resolved, "car_id", "left", dim_rows=sizes["profiles_bound"])
     car_reason = (
         F.when(F.col("resolved").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("has_model").isNull(), F.lit("unknown_model"))
         .otherwise(F.lit("no_color"))
     )
     per_car = cars.select("car_id", F.lit(True).alias("known"), car_reason.alias("car_reason"))
-    joined = lookup_join(decoded, per_car, "car_id", "left")
+    joined = lookup_join(decoded, per_car, "car_id", "left", dim_rows=sizes["cars"])
     reason = F.when(F.col("known").isNull(), F.lit("no_car")).otherwise(F.col("car_reason"))
     return joined.select("kafka_partition", "kafka_offset", "car_id", reason.alias("reason")).where(
         F.col("reason").isNotNull()

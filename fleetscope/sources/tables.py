@@ -8,7 +8,7 @@ declared schema, never with type inference.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +35,45 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Dimensions:
     """The car registry and its two lookups."""
 
     cars: DataFrame
     models: DataFrame
     colors: DataFrame
+    _sizes: dict[str, int] | None = field(default=None, repr=False)
+
+    def sizes(self) -> dict[str, int]:
+        """Row counts of the three tables and the most rows any lookup key has.
+
+        One Spark job. The profile of the registry (cars with model and color
+        names) has at most cars * model_repeats * color_repeats rows, which
+        is the bound used to decide whether it may be broadcast.
+        """
+        if self._sizes is None:
+            def repeats(df: DataFrame, key: str, name: str) -> DataFrame:
+                per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                return per_key.agg(
+                    F.lit(name).alias("table"),
+                    F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+                    F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("repeats"),
+                )
+
+            cars = self.cars.agg(
+                F.lit("cars").alias("table"), F.count(F.lit(1)).alias("rows"), F.lit(1).cast("long").alias("repeats")
+            )
+            parts = cars.unionByName(repeats(self.models, "model_id", "car_models")).unionByName(
+                repeats(self.colors, "color_id", "car_colors")
+            )
+            rows = {r["table"]: r for r in parts.collect()}
+            self._sizes = {
+                "cars": rows["cars"]["rows"],
+                "car_models": rows["car_models"]["rows"],
+                "car_colors": rows["car_colors"]["rows"],
+                "profiles_bound": rows["cars"]["rows"] * rows["car_models"]["repeats"] * rows["car_colors"]["repeats"],
+            }
+        return self._sizes
 
 
 def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
@@ -53,14 +85,30 @@ def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
     )
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than the session has cores.
+
+    A Parquet file with a single row group is read by one task, and all the
+    decoding after it would run in that task too. Large inputs come in many
+    splits and are returned untouched, so this never adds a shuffle to a
+    scan that is already parallel. Hashing on ``keys`` (unique record
+    positions) keeps the spread deterministic if a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The readings topic as retained records (Kafka record layout)."""
-    return read_table(spark, folder, "sensor_messages", schemas.TOPIC_RECORD)
+    records = read_table(spark, folder, "sensor_messages", schemas.TOPIC_RECORD)
+    return spread(records, "kafka_partition", "kafka_offset")
 
 
 def read_enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched topic as lines of text."""
-    return read_table(spark, folder, "enriched_messages", schemas.TOPIC_LINE)
+    return spread(read_table(spark, folder, "enriched_messages", schemas.TOPIC_LINE), "value")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
