@@ -11,7 +11,7 @@ bucket size; a smaller bucket only means smaller tasks and larger summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import utc
@@ -25,86 +25,91 @@ def _bucketed(rows: DataFrame, bucket: str) -> DataFrame:
     return rows.withColumn(_T, F.unix_micros("event_time")).withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(width)))
 
 
-def _carry_from_earlier_buckets(summary: DataFrame, value: str, out: str) -> DataFrame:
-    """Per (car, bucket): the greatest ``value`` over the car's earlier buckets."""
-    earlier = Window.partitionBy("car_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return summary.select("car_id", _BUCKET, F.max(value).over(earlier).alias(out))
+def _segment_order() -> Window:
+    """A car's segments in time order: bucket, then the bucket's opening segment first."""
+    return Window.partitionBy("car_id").orderBy(_BUCKET, F.col("__local").asc_nulls_first())
 
 
 def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
     """Split each car's readings into trips separated by pauses longer than ``gap``.
 
     A reading starts a trip when it comes more than ``gap`` after the car's
-    previous reading (equal times stay together). Each row's trip is named
-    by its start time: the latest trip start at or before it.
+    previous reading (equal times stay together). Inside a bucket, readings
+    are cut into segments at the trip starts found there; the segment before
+    the first such start (the bucket's opening segment) continues the trip
+    of the previous bucket unless the pause before it is longer than ``gap``.
+    Segments are then named by their trip's start and summed.
     """
-    gap_us = utc.interval_micros(gap)
+    gap_us = F.lit(utc.interval_micros(gap))
     rows = _bucketed(flagged.where(F.col("event_time").isNotNull()), bucket)
     in_bucket = Window.partitionBy("car_id", _BUCKET).orderBy(_T)
-
-    # The car's previous reading: inside the bucket, or the last one of the
-    # previous non-empty bucket.
-    edges = rows.groupBy("car_id", _BUCKET).agg(F.max(_T).alias("__last"))
-    prev_last = edges.select(
-        "car_id", _BUCKET, F.lag("__last").over(Window.partitionBy("car_id").orderBy(_BUCKET)).alias("__prev_last")
-    )
-    rows = rows.join(prev_last, ["car_id", _BUCKET]).withColumn(
-        "__prev", F.coalesce(F.lag(_T).over(in_bucket), F.col("__prev_last"))
-    )
-    starts = F.col("__prev").isNull() | (F.col(_T) - F.col("__prev") > F.lit(gap_us))
-    rows = rows.withColumn("__start_here", F.when(starts, F.col(_T)))
-
-    # The latest trip start so far: in the bucket, else carried from earlier buckets.
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = _carry_from_earlier_buckets(
-        rows.groupBy("car_id", _BUCKET).agg(F.max("__start_here").alias("__bucket_start")), "__bucket_start", "__carry"
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(_T).over(in_bucket)
+    rows = rows.withColumn("__start_here", F.when(prev.isNotNull() & (F.col(_T) - prev > gap_us), F.col(_T)))
+    rows = rows.withColumn("__local", F.max("__start_here").over(so_far))
+
+    # Same keys as the window's partitioning: no new shuffle of the readings.
+    segments = rows.groupBy("car_id", _BUCKET, "__local").agg(
+        F.min(_T).alias("__first"),
+        F.max(_T).alias("__last"),
+        F.min("event_time").alias("trip_start"),
+        F.max("event_time").alias("trip_end"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max("speed").alias("max_speed"),
+        F.count_if("is_alert").alias("n_alerts"),
     )
-    rows = rows.withColumn("__local", F.max("__start_here").over(running)).join(carried, ["car_id", _BUCKET])
-    trip = F.coalesce(F.col("__local"), F.col("__carry"))
+    earlier = _segment_order().rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.max("__last").over(earlier)
+    opening_starts = prev_last.isNull() | (F.col("__first") - prev_last > gap_us)
+    own_start = F.when(F.col("__local").isNotNull(), F.col("__local")).when(opening_starts, F.col("__first"))
+    segments = segments.withColumn("__own", own_start)
+    trip = F.coalesce(F.col("__own"), F.max("__own").over(earlier))
     return (
-        rows.groupBy("car_id", trip.alias("__trip"))
+        segments.select("*", trip.alias("__trip"))
+        .groupBy("car_id", "__trip")
         .agg(
-            F.min("event_time").alias("trip_start"),
-            F.max("event_time").alias("trip_end"),
-            F.count(F.lit(1)).alias("n_readings"),
-            F.max("speed").alias("max_speed"),
-            F.count_if("is_alert").alias("n_alerts"),
+            F.min("trip_start").alias("trip_start"),
+            F.max("trip_end").alias("trip_end"),
+            F.sum("n_readings").cast("long").alias("n_readings"),
+            F.max("max_speed").alias("max_speed"),
+            F.sum("n_alerts").cast("long").alias("n_alerts"),
         )
         .drop("__trip")
     )
 
 
-def _row_order(columns: list[str]) -> Column:
-    """A total order of a car's rows: event_time, event_id, then the other columns."""
-    return F.struct(*columns)
-
-
 def streaks(flagged: DataFrame, min_len: int = 3, bucket: str = "1 hour") -> DataFrame:
     """Runs of consecutive alerting readings of one car, at least ``min_len`` long.
 
     Rows are ordered by event_time, then event_id, then the other columns; a
-    row whose is_alert is false or null ends a run. Every alerting row is
-    labelled by the last run-ending row before it (or none, at the car's
-    start), and the runs are then plain groups.
+    row whose is_alert is false or null ends a run. Inside a bucket every row
+    is labelled by the last run-ending row at or before it; alerting rows
+    before the bucket's first such row continue the run open at the end of
+    the previous buckets. Runs are then plain groups.
     """
     others = [c for c in flagged.columns if c not in ("car_id", "event_time", "event_id")]
-    order = _row_order(["event_time", "event_id", *others])
+    order = F.struct("event_time", "event_id", *others)
     rows = _bucketed(flagged.where(F.col("event_time").isNotNull()), bucket).withColumn("__order", order)
-    is_break = ~F.coalesce(F.col("is_alert"), F.lit(False))
-    rows = rows.withColumn("__break", F.when(is_break, F.col("__order")))
-
-    running = Window.partitionBy("car_id", _BUCKET).orderBy("__order").rowsBetween(Window.unboundedPreceding, 0)
-    carried = _carry_from_earlier_buckets(
-        rows.groupBy("car_id", _BUCKET).agg(F.max("__break").alias("__bucket_break")), "__bucket_break", "__carry"
+    alerting = F.coalesce(F.col("is_alert"), F.lit(False))
+    rows = rows.withColumn("__break", F.when(~alerting, F.col("__order")))
+    so_far = Window.partitionBy("car_id", _BUCKET).orderBy("__order").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__local", F.max("__break").over(so_far))
+
+    segments = rows.groupBy("car_id", _BUCKET, "__local").agg(
+        F.count_if(alerting).alias("n_readings"),
+        F.min(F.when(alerting, F.col("event_time"))).alias("streak_start"),
+        F.max(F.when(alerting, F.col("event_time"))).alias("streak_end"),
     )
-    rows = rows.withColumn("__local", F.max("__break").over(running)).join(carried, ["car_id", _BUCKET])
-    alerting = rows.where(~is_break).withColumn("__run", F.coalesce(F.col("__local"), F.col("__carry")))
+    earlier = _segment_order().rowsBetween(Window.unboundedPreceding, -1)
+    run = F.coalesce(F.col("__local"), F.max("__local").over(earlier))
     return (
-        alerting.groupBy("car_id", "__run")
+        segments.select("*", run.alias("__run"))
+        .where(F.col("n_readings") > 0)
+        .groupBy("car_id", "__run")
         .agg(
-            F.min("event_time").alias("streak_start"),
-            F.max("event_time").alias("streak_end"),
-            F.count(F.lit(1)).alias("n_readings"),
+            F.min("streak_start").alias("streak_start"),
+            F.max("streak_end").alias("streak_end"),
+            F.sum("n_readings").cast("long").alias("n_readings"),
         )
         .where(F.col("n_readings") >= min_len)
         .drop("__run")
