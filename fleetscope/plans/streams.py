@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetscope import schemas
-from fleetscope.functions import codec, rules
+from fleetscope.functions import codec, rules, utc
 from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
 from fleetscope.operators import metrics as M
@@ -152,10 +152,10 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(unique.schema).parquet(f"{run}/out")
 
 
-def _alert_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
+def _alert_records(spark: SparkSession, folder: str, run: str, keep: tuple[str, ...] = ()) -> DataFrame:
     records = read_stream(spark, _readings_topic(folder), f"{run}/source")
     profiles = jobs.registry_profiles(tables.read_dimensions(spark, folder))
-    return jobs.alert_stream(records, profiles)
+    return jobs.alert_stream(records, profiles, keep=keep)
 
 
 def stream_alert_totals(spark: SparkSession, folder: str, by: Sequence[str] = M.DEFAULT_GROUPS) -> DataFrame:
@@ -215,10 +215,21 @@ def stream_windows_with_lateness(
     size: str = "1 hour",
     lateness: str = "10 minutes",
     by: Sequence[str] = M.DEFAULT_GROUPS,
+    max_clock_ahead: str | None = "1 minute",
 ) -> DataFrame:
-    """Windows that close after a lateness bound, are emitted once and drop later alerts."""
+    """Windows that close after a lateness bound, are emitted once and drop later alerts.
+
+    The watermark follows the greatest event time seen, so one reading from a
+    device clock set years ahead would close every real window at once.
+    Readings stamped more than ``max_clock_ahead`` after they reached the
+    topic are therefore left out (``None`` keeps them).
+    """
     run = run_folder(spark, "stream_windows_with_lateness")
-    windows = jobs.alert_windows_stream(_alert_records(spark, folder, run), size, by, lateness)
+    alerts = _alert_records(spark, folder, run, keep=("kafka_time",))
+    if max_clock_ahead:
+        ahead = F.lit(utc.interval_micros(max_clock_ahead))
+        alerts = alerts.where(F.unix_micros("event_time") - F.unix_micros("kafka_time") <= ahead)
+    windows = jobs.alert_windows_stream(alerts.drop("kafka_time"), size, by, lateness)
     writer = (
         windows.writeStream.format("parquet")
         .outputMode("append")
@@ -229,6 +240,17 @@ def stream_windows_with_lateness(
     return spark.read.schema(windows.schema).parquet(f"{run}/out")
 
 
+def stream_trip_sessions(spark: SparkSession, folder: str, gap: str = "5 minutes") -> DataFrame:
+    """Trips computed on the readings stream with session windows; the final table."""
+    run = run_folder(spark, "stream_trip_sessions")
+    records = read_stream(spark, _readings_topic(folder), f"{run}/source")
+    profiles = jobs.registry_profiles(tables.read_dimensions(spark, folder))
+    flagged = A.rule_flags(jobs.enrich_stream(records, profiles))
+    trips = jobs.trip_sessions_stream(flagged, gap)
+    run_to_end(jobs.changelog_writer(trips, f"{run}/tables", f"{run}/query", "complete"))
+    return jobs.last_batch(_changelog(spark, f"{run}/tables", trips))
+
+
 def car_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each car's latest reading, merged into a keyed table micro-batch by micro-batch."""
     run = run_folder(spark, "car_state_upsert")
@@ -293,3 +315,15 @@ FROM (
   QUALIFY row_number() OVER (PARTITION BY car_id
           ORDER BY event_time DESC, kafka_time DESC, kafka_partition DESC, kafka_offset DESC) = 1
 )"""
+
+STREAM_TRIP_SESSIONS_SQL = f"""WITH {sql.FLAGGED_CTE}, l AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time) AS prev
+  FROM flagged WHERE event_time IS NOT NULL
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY car_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS trip
+  FROM l
+)
+SELECT car_id, min(event_time) AS trip_start, max(event_time) AS trip_end, count(*) AS n_readings,
+       max(speed) AS max_speed, count(*) FILTER (WHERE is_alert) AS n_alerts
+FROM s GROUP BY car_id, trip"""

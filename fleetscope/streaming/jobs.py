@@ -82,9 +82,9 @@ def alert_job(
     return stream_writer(values, sink, f"{checkpoint}/query")
 
 
-def alert_stream(records: DataFrame, profiles: DataFrame, **limits) -> DataFrame:
+def alert_stream(records: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = (), **limits) -> DataFrame:
     """Alerts straight from a stream of topic records (enrichment and filter in one query)."""
-    return A.alerts(enrich_stream(records, profiles), **limits)
+    return A.alerts(enrich_stream(records, profiles, keep), **limits)
 
 
 def changelog_writer(
@@ -98,9 +98,16 @@ def changelog_writer(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if on_batch is not None:
+        if on_batch is None:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            return
+        # Two consumers: keep the batch so it is computed once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
             on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
 
@@ -130,3 +137,28 @@ def alert_windows_stream(
 ) -> DataFrame:
     """Windowed alert metrics on a stream; with ``lateness`` windows close and state is freed."""
     return M.alert_windows(alerts, size, None, by, lateness)
+
+
+def trip_sessions_stream(flagged: DataFrame, gap: str = "5 minutes", lateness: str | None = None) -> DataFrame:
+    """Trips on a stream: Spark session windows per car, closed after ``gap`` of silence.
+
+    Readings exactly ``gap`` apart stay in one trip, as in the batch job.
+    Without ``lateness`` every session stays open (complete mode); with it,
+    a watermark closes sessions and frees their state (append mode). Session
+    windows keep a car's open sessions in one task; the batch
+    ``car_trip_sessions`` is the skew-safe way to recompute history.
+    """
+    timed = flagged.where(F.col("event_time").isNotNull())
+    if lateness:
+        timed = timed.withWatermark("event_time", lateness)
+    return (
+        timed.groupBy("car_id", F.session_window("event_time", gap).alias("session"))
+        .agg(
+            F.min("event_time").alias("trip_start"),
+            F.max("event_time").alias("trip_end"),
+            F.count(F.lit(1)).alias("n_readings"),
+            F.max("speed").alias("max_speed"),
+            F.count_if("is_alert").alias("n_alerts"),
+        )
+        .drop("session")
+    )
