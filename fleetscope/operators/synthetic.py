@@ -74,10 +74,12 @@ def _uuid_text(seed: int, *parts) -> Column:
 
 
 def readings_for_ticks(car_ids: DataFrame, ticks: list[int], start: str, tick_length: str, seed: int) -> DataFrame:
-    """One reading per distinct car for each of a few given tick numbers (one publish)."""
-    expanded = car_ids.select("car_id").distinct().select(
-        "car_id", F.array(*[F.lit(int(t)) for t in ticks]).alias("ticks")
-    )
+    """One reading per car of ``car_ids`` (distinct ids) for each of a few tick numbers.
+
+    Used for one publish at a time, so the caller keeps the distinct ids
+    (persisted) instead of recomputing them for every tick.
+    """
+    expanded = car_ids.select("car_id", F.array(*[F.lit(int(t)) for t in ticks]).alias("ticks"))
     return readings_over(expanded, start, utc.interval_micros(tick_length), seed)
 
 

@@ -15,6 +15,8 @@ from fleetscope.sources import tables
 from fleetscope.sources.topics import Topic, read_batch, write_batch
 
 DEFAULT_START = "2026-03-01 00:00:00"
+# Readings per file written by one publish.
+ROWS_PER_PUBLISH_FILE = 1_000_000
 
 
 def generate_fleet(spark: SparkSession, models: DataFrame, colors: DataFrame, n: int, seed: int, output: str) -> DataFrame:
@@ -39,8 +41,17 @@ def fleet_generation(spark: SparkSession, folder: str, n: int = 20, seed: int =
 def publish_readings(
     spark: SparkSession, cars: DataFrame, topic: Topic, ticks: int, start: str, seed: int, tick_length: str = "1 second"
 ) -> None:
-    """One reading per car per tick, published as keyless JSON messages, one publish per tick."""
-    car_ids = cars.select("car_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    """One reading per car per tick, published as keyless JSON messages, one publish per tick.
+
+    The distinct car ids are computed once and kept, in about one partition
+    per million cars; each publish is then a narrow job over them that
+    writes one file per partition.
+    """
+    distinct_ids = cars.select("car_id").distinct()
+    n_cars = distinct_ids.count()
+    parts = max(1, -(-n_cars // ROWS_PER_PUBLISH_FILE))
+    car_ids = distinct_ids.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    car_ids.count()
     for tick in range(ticks):
         rows = synthetic.readings_for_ticks(car_ids, [tick], start, tick_length, seed)
         write_batch(rows.select(codec.json_value(*schemas.READING_COLUMNS).alias("value")), topic)

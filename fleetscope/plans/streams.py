@@ -38,6 +38,11 @@ def _decoded_topic(spark: SparkSession, topic: Topic, long_driver_id: bool = Tru
     return E.decode_enriched(lines, long_driver_id=long_driver_id).select(*schemas.ENRICHED_COLUMNS)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the session."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _changelog(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -148,7 +153,7 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     writer = unique.writeStream.format("parquet").option("path", f"{run}/out").option(
         "checkpointLocation", f"{run}/query"
     )
-    run_to_end(writer)
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     return spark.read.schema(unique.schema).parquet(f"{run}/out")
 
 
@@ -162,7 +167,8 @@ def stream_alert_totals(spark: SparkSession, folder: str, by: Sequence[str] = M.
     """Running alert totals per group from the readings stream; changed groups per batch."""
     run = run_folder(spark, "stream_alert_totals")
     totals = jobs.alert_totals_stream(_alert_records(spark, folder, run), by)
-    run_to_end(jobs.changelog_writer(totals, f"{run}/changes", f"{run}/query", "update"))
+    writer = jobs.changelog_writer(totals, f"{run}/changes", f"{run}/query", "update")
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     return jobs.latest_per_key(_changelog(spark, f"{run}/changes", totals), list(by))
 
 
@@ -172,7 +178,8 @@ def stream_alert_windows(
     """Windowed alert metrics from the readings stream; no alert is dropped as late."""
     run = run_folder(spark, "stream_alert_windows")
     windows = jobs.alert_windows_stream(_alert_records(spark, folder, run), size, by)
-    run_to_end(jobs.changelog_writer(windows, f"{run}/changes", f"{run}/query", "update"))
+    writer = jobs.changelog_writer(windows, f"{run}/changes", f"{run}/query", "update")
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     return jobs.latest_per_key(_changelog(spark, f"{run}/changes", windows), ["window_start", *by])
 
 
@@ -185,7 +192,8 @@ def alert_monitoring_stream(spark: SparkSession, folder: str, num_rows: int = 20
         print(f"-------- alert monitoring, batch {batch_id} --------")
         batch.orderBy("window_start", "brand_name").show(num_rows, truncate=False)
 
-    run_to_end(jobs.changelog_writer(windows, f"{run}/tables", f"{run}/query", "complete", on_batch=show))
+    writer = jobs.changelog_writer(windows, f"{run}/tables", f"{run}/query", "complete", on_batch=show)
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     return jobs.last_batch(_changelog(spark, f"{run}/tables", windows))
 
 
@@ -204,7 +212,7 @@ def console_sink(spark: SparkSession, folder: str, output_mode: str = "update",
         .option("truncate", "false")
         .option("checkpointLocation", f"{run}/query")
     )
-    run_to_end(writer)
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     batch_alerts = A.alerts(enriched(spark, folder))
     return batch_alerts if output_mode == "append" else M.alert_totals(batch_alerts)
 
@@ -236,7 +244,7 @@ def stream_windows_with_lateness(
         .option("path", f"{run}/out")
         .option("checkpointLocation", f"{run}/query")
     )
-    run_to_end(writer)
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     return spark.read.schema(windows.schema).parquet(f"{run}/out")
 
 
@@ -247,7 +255,8 @@ def stream_trip_sessions(spark: SparkSession, folder: str, gap: str = "5 minutes
     profiles = jobs.registry_profiles(tables.read_dimensions(spark, folder))
     flagged = A.rule_flags(jobs.enrich_stream(records, profiles))
     trips = jobs.trip_sessions_stream(flagged, gap)
-    run_to_end(jobs.changelog_writer(trips, f"{run}/tables", f"{run}/query", "complete"))
+    writer = jobs.changelog_writer(trips, f"{run}/tables", f"{run}/query", "complete")
+    run_to_end(writer, state_partitions=_state_partitions(spark))
     return jobs.last_batch(_changelog(spark, f"{run}/tables", trips))
 
 

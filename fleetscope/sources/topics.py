@@ -202,13 +202,33 @@ def stream_writer(values: DataFrame, topic: Topic, checkpoint: str) -> DataStrea
     raise ValueError(f"cannot stream into a {topic.kind} topic")
 
 
-def run_to_end(writer: DataStreamWriter, timeout_seconds: int = 3600) -> StreamingQuery:
+def start_with_partitions(writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    """Start a query with ``partitions`` shuffle partitions (its state partitions).
+
+    A streaming query keeps the shuffle-partition count it first started
+    with, in its checkpoint; the session setting is restored right after.
+    """
+    if partitions is None:
+        return writer.start()
+    conf = writer._spark.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_to_end(
+    writer: DataStreamWriter, timeout_seconds: int = 3600, state_partitions: int | None = None
+) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as needed, then stop.
 
+    ``state_partitions`` sets the partition count of a new stateful query.
     A failure inside the query is raised here, so a failed job never looks
     like a finished one.
     """
-    query = writer.trigger(availableNow=True).start()
+    query = start_with_partitions(writer.trigger(availableNow=True), state_partitions)
     finished = query.awaitTermination(timeout_seconds)
     if not finished:
         query.stop()

@@ -40,7 +40,7 @@ def publish_readings(
     tick_length: str = "1 second",
     seed: int = 7,
 ) -> DataStreamWriter:
-    """Publish one reading per car for every tick of the stream."""
+    """Publish one reading per car for every tick of the stream (``car_ids`` distinct)."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         numbers = [row["tick"] for row in batch.select("tick").collect()]
