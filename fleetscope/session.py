@@ -14,8 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every fleetscope session wants: UTC wall clock, adaptive execution
-# with skew splitting, and no web UI.
+# with skew splitting, streaming state in RocksDB (state larger than memory,
+# such as every event id seen, spills to local disk and is checkpointed
+# incrementally), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
