@@ -46,15 +46,18 @@ def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, rows_
     A grouped count: partial aggregation on the map side means a hot key
     costs one row per task before the shuffle.
     """
-    return (
+    counts = (
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_rows)
-        .select(
-            F.col(key).alias(_KEY),
-            F.greatest(F.lit(2), F.ceil(F.col("n") / rows_per_salt)).cast("int").alias(_SALTS),
-        )
+    )
+    return _salts_for(counts.withColumnRenamed(key, _KEY), rows_per_salt)
+
+
+def _salts_for(counts: DataFrame, rows_per_salt: int) -> DataFrame:
+    return counts.select(
+        F.col(_KEY), F.greatest(F.lit(2), F.ceil(F.col("n") / rows_per_salt)).cast("int").alias(_SALTS)
     )
 
 
@@ -70,6 +73,7 @@ def lookup_join(
     rows_per_salt: int = ROWS_PER_SALT,
     salt_by: Sequence[str] | None = None,
     split_hot_keys: bool = True,
+    known_hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``; the facts keep their own key column.
 
@@ -77,7 +81,9 @@ def lookup_join(
     the rows are counted (up to the limit). ``salt_by`` names fact columns
     that spread a hot key's rows over its salts (default: all fact columns).
     ``split_hot_keys=False`` skips the hot-key pass, as a stream must, and
-    leaves skew to adaptive execution.
+    leaves skew to adaptive execution. ``known_hot_keys`` (columns ``key``
+    and ``n``, rows per key, for example the heavy senders found by an
+    earlier run) replaces the counting pass over the facts.
     """
     dim_keyed = dim.withColumnRenamed(key, _KEY)
     condition = F.col(key) == F.col(_KEY)
@@ -87,7 +93,10 @@ def lookup_join(
     if not split_hot_keys:
         return facts.join(dim_keyed, condition, how).drop(_KEY)
 
-    hot = F.broadcast(hot_keys(facts, key, hot_key_min_rows, rows_per_salt))
+    if known_hot_keys is not None:
+        hot = F.broadcast(_salts_for(known_hot_keys.withColumnRenamed(key, _KEY), rows_per_salt))
+    else:
+        hot = F.broadcast(hot_keys(facts, key, hot_key_min_rows, rows_per_salt))
     spread: list[Column] = [F.col(c) for c in (salt_by or facts.columns)]
     facts_salted = (
         facts.join(hot, F.col(key) == F.col(_KEY), "left")

@@ -183,14 +183,20 @@ def stream_alert_windows(
     return jobs.latest_per_key(_changelog(spark, f"{run}/changes", windows), ["window_start", *by])
 
 
-def alert_monitoring_stream(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFrame:
-    """Hourly alert metrics per brand, printed in full each micro-batch; the last table."""
+def alert_monitoring_stream(spark: SparkSession, folder: str, num_rows: int | None = None) -> DataFrame:
+    """Hourly alert metrics per brand, printed in full each micro-batch; the last table.
+
+    The table has one row per hour and brand that alerted, so it grows with
+    the time covered, not with the readings. ``num_rows`` caps what is
+    printed (the whole table by default); the stored table is always whole.
+    """
     run = run_folder(spark, "alert_monitoring_stream")
     windows = jobs.alert_windows_stream(_alert_records(spark, folder, run), "1 hour", ["brand_name"])
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- alert monitoring, batch {batch_id} --------")
-        batch.orderBy("window_start", "brand_name").show(num_rows, truncate=False)
+        rows = num_rows if num_rows is not None else max(1, batch.count())
+        batch.orderBy("window_start", "brand_name").show(rows, truncate=False)
 
     writer = jobs.changelog_writer(windows, f"{run}/tables", f"{run}/query", "complete", on_batch=show)
     run_to_end(writer, state_partitions=_state_partitions(spark))

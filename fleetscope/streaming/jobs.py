@@ -38,6 +38,20 @@ def registry_profiles(dims: Dimensions) -> DataFrame:
     return profiles
 
 
+def report_integrity(dims: Dimensions) -> None:
+    """Print how many registered cars cannot be resolved, by problem, before a run.
+
+    Readings of those cars would vanish at the enrichment's inner joins.
+    """
+    from fleetscope.operators.fleet import integrity_problems
+
+    problems = integrity_problems(dims).groupBy("problem").count().collect()
+    if not problems:
+        print("registry check: every car resolves to a model and a color")
+    for row in sorted(problems, key=lambda r: r["problem"]):
+        print(f"registry check: {row['count']} cars with {row['problem']}")
+
+
 def enrich_stream(records: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded, enriched readings of a stream of topic records."""
     readings = E.with_expected_gear(E.decode_readings(records, keep=keep))
@@ -54,7 +68,12 @@ def enrichment_job(
     starting: str | Mapping[int, int] = "earliest",
     max_files_per_trigger: int | None = None,
 ) -> DataStreamWriter:
-    """Readings topic to enriched topic, one JSON message per enriched reading."""
+    """Readings topic to enriched topic, one JSON message per enriched reading.
+
+    The registry is checked against its lookups first, and the problems are
+    reported before the stream starts.
+    """
+    report_integrity(dims)
     records = read_stream(spark, source, checkpoint, starting, max_files_per_trigger)
     enriched = enrich_stream(records, registry_profiles(dims))
     values = enriched.select(codec.json_value(*schemas.ENRICHED_COLUMNS).alias("value"))

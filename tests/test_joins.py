@@ -49,3 +49,11 @@ def test_salted_anti_join_equals_plain(spark):
 def test_small_dimension_is_broadcast(spark):
     plan = lookup_join(_facts(spark), _dim(spark), "k")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_known_hot_keys_skip_the_counting_pass(spark):
+    facts, dim = _facts(spark), _dim(spark)
+    known = spark.createDataFrame([(7, 5010)], "k int, n long")
+    salted = lookup_join(facts, dim, "k", broadcast_max_rows=0, rows_per_salt=500, known_hot_keys=known)
+    plain = facts.join(dim, "k")
+    _same(salted.select("k", "v", "name"), plain.select("k", "v", "name"))
