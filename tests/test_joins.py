@@ -57,3 +57,16 @@ def test_known_hot_keys_skip_the_counting_pass(spark):
     salted = lookup_join(facts, dim, "k", broadcast_max_rows=0, rows_per_salt=500, known_hot_keys=known)
     plain = facts.join(dim, "k")
     _same(salted.select("k", "v", "name"), plain.select("k", "v", "name"))
+
+
+def test_enrichment_shuffle_path_equals_broadcast_path(spark, medium):
+    from fleetscope.operators import enrich as E
+    from fleetscope.sources import tables
+
+    dims = tables.read_dimensions(spark, medium)
+    readings = E.decode_readings(tables.read_messages(spark, medium))
+    broadcast = E.enrich(readings, dims)
+    # Force the shuffle join; the test car (about a tenth of all messages) is hot.
+    shuffled = E.enrich(readings, dims, broadcast_max_rows=0, hot_key_min_rows=500, rows_per_salt=200)
+    assert "__lookup_salt" in shuffled._jdf.queryExecution().optimizedPlan().toString()
+    _same(broadcast, shuffled)
