@@ -94,8 +94,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     scan that is already parallel. Hashing on ``keys`` (unique record
     positions) keeps the spread deterministic if a task is retried.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as planned.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
