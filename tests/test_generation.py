@@ -57,3 +57,21 @@ def test_readings_cover_every_car_and_tick(spark, dims):
     assert stats.n == stats.ids == stats.keys == 30 * n_cars
     assert stats[3] >= 0 and stats[4] <= 200 and stats[5] >= 1 and stats[6] <= 7 and stats[7] <= 8000
     assert readings.where(~F.col("event_id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")).count() == 0
+
+
+def test_tick_stream_publishes_the_same_readings_as_the_table(spark, dims):
+    import tempfile
+
+    from fleetscope.operators import enrich as E
+    from fleetscope.sources.topics import Topic, read_batch, run_to_end
+    from fleetscope.streaming import generator
+
+    scratch = tempfile.mkdtemp(prefix="ticks-")
+    car_ids = dims.cars.select("car_id").distinct()
+    topic = Topic.lines(f"{scratch}/readings")
+    for _ in range(2):  # two runs on one checkpoint: ticks 0-1, then 2-3
+        ticks = generator.tick_stream(spark, ticks_per_batch=2)
+        run_to_end(generator.publish_readings(ticks, car_ids, topic, f"{scratch}/cp", "2026-03-01 00:00:00", seed=5))
+    published = E.decode_readings(read_batch(spark, topic)).withColumn("car_id", F.col("car_id").cast("long"))
+    table = synthetic.readings(dims.cars, 4, "2026-03-01 00:00:00", "1 second", 5)
+    assert published.exceptAll(table).count() == 0 and table.exceptAll(published).count() == 0
