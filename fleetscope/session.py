@@ -67,7 +67,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root + "/rdd")
+        return root
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
