@@ -144,7 +144,8 @@ def read_stream(
 
     ``starting`` is "earliest", "latest" or a mapping of partition to first
     offset (partitions not named start at their earliest offset). Rate
-    limits pass through to the source.
+    limits pass through to the source. A Kafka topic is read in at least
+    one task per core: Spark splits the offset ranges of busy partitions.
     """
     if topic.kind == "kafka":
         reader = (
@@ -153,6 +154,7 @@ def read_stream(
             .option("subscribe", topic.location)
             .option("startingOffsets", _kafka_offsets(topic.location, starting))
             .option("failOnDataLoss", "true")
+            .option("minPartitions", str(spark.sparkContext.defaultParallelism))
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
