@@ -26,14 +26,23 @@ from fleetscope.functions import codec, rules
 from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
 from fleetscope.operators import metrics as M
-from fleetscope.operators.joins import lookup_join
+from fleetscope.operators.joins import BROADCAST_MAX_ROWS, lookup_join
 from fleetscope.sources.tables import Dimensions
 from fleetscope.sources.topics import Topic, read_stream, stream_writer
 
 
-def registry_profiles(dims: Dimensions) -> DataFrame:
-    """The car profiles a stream joins against, persisted for reuse across batches."""
-    profiles = E.car_profiles(dims).persist(StorageLevel.MEMORY_AND_DISK)
+def registry_profiles(dims: Dimensions, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The car profiles a stream joins against, persisted for reuse across batches.
+
+    A registry too large to broadcast is kept hash-partitioned by car_id
+    with the session's shuffle-partition count, so each micro-batch shuffles
+    only its readings to meet it, never the registry again.
+    """
+    profiles = E.car_profiles(dims)
+    if dims.sizes()["profiles_bound"] > broadcast_max_rows:
+        partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        profiles = profiles.repartition(partitions, F.col("car_id"))
+    profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
     profiles.count()
     return profiles
 
@@ -52,10 +61,10 @@ def report_integrity(dims: Dimensions) -> None:
         print(f"registry check: {row['count']} cars with {row['problem']}")
 
 
-def enrich_stream(records: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def enrich_stream(records: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = (), **join_options) -> DataFrame:
     """Decoded, enriched readings of a stream of topic records."""
     readings = E.with_expected_gear(E.decode_readings(records, keep=keep))
-    joined = lookup_join(readings, profiles, "car_id", split_hot_keys=False)
+    joined = lookup_join(readings, profiles, "car_id", split_hot_keys=False, **join_options)
     return joined.select(*schemas.ENRICHED_COLUMNS, *keep)
 
 

@@ -41,3 +41,25 @@ def test_readings_scan_reads_only_what_it_needs(spark, small):
     df.write.format("noop").mode("overwrite").save()
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "msg_key" not in scan and "topic:" not in scan and "kafka_time_type" not in scan
+
+
+def test_large_registry_is_kept_partitioned_for_stream_joins(spark, small):
+    from fleetscope.operators import enrich as E
+    from fleetscope.sources import tables
+    from fleetscope.streaming import jobs
+
+    dims = tables.read_dimensions(spark, small)
+    profiles = jobs.registry_profiles(dims, broadcast_max_rows=0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = tables.read_messages(spark, small)
+        joined = jobs.enrich_stream(records, profiles, broadcast_max_rows=0)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        registry_side = plan[plan.index("InMemoryTableScan") - 200 : plan.index("InMemoryTableScan")]
+        assert "SortMergeJoin" in plan and "Exchange" not in registry_side
+        batch = E.enrich(E.decode_readings(records), dims)
+        assert joined.exceptAll(batch).count() == 0 and batch.exceptAll(joined).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        profiles.unpersist()
