@@ -92,3 +92,16 @@ def test_risk_profiles_are_ordered_by_total_rate(spark, medium):
 def test_console_sink_runs_in_every_mode(spark, small):
     assert streams.console_sink(spark, small, "append").count() > 0
     assert streams.console_sink(spark, small, "complete").count() > 0
+
+
+def test_kafka_topics_go_through_spark_kafka_connector(spark):
+    import pytest
+
+    from fleetscope.sources.topics import Topic, read_batch, read_stream
+
+    # Nothing listens at this address; the read fails at the connector lookup
+    # (the connector package is not installed here) before any connection.
+    topic = Topic.kafka("broker.invalid:9092", "sensor-readings")
+    for read in (lambda: read_batch(spark, topic), lambda: read_stream(spark, topic, "/nonexistent")):
+        with pytest.raises(Exception, match="(?i)kafka"):
+            read()
