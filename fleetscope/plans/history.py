@@ -42,10 +42,10 @@ def read_dated(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*HISTORY_COLUMNS)
 
 
-def enriched_history_partitioned(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+def enriched_history_partitioned(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame:
     """Enriched readings kept as a Parquet table partitioned by event date.
 
-    The job runs ``runs`` times over the same topic to show that a re-run
+    With ``runs`` above one the job runs again over the same topic; a re-run
     replaces the dates it covers instead of adding rows.
     """
     table = f"{run_folder(spark, 'enriched_history')}/enriched"
@@ -92,19 +92,25 @@ def _utc_timestamp(text: str) -> dt.datetime:
 
 
 def alerts_backfill_range(
-    spark: SparkSession, folder: str, start: str = "2026-03-10 06:00:00", end: str = "2026-03-12 18:00:00"
+    spark: SparkSession,
+    folder: str,
+    start: str = "2026-03-10 06:00:00",
+    end: str = "2026-03-12 18:00:00",
+    runs: int = 1,
 ) -> DataFrame:
     """Recompute the alerts of one event-time range and replace just that range.
 
     The alerts table is first filled by a full run, then the range is
-    backfilled twice (the second run must change nothing).
+    backfilled ``runs`` times (a repeated backfill changes nothing).
     """
     run = run_folder(spark, "alerts_backfill")
     table = f"{run}/alerts"
     alerts = A.alerts(enriched(spark, folder))
     write_dated(with_event_date(alerts), table)
-    backfill_alerts(spark, alerts, table, start, end, f"{run}/staging-1")
-    return backfill_alerts(spark, alerts, table, start, end, f"{run}/staging-2").select(*schemas.ENRICHED_COLUMNS)
+    for i in range(runs - 1):
+        backfill_alerts(spark, alerts, table, start, end, f"{run}/staging-{i}")
+    result = backfill_alerts(spark, alerts, table, start, end, f"{run}/staging-{runs - 1}")
+    return result.select(*schemas.ENRICHED_COLUMNS)
 
 
 ENRICHED_HISTORY_PARTITIONED_SQL = (
