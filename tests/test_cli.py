@@ -23,7 +23,8 @@ def test_generate_enrich_and_detect(spark, small):
     readings = E.decode_readings(read_batch(spark, Topic.lines(f"{scratch}/readings")))
     assert readings.count() == 100
 
-    # Land the published lines as topic records so the enrichment job can read them.
+    # Land the published lines as topic records so the enrichment job can read them;
+    # the partition, offsets and arrival time are made up for the test.
     records = read_batch(spark, Topic.lines(f"{scratch}/readings")).selectExpr(
         "CAST(NULL AS BINARY) AS msg_key", "CAST(value AS BINARY) AS value", "'readings' AS topic",
         "0 AS kafka_partition", "monotonically_increasing_id() AS kafka_offset",
