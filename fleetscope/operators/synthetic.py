@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import utc
+from fleetscope.operators.joins import lookup_join
 
 # Car ids are 7-digit numbers. Multiplying the row index by a constant that
 # shares no factor with 9,000,000 and reducing modulo 9,000,000 is a
@@ -54,8 +55,10 @@ def cars(spark: SparkSession, n: int, seed: int, models: DataFrame, colors: Data
         draw(seed, F.col("id"), F.lit("model"), modulus=n_models).alias("__model_i"),
         draw(seed, F.col("id"), F.lit("color"), modulus=n_colors).alias("__color_i"),
     )
-    with_model = base.join(F.broadcast(model_index.withColumnRenamed("__i", "__model_i")), "__model_i")
-    with_color = with_model.join(F.broadcast(color_index.withColumnRenamed("__i", "__color_i")), "__color_i")
+    models_by_index = model_index.withColumnRenamed("__i", "__model_i")
+    colors_by_index = color_index.withColumnRenamed("__i", "__color_i")
+    with_model = lookup_join(base, models_by_index, "__model_i", dim_rows=n_models)
+    with_color = lookup_join(with_model, colors_by_index, "__color_i", dim_rows=n_colors)
     return with_color.select(
         F.col("car_id").cast("long"),
         F.col("driver_id").cast("long"),
