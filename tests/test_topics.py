@@ -105,3 +105,31 @@ def test_kafka_topics_go_through_spark_kafka_connector(spark):
     for read in (lambda: read_batch(spark, topic), lambda: read_stream(spark, topic, "/nonexistent")):
         with pytest.raises(Exception, match="(?i)kafka"):
             read()
+
+
+def test_quarantine_equals_the_rejected_validation_rows(spark, small):
+    rejected = quality.reading_validation(spark, small).where(F.col("status") == "rejected").drop("status")
+    quarantined = quality.quarantined_messages(spark, small).select("kafka_partition", "kafka_offset", "reason")
+    _same(quarantined, rejected)
+
+
+def test_scanned_text_equals_python_decoding_of_the_bytes(spark, small):
+    import pyarrow.parquet as pq
+
+    raw = pq.read_table(tables.table_path(small, "sensor_messages")).to_pylist()
+    want = {
+        (r["kafka_partition"], r["kafka_offset"]): None if r["value"] is None else r["value"].decode("utf-8", "replace")
+        for r in raw
+    }
+    got = {(r.kafka_partition, r.kafka_offset): r.value for r in topic.topic_batch_scan(spark, small).collect()}
+    assert got == want
+    streamed = streams.topic_stream_source(spark, small)
+    _same(streamed, topic.topic_batch_scan(spark, small).drop("msg_key"))
+
+
+def test_published_sensor_data_equals_the_generated_table(spark, small):
+    from fleetscope.plans import generation
+
+    published = generation.sensor_data_generation(spark, small, ticks=3, seed=9)
+    table = generation.synthetic_readings(spark, small, ticks=3, seed=9)
+    _same(published, table)
