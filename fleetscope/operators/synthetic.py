@@ -42,14 +42,19 @@ def _indexed(lookup: DataFrame, key: str) -> tuple[DataFrame, int]:
     return numbered, numbered.count()
 
 
-def cars(spark: SparkSession, n: int, seed: int, models: DataFrame, colors: DataFrame) -> DataFrame:
-    """``n`` cars with distinct 7-digit ids and model and color keys drawn from the lookups."""
+def cars(
+    spark: SparkSession, n: int, seed: int, models: DataFrame, colors: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """``n`` cars with distinct 7-digit ids and model and color keys drawn from the lookups.
+
+    ``partitions`` sets how many tasks draw them; the rows do not depend on it.
+    """
     if n > CAR_ID_SPAN:
         raise ValueError(f"at most {CAR_ID_SPAN} distinct 7-digit car ids exist; asked for {n}")
     model_index, n_models = _indexed(models, "model_id")
     color_index, n_colors = _indexed(colors, "color_id")
     offset = seed % CAR_ID_SPAN
-    base = spark.range(n).select(
+    base = spark.range(0, n, 1, partitions).select(
         (F.lit(CAR_ID_BASE) + F.pmod(F.col("id") * CAR_ID_STEP + offset, F.lit(CAR_ID_SPAN))).alias("car_id"),
         (F.lit(DRIVER_ID_BASE) + draw(seed, F.col("id"), F.lit("driver"), modulus=DRIVER_ID_SPAN)).alias("driver_id"),
         draw(seed, F.col("id"), F.lit("model"), modulus=n_models).alias("__model_i"),

@@ -75,3 +75,16 @@ def test_tick_stream_publishes_the_same_readings_as_the_table(spark, dims):
     published = E.decode_readings(read_batch(spark, topic)).withColumn("car_id", F.col("car_id").cast("long"))
     table = synthetic.readings(dims.cars, 4, "2026-03-01 00:00:00", "1 second", 5)
     assert published.exceptAll(table).count() == 0 and table.exceptAll(published).count() == 0
+
+
+def test_cars_do_not_depend_on_the_number_of_tasks(spark, dims):
+    one = synthetic.cars(spark, 5000, 4, dims.models, dims.colors, partitions=1)
+    many = synthetic.cars(spark, 5000, 4, dims.models, dims.colors, partitions=13)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_readings_do_not_depend_on_the_number_of_tasks(spark, dims):
+    ids = dims.cars.select("car_id").distinct()
+    one = synthetic.readings(ids.coalesce(1), 5, "2026-03-01 00:00:00", "1 second", 4)
+    many = synthetic.readings(ids.repartition(9), 5, "2026-03-01 00:00:00", "1 second", 4)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0

@@ -59,3 +59,17 @@ def test_flags_use_three_valued_logic(readings):
     assert flags["null speed, nothing true"].is_alert is None
     assert flags["null speed, rpm high"].is_alert is True
     assert flags["null gear"].is_wrong_gear is None
+
+
+def test_expected_gear_matches_integer_arithmetic(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(st.integers(min_value=-(2**31), max_value=2**31 - 1), min_size=1, max_size=50))
+    def check(speeds):
+        df = spark.createDataFrame([(s,) for s in speeds], "speed int")
+        got = [r[0] for r in df.select(rules.expected_gear(F.col("speed"))).collect()]
+        assert got == [(s + 15) // 30 for s in speeds]
+
+    check()
