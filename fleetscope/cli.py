@@ -8,6 +8,17 @@
         --n 20 --seed 7
     python -m fleetscope.cli generate-readings --cars s3a://bucket/dims/cars --topic sensor-readings \\
         --servers broker:9092 --ticks 120 --seed 7
+    python -m fleetscope.cli monitor --alert-topic alert-data --servers broker:9092 \\
+        --checkpoint s3a://bucket/checkpoints/monitor --window "1 hour"
+    python -m fleetscope.cli validate --data-folder s3a://bucket/landed --quarantine s3a://bucket/quarantine \\
+        --valid s3a://bucket/history/readings
+    python -m fleetscope.cli history --data-folder s3a://bucket/landed --table s3a://bucket/history/enriched
+    python -m fleetscope.cli backfill-alerts --data-folder s3a://bucket/landed --table s3a://bucket/history/alerts \\
+        --from "2026-03-10 00:00:00" --to "2026-03-11 00:00:00" --staging s3a://bucket/staging/backfill-0310
+
+``--data-folder`` is a folder of Parquet tables: the landed readings topic
+(``sensor_messages``) and the ``cars``, ``car_models`` and ``car_colors``
+tables.
 
 Without ``--servers`` a topic argument is a folder of JSON lines (or, for
 the readings topic, a folder of landed Kafka records). Dimension folders
@@ -24,7 +35,11 @@ import sys
 
 from fleetscope import schemas
 from fleetscope.functions import rules
+from fleetscope.operators import alerts as A
 from fleetscope.plans.generation import DEFAULT_START, generate_fleet, publish_readings
+from fleetscope.plans.history import backfill_alerts, with_event_date, write_dated
+from fleetscope.plans.quality import split_by_validation
+from fleetscope.plans.readings import enriched
 from fleetscope.session import build_session
 from fleetscope.sources import tables
 from fleetscope.sources.topics import Topic, run_to_end
@@ -88,6 +103,30 @@ def main(argv: list[str] | None = None) -> int:
     readings.add_argument("--seed", type=int, default=7)
     readings.add_argument("--start", default=DEFAULT_START)
 
+    monitor = sub.add_parser("monitor", help="print windowed alert metrics from the alert topic")
+    monitor.add_argument("--alert-topic", required=True)
+    monitor.add_argument("--servers")
+    monitor.add_argument("--checkpoint", required=True)
+    monitor.add_argument("--window", default="1 hour")
+    monitor.add_argument("--by", default="brand_name", help="comma-separated grouping columns")
+    monitor.add_argument("--available-now", action="store_true")
+
+    validate = sub.add_parser("validate", help="split the landed topic into quarantine and valid readings")
+    validate.add_argument("--data-folder", required=True)
+    validate.add_argument("--quarantine", required=True)
+    validate.add_argument("--valid", required=True)
+
+    history_cmd = sub.add_parser("history", help="write enriched readings partitioned by event date")
+    history_cmd.add_argument("--data-folder", required=True)
+    history_cmd.add_argument("--table", required=True)
+
+    backfill = sub.add_parser("backfill-alerts", help="replace one event-time range of the alerts table")
+    backfill.add_argument("--data-folder", required=True)
+    backfill.add_argument("--table", required=True)
+    backfill.add_argument("--from", dest="start", required=True)
+    backfill.add_argument("--to", dest="end", required=True)
+    backfill.add_argument("--staging", required=True, help="a new folder for the rewritten dates")
+
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"fleetscope-{args.command}")
 
@@ -118,6 +157,18 @@ def main(argv: list[str] | None = None) -> int:
         models = tables.read_csv(spark, f"{args.lookups_folder}/car_models", schemas.CAR_MODELS)
         colors = tables.read_csv(spark, f"{args.lookups_folder}/car_colors", schemas.CAR_COLORS)
         generate_fleet(spark, models, colors, args.n, args.seed, args.output)
+    elif args.command == "monitor":
+        writer = jobs.monitoring_job(
+            spark, _topic(args.alert_topic, args.servers), args.checkpoint, args.window, args.by.split(",")
+        )
+        _run(writer, args.available_now)
+    elif args.command == "validate":
+        split_by_validation(spark, args.data_folder, args.quarantine, args.valid)
+    elif args.command == "history":
+        write_dated(with_event_date(enriched(spark, args.data_folder)), args.table)
+    elif args.command == "backfill-alerts":
+        alerts = A.alerts(enriched(spark, args.data_folder))
+        backfill_alerts(spark, alerts, args.table, args.start, args.end, args.staging)
     elif args.command == "generate-readings":
         cars = tables.read_csv(spark, args.cars, schemas.CARS)
         publish_readings(spark, cars, _topic(args.topic, args.servers), args.ticks, args.start, args.seed)

@@ -190,3 +190,29 @@ def trip_sessions_stream(flagged: DataFrame, gap: str = "5 minutes", lateness: s
         )
         .drop("session")
     )
+
+
+def monitoring_job(
+    spark: SparkSession,
+    alert_topic: Topic,
+    checkpoint: str,
+    size: str = "1 hour",
+    by: Sequence[str] = ("brand_name",),
+    num_rows: int = 1000,
+) -> DataStreamWriter:
+    """Live dashboard on the console: alert metrics per event-time window and group.
+
+    Reads the alert topic written by ``alert_job`` and prints the whole
+    result table (up to ``num_rows`` rows) after every micro-batch. No alert
+    is dropped as late, so the table keeps every window.
+    """
+    lines = read_stream(spark, alert_topic, checkpoint)
+    alerts = E.decode_enriched(lines, long_driver_id=True)
+    windows = M.alert_windows(alerts, size, None, by)
+    return (
+        windows.writeStream.format("console")
+        .outputMode("complete")
+        .option("numRows", str(num_rows))
+        .option("truncate", "false")
+        .option("checkpointLocation", f"{checkpoint}/query")
+    )

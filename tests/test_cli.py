@@ -42,3 +42,36 @@ def test_generate_enrich_and_detect(spark, small):
     expected = A.alerts(enriched.select(*schemas.ENRICHED_COLUMNS))
     assert alerts.select(*schemas.ENRICHED_COLUMNS).exceptAll(expected).count() == 0
     assert expected.exceptAll(alerts.select(*schemas.ENRICHED_COLUMNS)).count() == 0
+    assert cli.main(["monitor", "--alert-topic", f"{scratch}/alerts", "--checkpoint", f"{scratch}/cp-monitor",
+                     "--window", "1 hour", "--available-now"]) == 0
+
+
+def test_batch_commands_write_their_tables(spark, small):
+    from pyspark.sql import functions as F
+
+    from fleetscope.plans import history, quality
+    from fleetscope.plans.alerting import alerts
+
+    scratch = tempfile.mkdtemp(prefix="cli-batch-")
+    assert cli.main(["validate", "--data-folder", small, "--quarantine", f"{scratch}/quarantine",
+                     "--valid", f"{scratch}/valid"]) == 0
+    total = tables.read_messages(spark, small).count()
+    rejected = spark.read.parquet(f"{scratch}/quarantine")
+    assert rejected.count() + spark.read.parquet(f"{scratch}/valid").count() == total
+    assert rejected.count() == quality.reading_validation(spark, small).where(F.col("status") == "rejected").count()
+
+    assert cli.main(["history", "--data-folder", small, "--table", f"{scratch}/enriched"]) == 0
+    assert history.read_dated(spark, f"{scratch}/enriched").count() == E.enrich(
+        E.decode_readings(tables.read_messages(spark, small)), tables.read_dimensions(spark, small)
+    ).count()
+
+    # The alerts table starts out holding every enriched reading (stale content),
+    # so the backfilled day must shrink to exactly that day's alerts.
+    assert cli.main(["history", "--data-folder", small, "--table", f"{scratch}/alerts"]) == 0
+    assert cli.main(["backfill-alerts", "--data-folder", small, "--table", f"{scratch}/alerts",
+                     "--from", "2026-03-10 00:00:00", "--to", "2026-03-11 00:00:00",
+                     "--staging", f"{scratch}/staging"]) == 0
+    day = history.read_dated(spark, f"{scratch}/alerts").where(F.col("event_date") == F.lit("2026-03-10"))
+    want = alerts(spark, small).where(F.to_date("event_time") == F.lit("2026-03-10"))
+    assert day.select(*schemas.ENRICHED_COLUMNS).exceptAll(want).count() == 0
+    assert want.exceptAll(day.select(*schemas.ENRICHED_COLUMNS)).count() == 0
