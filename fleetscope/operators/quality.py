@@ -79,12 +79,18 @@ def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
     models = dims.models.select("model_id", F.lit(True).alias("has_model"))
     cars = lookup_join(dims.cars, models, "model_id", "left", dim_rows=sizes["car_models"])
     cars = lookup_join(cars, resolved, "car_id", "left", dim_rows=sizes["profiles_bound"])
+    # One row per car id, even if the registry lists an id twice: a reading
+    # is enriched when any of its car's rows resolves.
+    per_car = cars.groupBy("car_id").agg(
+        F.max(F.col("resolved").isNotNull()).alias("any_resolved"),
+        F.min(F.col("has_model").isNotNull()).alias("all_models_known"),
+    )
     car_reason = (
-        F.when(F.col("resolved").isNotNull(), F.lit(None).cast("string"))
-        .when(F.col("has_model").isNull(), F.lit("unknown_model"))
+        F.when(F.col("any_resolved"), F.lit(None).cast("string"))
+        .when(~F.col("all_models_known"), F.lit("unknown_model"))
         .otherwise(F.lit("no_color"))
     )
-    per_car = cars.select("car_id", F.lit(True).alias("known"), car_reason.alias("car_reason"))
+    per_car = per_car.select("car_id", F.lit(True).alias("known"), car_reason.alias("car_reason"))
     joined = lookup_join(decoded, per_car, "car_id", "left", dim_rows=sizes["cars"])
     reason = F.when(F.col("known").isNull(), F.lit("no_car")).otherwise(F.col("car_reason"))
     return joined.select("kafka_partition", "kafka_offset", "car_id", reason.alias("reason")).where(
