@@ -37,14 +37,21 @@ def driver_fleet_sizes(cars: DataFrame) -> DataFrame:
 
 
 def integrity_problems(dims: Dimensions) -> DataFrame:
-    """Cars whose readings would vanish in enrichment, with the first problem found."""
+    """Cars whose readings would vanish in enrichment, with the first problem found.
+
+    The lookups are checked for existence on their distinct keys, so each
+    registry row is reported at most once.
+    """
+    sizes = dims.sizes()
+    model_keys = dims.models.select("model_id").distinct().withColumn("has_model", F.lit(True))
+    color_keys = dims.colors.select("color_id").distinct().withColumn("has_color", F.lit(True))
+    checked = lookup_join(dims.cars, model_keys, "model_id", "left", dim_rows=sizes["car_models"])
+    checked = lookup_join(checked, color_keys, "color_id", "left", dim_rows=sizes["car_colors"])
     problem = (
         F.when(F.col("has_model").isNull(), F.lit("unknown_model"))
         .when(F.col("color_id").isNull(), F.lit("no_color"))
         .when(F.col("has_color").isNull(), F.lit("unknown_color"))
     )
-    return (
-        _resolved(dims)
-        .select("car_id", "model_id", "color_id", problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
+    return checked.select("car_id", "model_id", "color_id", problem.alias("problem")).where(
+        F.col("problem").isNotNull()
     )
