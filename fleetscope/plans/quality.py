@@ -194,11 +194,15 @@ FROM (
 
 
 def silent_cars(spark: SparkSession, folder: str, window: str = "24 hours") -> DataFrame:
-    """Registered cars with no reading in the last ``window`` before the latest arrival."""
-    messages = tables.read_messages(spark, folder)
-    as_of = messages.agg(F.max("kafka_time")).scalar()
+    """Registered cars with no reading in the last ``window`` before the latest arrival.
+
+    The latest arrival is one value, read once from the arrival-time column
+    and passed to the job as a constant.
+    """
+    arrivals = tables.read_table(spark, folder, "sensor_messages", schemas.TOPIC_RECORD)
+    as_of = arrivals.agg(F.max("kafka_time")).first()[0]
     cars = tables.read_dimensions(spark, folder).cars
-    return Q.silent(decoded(spark, folder), cars, as_of, window)
+    return Q.silent(decoded(spark, folder), cars, F.lit(as_of).cast("timestamp"), window)
 
 
 SILENT_CARS_SQL = f"""WITH {sql.DECODED_CTE}, cutoff AS (SELECT max(kafka_time) AS t FROM decoded),
