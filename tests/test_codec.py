@@ -110,3 +110,29 @@ def test_encode_then_decode_gives_the_row_back(spark):
     assert '"expected_gear":3' in texts[0] and "speed" not in texts[1]
     back = E.decode_enriched(encoded, long_driver_id=True).select(*schemas.ENRICHED_COLUMNS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_encode_decode_round_trip_on_random_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(max_size=12))
+    small_int = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
+    moment = st.one_of(
+        st.none(),
+        st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 1, 1)),
+    )
+    row = st.tuples(
+        text, moment, small_int, small_int, small_int, small_int, small_int,
+        st.one_of(st.none(), st.integers(min_value=-(2**62), max_value=2**62)), text, text, text,
+    )
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=20))
+    def check(rows):
+        df = spark.createDataFrame(rows, schemas.ENRICHED)
+        encoded = df.select(codec.json_value(*schemas.ENRICHED_COLUMNS).alias("value"))
+        back = E.decode_enriched(encoded, long_driver_id=True).select(*schemas.ENRICHED_COLUMNS)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+    check()
