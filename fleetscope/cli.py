@@ -60,11 +60,20 @@ def _dims_from_csv(spark, folder: str) -> tables.Dimensions:
     )
 
 
-def _run(writer, available_now: bool) -> None:
-    if available_now:
+def _run(writer, args) -> None:
+    if args.available_now:
         run_to_end(writer)
-    else:
-        writer.start().awaitTermination()
+        return
+    if args.trigger:
+        writer = writer.trigger(processingTime=args.trigger)
+    writer.start().awaitTermination()
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--available-now", action="store_true", help="process what is there now, then stop")
+    command.add_argument("--trigger", help="micro-batch interval, e.g. '10 seconds' (default: as fast as possible)")
+    command.add_argument("--max-files-per-trigger", type=int, help="rate limit for folder topics")
+    command.add_argument("--max-offsets-per-trigger", type=int, help="rate limit for Kafka topics")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -78,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     enrich.add_argument("--dims-folder", required=True)
     enrich.add_argument("--checkpoint", required=True)
     enrich.add_argument("--starting", default="earliest", help='earliest, latest or JSON {"partition": offset}')
-    enrich.add_argument("--available-now", action="store_true")
+    _stream_options(enrich)
 
     alerts = sub.add_parser("detect-alerts", help="enriched topic to alert topic")
     alerts.add_argument("--enriched-topic", required=True)
@@ -87,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
     alerts.add_argument("--checkpoint", required=True)
     alerts.add_argument("--speed-limit", type=int, default=rules.SPEED_LIMIT)
     alerts.add_argument("--rpm-limit", type=int, default=rules.RPM_LIMIT)
-    alerts.add_argument("--available-now", action="store_true")
+    _stream_options(alerts)
 
     fleet = sub.add_parser("generate-fleet", help="draw a seeded fleet and save the cars snapshot")
     fleet.add_argument("--lookups-folder", required=True)
@@ -109,7 +118,7 @@ def main(argv: list[str] | None = None) -> int:
     monitor.add_argument("--checkpoint", required=True)
     monitor.add_argument("--window", default="1 hour")
     monitor.add_argument("--by", default="brand_name", help="comma-separated grouping columns")
-    monitor.add_argument("--available-now", action="store_true")
+    _stream_options(monitor)
 
     validate = sub.add_parser("validate", help="split the landed topic into quarantine and valid readings")
     validate.add_argument("--data-folder", required=True)
@@ -141,8 +150,10 @@ def main(argv: list[str] | None = None) -> int:
             _dims_from_csv(spark, args.dims_folder),
             args.checkpoint,
             starting,
+            args.max_files_per_trigger,
+            args.max_offsets_per_trigger,
         )
-        _run(writer, args.available_now)
+        _run(writer, args)
     elif args.command == "detect-alerts":
         writer = jobs.alert_job(
             spark,
@@ -151,8 +162,10 @@ def main(argv: list[str] | None = None) -> int:
             args.checkpoint,
             args.speed_limit,
             args.rpm_limit,
+            args.max_files_per_trigger,
+            args.max_offsets_per_trigger,
         )
-        _run(writer, args.available_now)
+        _run(writer, args)
     elif args.command == "generate-fleet":
         models = tables.read_csv(spark, f"{args.lookups_folder}/car_models", schemas.CAR_MODELS)
         colors = tables.read_csv(spark, f"{args.lookups_folder}/car_colors", schemas.CAR_COLORS)
@@ -161,7 +174,7 @@ def main(argv: list[str] | None = None) -> int:
         writer = jobs.monitoring_job(
             spark, _topic(args.alert_topic, args.servers), args.checkpoint, args.window, args.by.split(",")
         )
-        _run(writer, args.available_now)
+        _run(writer, args)
     elif args.command == "validate":
         split_by_validation(spark, args.data_folder, args.quarantine, args.valid)
     elif args.command == "history":

@@ -76,6 +76,7 @@ def enrichment_job(
     checkpoint: str,
     starting: str | Mapping[int, int] = "earliest",
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataStreamWriter:
     """Readings topic to enriched topic, one JSON message per enriched reading.
 
@@ -83,7 +84,7 @@ def enrichment_job(
     reported before the stream starts.
     """
     report_integrity(dims)
-    records = read_stream(spark, source, checkpoint, starting, max_files_per_trigger)
+    records = read_stream(spark, source, checkpoint, starting, max_files_per_trigger, max_offsets_per_trigger)
     enriched = enrich_stream(records, registry_profiles(dims))
     values = enriched.select(codec.json_value(*schemas.ENRICHED_COLUMNS).alias("value"))
     return stream_writer(values, sink, f"{checkpoint}/query")
@@ -97,13 +98,14 @@ def alert_job(
     speed_limit: int = rules.SPEED_LIMIT,
     rpm_limit: int = rules.RPM_LIMIT,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataStreamWriter:
     """Enriched topic to alert topic: readings that break a driving rule.
 
     expected_gear is accepted as 4 or 4.0, so the wrong-gear rule works on
     lines from old writers too.
     """
-    lines = read_stream(spark, source, checkpoint, "earliest", max_files_per_trigger)
+    lines = read_stream(spark, source, checkpoint, "earliest", max_files_per_trigger, max_offsets_per_trigger)
     decoded = E.decode_enriched(lines, long_driver_id=True)
     alerts = A.alerts(decoded, speed_limit, rpm_limit)
     values = alerts.select(codec.json_value(*schemas.ENRICHED_COLUMNS).alias("value"))

@@ -33,7 +33,7 @@ def test_generate_enrich_and_detect(spark, small):
     records.write.parquet(f"{scratch}/records")
     assert cli.main(["enrich", "--readings-topic", f"{scratch}/records", "--enriched-topic", f"{scratch}/enriched",
                      "--dims-folder", f"{scratch}/dims", "--checkpoint", f"{scratch}/cp-enrich",
-                     "--available-now"]) == 0
+                     "--available-now", "--max-files-per-trigger", "1"]) == 0
     assert cli.main(["detect-alerts", "--enriched-topic", f"{scratch}/enriched", "--alert-topic", f"{scratch}/alerts",
                      "--checkpoint", f"{scratch}/cp-alerts", "--available-now"]) == 0
     enriched = E.decode_enriched(read_batch(spark, Topic.lines(f"{scratch}/enriched")), long_driver_id=True)
