@@ -184,21 +184,25 @@ def stream_alert_windows(
 
 
 def alert_monitoring_stream(spark: SparkSession, folder: str, num_rows: int | None = None) -> DataFrame:
-    """Hourly alert metrics per brand, printed in full each micro-batch; the last table.
+    """Hourly alert metrics per brand on the alert topic, printed in full each micro-batch.
 
-    The table has one row per hour and brand that alerted, so it grows with
-    the time covered, not with the readings. ``num_rows`` caps what is
-    printed (the whole table by default); the stored table is always whole.
+    The enrichment and alert streams run first and write their topics; the
+    monitoring stream reads the alert topic. The table has one row per hour
+    and brand that alerted, so it grows with the time covered, not with the
+    readings. ``num_rows`` caps what is printed (the whole table by
+    default); the stored table is always whole. Returns the last table.
     """
     run = run_folder(spark, "alert_monitoring_stream")
-    windows = jobs.alert_windows_stream(_alert_records(spark, folder, run), "1 hour", ["brand_name"])
+    alert_topic = Topic.lines(f"{run}/alerts")
+    run_to_end(jobs.alert_job(spark, run_enrichment(spark, folder, run), alert_topic, f"{run}/alert"))
+    windows = jobs.topic_alert_windows(spark, alert_topic, f"{run}/monitor", "1 hour", ["brand_name"])
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- alert monitoring, batch {batch_id} --------")
         rows = num_rows if num_rows is not None else max(1, batch.count())
         batch.orderBy("window_start", "brand_name").show(rows, truncate=False)
 
-    writer = jobs.changelog_writer(windows, f"{run}/tables", f"{run}/query", "complete", on_batch=show)
+    writer = jobs.changelog_writer(windows, f"{run}/tables", f"{run}/monitor/query", "complete", on_batch=show)
     run_to_end(writer, state_partitions=_state_partitions(spark))
     return jobs.last_batch(_changelog(spark, f"{run}/tables", windows))
 

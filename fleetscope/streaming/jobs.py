@@ -194,6 +194,15 @@ def trip_sessions_stream(flagged: DataFrame, gap: str = "5 minutes", lateness: s
     )
 
 
+def topic_alert_windows(
+    spark: SparkSession, alert_topic: Topic, checkpoint: str, size: str = "1 hour", by: Sequence[str] = ("brand_name",)
+) -> DataFrame:
+    """Windowed alert metrics over the alert topic, as a stream (no alert dropped as late)."""
+    lines = read_stream(spark, alert_topic, checkpoint)
+    alerts = E.decode_enriched(lines, long_driver_id=True)
+    return M.alert_windows(alerts, size, None, by)
+
+
 def monitoring_job(
     spark: SparkSession,
     alert_topic: Topic,
@@ -208,9 +217,7 @@ def monitoring_job(
     result table (up to ``num_rows`` rows) after every micro-batch. No alert
     is dropped as late, so the table keeps every window.
     """
-    lines = read_stream(spark, alert_topic, checkpoint)
-    alerts = E.decode_enriched(lines, long_driver_id=True)
-    windows = M.alert_windows(alerts, size, None, by)
+    windows = topic_alert_windows(spark, alert_topic, checkpoint, size, by)
     return (
         windows.writeStream.format("console")
         .outputMode("complete")
