@@ -96,6 +96,27 @@ def per_car_day(enriched: DataFrame, **limits) -> DataFrame:
     )
 
 
+def driver_days(enriched: DataFrame, **limits) -> DataFrame:
+    """Per known driver and UTC day: cars driven, readings, alerts, share and rule hits, top speed."""
+    return (
+        enriched.where(F.col("driver_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("driver_id", utc.utc_date(F.col("event_time")).alias("day"))
+        .agg(F.count_distinct("car_id").alias("n_cars"), *reading_alert_counts(**limits), F.max("speed").alias("max_speed"))
+        .select(
+            "driver_id",
+            "day",
+            "n_cars",
+            "n_readings",
+            "n_alerts",
+            (F.col("n_alerts") / F.col("n_readings")).alias("alert_share"),
+            "n_speeding",
+            "n_wrong_gear",
+            "n_high_rpm",
+            "max_speed",
+        )
+    )
+
+
 def alert_rate(enriched: DataFrame, by: Sequence[str] = ("brand_name", "model_name"), **limits) -> DataFrame:
     """Share of readings that alert, per group."""
     return (

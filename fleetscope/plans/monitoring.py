@@ -209,3 +209,23 @@ CAR_FIRST_ALERT_SQL = f"""WITH {sql.FLAGGED_CTE}, r AS (
   UNION ALL SELECT car_id, 'high_rpm', event_time FROM flagged WHERE is_high_rpm
 )
 SELECT car_id, rule, min(event_time) AS first_event_time, count(*) AS n_times FROM r GROUP BY car_id, rule"""
+
+
+def driver_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and UTC day: cars, readings, alerts, alert share, hits per rule and top speed.
+
+    A coaching report: readings without a known driver or event time are left out.
+    """
+    return M.driver_days(enriched(spark, folder))
+
+
+DRIVER_DAILY_SCORECARD_SQL = f"""WITH {sql.ENRICHED_CTE}
+SELECT driver_id, CAST(event_time AS DATE) AS day, count(DISTINCT car_id) AS n_cars, count(*) AS n_readings,
+       count(*) FILTER (WHERE {_ALERT_FILTER}) AS n_alerts,
+       count(*) FILTER (WHERE {_ALERT_FILTER}) / count(*) AS alert_share,
+       count(*) FILTER (WHERE speed > 120) AS n_speeding,
+       count(*) FILTER (WHERE expected_gear <> gear) AS n_wrong_gear,
+       count(*) FILTER (WHERE rpm > 6000) AS n_high_rpm,
+       max(speed) AS max_speed
+FROM enriched WHERE driver_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY driver_id, CAST(event_time AS DATE)"""
