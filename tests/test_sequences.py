@@ -50,3 +50,66 @@ def test_hand_written_trips_and_streaks(spark):
     ]
     streaks = sorted(SQ.streaks(df, 3, "1 minute").collect())
     assert [(s.streak_start, s.n_readings) for s in streaks] == [(t0, 3), (t0 + dt.timedelta(minutes=10), 3)]
+
+
+def _python_trips(rows, gap_s):
+    out = {}
+    for car in {r[2] for r in rows}:
+        mine = sorted((r for r in rows if r[2] == car), key=lambda r: r[1])
+        start, prev = None, None
+        for r in mine:
+            if prev is None or (r[1] - prev).total_seconds() > gap_s:
+                start = r[1]
+            prev = r[1]
+            t = out.setdefault((car, start), [start, r[1], 0, None, 0])
+            t[1] = max(t[1], r[1])
+            t[2] += 1
+            t[3] = r[3] if t[3] is None else (max(t[3], r[3]) if r[3] is not None else t[3])
+            t[4] += 1 if r[4] else 0
+    return {(car, *v) for (car, _), v in out.items()}
+
+
+def _python_streaks(rows, min_len):
+    out = set()
+    for car in {r[2] for r in rows}:
+        mine = sorted((r for r in rows if r[2] == car), key=lambda r: (r[1], r[0]))
+        run = []
+        for r in mine + [None]:
+            if r is not None and r[4] is True:
+                run.append(r)
+                continue
+            if len(run) >= min_len:
+                out.add((car, run[0][1], run[-1][1], len(run)))
+            run = []
+    return out
+
+
+def test_random_timelines_match_a_plain_python_scan(spark):
+    """Timelines made up for the test: minute offsets with repeats, exact 5-minute gaps and null flags."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    t0 = dt.datetime(2026, 3, 1, 23, 40)
+    reading = st.tuples(
+        st.integers(min_value=0, max_value=3),
+        st.sampled_from([0, 1, 2, 5, 6, 10, 55, 60, 61, 65, 70, 120, 125, 126]),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=200)),
+        st.sampled_from([True, False, None]),
+    )
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(reading, min_size=1, max_size=25), st.sampled_from(["1 minute", "7 minutes", "1 hour"]))
+    def check(draws, bucket):
+        rows = [
+            (f"e{i}", t0 + dt.timedelta(minutes=m), car, speed, flag)
+            for i, (car, m, speed, flag) in enumerate(draws)
+        ]
+        df = spark.createDataFrame(
+            rows, "event_id string, event_time timestamp, car_id int, speed int, is_alert boolean"
+        )
+        trips = {tuple(r) for r in SQ.trips(df, "5 minutes", bucket).collect()}
+        assert trips == _python_trips(rows, 300)
+        streaks = {tuple(r) for r in SQ.streaks(df, 2, bucket).collect()}
+        assert streaks == _python_streaks(rows, 2)
+
+    check()
