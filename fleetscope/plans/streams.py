@@ -141,15 +141,22 @@ def stream_start_offsets(spark: SparkSession, folder: str, offsets: Mapping[int,
     return spark.read.schema(decoded.schema).parquet(f"{run}/out")
 
 
-def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, folder: str, keep_ids_for: str | None = None) -> DataFrame:
     """One reading per event id, with the ids seen so far kept in checkpointed state.
 
-    No watermark: a copy arriving any time later is still dropped, so the
-    state keeps every id (use the RocksDB state store for large streams).
+    By default no id is ever forgotten, so a copy arriving any time later is
+    still dropped and the state holds every id (RocksDB keeps it on disk).
+    ``keep_ids_for`` (e.g. "7 days") bounds the state instead: ids are
+    remembered for that long in arrival time, and older state is freed.
     """
     run = run_folder(spark, "stream_dedup_readings")
     records = read_stream(spark, _readings_topic(folder), f"{run}/source")
-    unique = E.decode_readings(records).where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
+    readings = E.decode_readings(records, keep=("kafka_time",)).where(F.col("event_id").isNotNull())
+    if keep_ids_for:
+        unique = readings.withWatermark("kafka_time", keep_ids_for).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        unique = readings.dropDuplicates(["event_id"])
+    unique = unique.drop("kafka_time")
     writer = unique.writeStream.format("parquet").option("path", f"{run}/out").option(
         "checkpointLocation", f"{run}/query"
     )

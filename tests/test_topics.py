@@ -133,3 +133,10 @@ def test_published_sensor_data_equals_the_generated_table(spark, small):
     published = generation.sensor_data_generation(spark, small, ticks=3, seed=9)
     table = generation.synthetic_readings(spark, small, ticks=3, seed=9)
     _same(published, table)
+
+
+def test_bounded_dedup_state_gives_the_same_ids_when_copies_arrive_within_the_bound(spark, small):
+    exact = streams.stream_dedup_readings(spark, small)
+    bounded = streams.stream_dedup_readings(spark, small, keep_ids_for="3650 days")
+    assert bounded.count() == exact.count()
+    _same(bounded.select("event_id"), exact.select("event_id"))
