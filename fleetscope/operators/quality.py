@@ -297,5 +297,20 @@ def silent(decoded: DataFrame, cars: DataFrame, as_of: Column, window: str = "24
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Lines of a topic that occur more than once, with their count."""
-    return lines.groupBy("value").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    """Lines of a topic that occur more than once, with their count.
+
+    Two steps, so the full text of every line is never shuffled: a count per
+    (64-bit hash, length) finds the candidates, a partial aggregate of small
+    rows; then only lines whose hash repeats are grouped by their exact text
+    (equal hashes of different lines are told apart there).
+    """
+    fingerprint = [F.xxhash64("value").alias("__h"), F.length("value").alias("__len")]
+    marked = lines.select("value", *fingerprint)
+    candidates = (
+        marked.groupBy("__h", "__len").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select(
+            F.struct("__h", "__len").alias("__fp")
+        )
+    )
+    keyed = marked.select("value", F.struct("__h", "__len").alias("__fp"))
+    repeated = lookup_join(keyed, candidates, "__fp", "left_semi", split_hot_keys=False)
+    return repeated.groupBy("value").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
