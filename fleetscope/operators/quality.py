@@ -99,17 +99,32 @@ def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def duplicate_event_ids(decoded: DataFrame) -> DataFrame:
-    """Event ids carried by two or more messages, with copies, variants and arrival span."""
-    reading = F.struct(*schemas.READING_COLUMNS)
-    return (
+    """Event ids carried by two or more messages, with copies, variants and arrival span.
+
+    Ids are tiny groups (a handful of copies at most), so the readings are
+    hash-partitioned by event_id once and both aggregation levels (per
+    distinct reading, then per id) run inside those partitions: one shuffle,
+    with no row expansion for the distinct count.
+    """
+    reading = F.struct(*schemas.READING_COLUMNS).alias("__reading")
+    per_variant = (
         decoded.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
+        .repartition("event_id")
+        .groupBy("event_id", reading)
         .agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count_distinct(reading).alias("n_variants"),
+            F.count(F.lit(1)).alias("n"),
             F.min("kafka_time").alias("first_kafka_time"),
             F.max("kafka_time").alias("last_kafka_time"),
         )
+    )
+    return (
+        per_variant.groupBy("event_id")
+        .agg(
+            F.sum("n").cast("long").alias("n_messages"),
+            F.count(F.lit(1)).alias("n_variants"),
+            F.min("first_kafka_time").alias("first_kafka_time"),
+            F.max("last_kafka_time").alias("last_kafka_time"),
+        )
         .where(F.col("n_messages") >= 2)
     )
 
