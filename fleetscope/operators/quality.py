@@ -101,15 +101,14 @@ def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
 def duplicate_event_ids(decoded: DataFrame) -> DataFrame:
     """Event ids carried by two or more messages, with copies, variants and arrival span.
 
-    Ids are tiny groups (a handful of copies at most), so the readings are
-    hash-partitioned by event_id once and both aggregation levels (per
-    distinct reading, then per id) run inside those partitions: one shuffle,
-    with no row expansion for the distinct count.
+    Two grouped aggregations, per distinct reading and then per id, both
+    partially aggregated before their shuffle: a reused id that carries a
+    large share of all messages still costs one row per task, and the
+    distinct count needs no row expansion.
     """
     reading = F.struct(*schemas.READING_COLUMNS).alias("__reading")
     per_variant = (
         decoded.where(F.col("event_id").isNotNull())
-        .repartition("event_id")
         .groupBy("event_id", reading)
         .agg(
             F.count(F.lit(1)).alias("n"),
