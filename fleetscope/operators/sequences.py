@@ -25,9 +25,9 @@ def _bucketed(rows: DataFrame, bucket: str) -> DataFrame:
     return rows.withColumn(_T, F.unix_micros("event_time")).withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(width)))
 
 
-def _segment_order() -> Window:
-    """A car's segments in time order: bucket, then the bucket's opening segment first."""
-    return Window.partitionBy("car_id").orderBy(_BUCKET, F.col("__local").asc_nulls_first())
+def _earlier_buckets() -> Window:
+    """A car's earlier buckets, over the per-bucket summaries (one row per car and bucket)."""
+    return Window.partitionBy("car_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
@@ -35,10 +35,12 @@ def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") ->
 
     A reading starts a trip when it comes more than ``gap`` after the car's
     previous reading (equal times stay together). Inside a bucket, readings
-    are cut into segments at the trip starts found there; the segment before
-    the first such start (the bucket's opening segment) continues the trip
-    of the previous bucket unless the pause before it is longer than ``gap``.
-    Segments are then named by their trip's start and summed.
+    are cut into segments at the trip starts found there. Only each bucket's
+    opening segment (before its first such start) depends on earlier
+    buckets: it continues the trip still open unless the pause before it is
+    longer than ``gap``. That link is found on one summary row per car and
+    bucket, so no task ever holds more than one bucket of readings or one
+    car's list of buckets.
     """
     gap_us = F.lit(utc.interval_micros(gap))
     rows = _bucketed(flagged.where(F.col("event_time").isNotNull()), bucket)
@@ -58,14 +60,28 @@ def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") ->
         F.max("speed").alias("max_speed"),
         F.count_if("is_alert").alias("n_alerts"),
     )
-    earlier = _segment_order().rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.max("__last").over(earlier)
-    opening_starts = prev_last.isNull() | (F.col("__first") - prev_last > gap_us)
-    own_start = F.when(F.col("__local").isNotNull(), F.col("__local")).when(opening_starts, F.col("__first"))
-    segments = segments.withColumn("__own", own_start)
-    trip = F.coalesce(F.col("__own"), F.max("__own").over(earlier))
+    buckets = segments.groupBy("car_id", _BUCKET).agg(
+        F.min("__first").alias("__b_first"),
+        F.max("__last").alias("__b_last"),
+        F.max("__local").alias("__b_last_local"),
+    )
+    prev_last = F.lag("__b_last").over(Window.partitionBy("car_id").orderBy(_BUCKET))
+    opening_starts = prev_last.isNull() | (F.col("__b_first") - prev_last > gap_us)
+    buckets = buckets.withColumn("__opening_starts", opening_starts).withColumn(
+        "__b_last_start",
+        F.coalesce(F.col("__b_last_local"), F.when(F.col("__opening_starts"), F.col("__b_first"))),
+    )
+    openings = buckets.select(
+        "car_id",
+        _BUCKET,
+        F.when(F.col("__opening_starts"), F.col("__b_first"))
+        .otherwise(F.max("__b_last_start").over(_earlier_buckets()))
+        .alias("__opening"),
+    )
+    trip = F.coalesce(F.col("__local"), F.col("__opening"))
     return (
-        segments.select("*", trip.alias("__trip"))
+        segments.join(openings, ["car_id", _BUCKET])
+        .select("*", trip.alias("__trip"))
         .groupBy("car_id", "__trip")
         .agg(
             F.min("trip_start").alias("trip_start"),
@@ -85,7 +101,8 @@ def streaks(flagged: DataFrame, min_len: int = 3, bucket: str = "1 hour") -> Dat
     row whose is_alert is false or null ends a run. Inside a bucket every row
     is labelled by the last run-ending row at or before it; alerting rows
     before the bucket's first such row continue the run open at the end of
-    the previous buckets. Runs are then plain groups.
+    the earlier buckets, found on one summary row per car and bucket. Runs
+    are then plain groups.
     """
     others = [c for c in flagged.columns if c not in ("car_id", "event_time", "event_id")]
     order = F.struct("event_time", "event_id", *others)
@@ -100,11 +117,16 @@ def streaks(flagged: DataFrame, min_len: int = 3, bucket: str = "1 hour") -> Dat
         F.min(F.when(alerting, F.col("event_time"))).alias("streak_start"),
         F.max(F.when(alerting, F.col("event_time"))).alias("streak_end"),
     )
-    earlier = _segment_order().rowsBetween(Window.unboundedPreceding, -1)
-    run = F.coalesce(F.col("__local"), F.max("__local").over(earlier))
+    carries = (
+        segments.groupBy("car_id", _BUCKET)
+        .agg(F.max("__local").alias("__b_break"))
+        .select("car_id", _BUCKET, F.max("__b_break").over(_earlier_buckets()).alias("__carry"))
+    )
+    run = F.coalesce(F.col("__local"), F.col("__carry"))
     return (
-        segments.select("*", run.alias("__run"))
-        .where(F.col("n_readings") > 0)
+        segments.where(F.col("n_readings") > 0)
+        .join(carries, ["car_id", _BUCKET])
+        .select("*", run.alias("__run"))
         .groupBy("car_id", "__run")
         .agg(
             F.min("streak_start").alias("streak_start"),
