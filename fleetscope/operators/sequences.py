@@ -3,14 +3,20 @@
 A window partitioned by car would put a car's whole history in one task,
 and one test car can send a large share of all messages. Here each car's
 timeline is cut into time buckets. Row-level work runs in windows over
-(car, bucket), so one task holds at most one bucket of one car. The links
-between buckets are found on small per-bucket summaries (one row per car
-and non-empty bucket) and joined back. The answer does not depend on the
-bucket size; a smaller bucket only means smaller tasks and larger summaries.
+(car, bucket), so one task holds at most one bucket of one car. Each bucket
+is reduced to segments; only its first and last segment can link to other
+buckets, and those edge segments (at most two per car and bucket) are
+stitched in a per-car window. The readings are read and shuffled once when
+the segments are materialized (``materialize``, e.g. ``DataFrame.checkpoint``)
+so that the inner and edge branches read them instead of recomputing them.
+The answer does not depend on the bucket size; a smaller bucket only means
+smaller tasks and more edge segments.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +31,51 @@ def _bucketed(rows: DataFrame, bucket: str) -> DataFrame:
     return rows.withColumn(_T, F.unix_micros("event_time")).withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(width)))
 
 
-def _earlier_buckets() -> Window:
-    """A car's earlier buckets, over the per-bucket summaries (one row per car and bucket)."""
-    return Window.partitionBy("car_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+def _split_edges(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a bucket's segments into inner ones and its (at most two) edge ones.
+
+    The opening segment (before the bucket's first local boundary) and the
+    trailing one (from its last boundary) can link to other buckets; every
+    other segment lies between two boundaries of the same bucket and is
+    complete. Marking uses a window over (car, bucket), the partitioning the
+    segments already have, so it adds no shuffle.
+    """
+    last_local = F.max("__local").over(Window.partitionBy("car_id", _BUCKET))
+    marked = segments.withColumn(
+        "__edge", F.col("__local").isNull() | (F.col("__local") == last_local)
+    )
+    return marked.where(~F.col("__edge")).drop("__edge"), marked.where(F.col("__edge")).drop("__edge")
+
 
+def _edge_order() -> Window:
+    """A car's edge segments in time order: bucket, then its opening segment first.
 
-def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
+    At most two rows per car and bucket, so a car's window holds at most
+    twice its number of buckets.
+    """
+    return (
+        Window.partitionBy("car_id")
+        .orderBy(_BUCKET, F.col("__local").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+
+Materialize = Callable[[DataFrame], DataFrame]
+
+
+def trips(
+    flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour", materialize: Materialize | None = None
+) -> DataFrame:
     """Split each car's readings into trips separated by pauses longer than ``gap``.
 
     A reading starts a trip when it comes more than ``gap`` after the car's
     previous reading (equal times stay together). Inside a bucket, readings
-    are cut into segments at the trip starts found there. Only each bucket's
-    opening segment (before its first such start) depends on earlier
-    buckets: it continues the trip still open unless the pause before it is
-    longer than ``gap``. That link is found on one summary row per car and
-    bucket, so no task ever holds more than one bucket of readings or one
-    car's list of buckets.
+    are cut into segments at the trip starts found there. A segment between
+    two such starts is a whole trip. A bucket's opening segment continues
+    the trip still open unless the pause before it is longer than ``gap``,
+    and its trailing segment may continue into later buckets; those edge
+    segments (at most two per bucket) are linked in a per-car window, so no
+    task ever holds more than one bucket of readings.
     """
     gap_us = F.lit(utc.interval_micros(gap))
     rows = _bucketed(flagged.where(F.col("event_time").isNotNull()), bucket)
@@ -60,29 +95,16 @@ def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") ->
         F.max("speed").alias("max_speed"),
         F.count_if("is_alert").alias("n_alerts"),
     )
-    buckets = segments.groupBy("car_id", _BUCKET).agg(
-        F.min("__first").alias("__b_first"),
-        F.max("__last").alias("__b_last"),
-        F.max("__local").alias("__b_last_local"),
+    inner, edges = _split_edges(materialize(segments) if materialize else segments)
+    prev_last = F.max("__last").over(_edge_order())
+    opening_starts = prev_last.isNull() | (F.col("__first") - prev_last > gap_us)
+    edges = edges.withColumn(
+        "__own", F.when(F.col("__local").isNotNull(), F.col("__local")).when(opening_starts, F.col("__first"))
     )
-    prev_last = F.lag("__b_last").over(Window.partitionBy("car_id").orderBy(_BUCKET))
-    opening_starts = prev_last.isNull() | (F.col("__b_first") - prev_last > gap_us)
-    buckets = buckets.withColumn("__opening_starts", opening_starts).withColumn(
-        "__b_last_start",
-        F.coalesce(F.col("__b_last_local"), F.when(F.col("__opening_starts"), F.col("__b_first"))),
-    )
-    openings = buckets.select(
-        "car_id",
-        _BUCKET,
-        F.when(F.col("__opening_starts"), F.col("__b_first"))
-        .otherwise(F.max("__b_last_start").over(_earlier_buckets()))
-        .alias("__opening"),
-    )
-    trip = F.coalesce(F.col("__local"), F.col("__opening"))
+    edges = edges.withColumn("__trip", F.coalesce(F.col("__own"), F.max("__own").over(_edge_order())))
+    pieces = inner.withColumn("__trip", F.col("__local")).unionByName(edges.drop("__own"))
     return (
-        segments.join(openings, ["car_id", _BUCKET])
-        .select("*", trip.alias("__trip"))
-        .groupBy("car_id", "__trip")
+        pieces.groupBy("car_id", "__trip")
         .agg(
             F.min("trip_start").alias("trip_start"),
             F.max("trip_end").alias("trip_end"),
@@ -94,15 +116,17 @@ def trips(flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") ->
     )
 
 
-def streaks(flagged: DataFrame, min_len: int = 3, bucket: str = "1 hour") -> DataFrame:
+def streaks(
+    flagged: DataFrame, min_len: int = 3, bucket: str = "1 hour", materialize: Materialize | None = None
+) -> DataFrame:
     """Runs of consecutive alerting readings of one car, at least ``min_len`` long.
 
     Rows are ordered by event_time, then event_id, then the other columns; a
     row whose is_alert is false or null ends a run. Inside a bucket every row
-    is labelled by the last run-ending row at or before it; alerting rows
-    before the bucket's first such row continue the run open at the end of
-    the earlier buckets, found on one summary row per car and bucket. Runs
-    are then plain groups.
+    is labelled by the last run-ending row at or before it. Runs between two
+    run-ending rows of one bucket are complete; alerting rows before a
+    bucket's first run-ending row continue the run open at the end of the
+    earlier buckets, found among the edge segments (at most two per bucket).
     """
     others = [c for c in flagged.columns if c not in ("car_id", "event_time", "event_id")]
     order = F.struct("event_time", "event_id", *others)
@@ -117,16 +141,11 @@ def streaks(flagged: DataFrame, min_len: int = 3, bucket: str = "1 hour") -> Dat
         F.min(F.when(alerting, F.col("event_time"))).alias("streak_start"),
         F.max(F.when(alerting, F.col("event_time"))).alias("streak_end"),
     )
-    carries = (
-        segments.groupBy("car_id", _BUCKET)
-        .agg(F.max("__local").alias("__b_break"))
-        .select("car_id", _BUCKET, F.max("__b_break").over(_earlier_buckets()).alias("__carry"))
-    )
-    run = F.coalesce(F.col("__local"), F.col("__carry"))
+    inner, edges = _split_edges(materialize(segments) if materialize else segments)
+    edges = edges.withColumn("__run", F.coalesce(F.col("__local"), F.max("__local").over(_edge_order())))
+    pieces = inner.withColumn("__run", F.col("__local")).unionByName(edges)
     return (
-        segments.where(F.col("n_readings") > 0)
-        .join(carries, ["car_id", _BUCKET])
-        .select("*", run.alias("__run"))
+        pieces.where(F.col("n_readings") > 0)
         .groupBy("car_id", "__run")
         .agg(
             F.min("streak_start").alias("streak_start"),

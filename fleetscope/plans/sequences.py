@@ -8,11 +8,21 @@ from fleetscope.operators import alerts as A
 from fleetscope.operators import sequences as SQ
 from fleetscope.plans import sql
 from fleetscope.plans.readings import enriched
+from fleetscope.session import work_root
+
+
+def _checkpoint(spark: SparkSession):
+    """Materialize into the shared checkpoint folder (survives executor loss)."""
+    work_root(spark)
+    return lambda df: df.checkpoint()
 
 
 def car_trip_sessions(spark: SparkSession, folder: str, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
-    """Each car's trips: readings separated by pauses longer than ``gap``."""
-    return SQ.trips(A.rule_flags(enriched(spark, folder)), gap, bucket)
+    """Each car's trips: readings separated by pauses longer than ``gap``.
+
+    The per-bucket segments are checkpointed, so the topic is decoded once.
+    """
+    return SQ.trips(A.rule_flags(enriched(spark, folder)), gap, bucket, materialize=_checkpoint(spark))
 
 
 CAR_TRIP_SESSIONS_SQL = f"""WITH {sql.FLAGGED_CTE}, l AS (
@@ -29,8 +39,11 @@ FROM s GROUP BY car_id, trip"""
 
 
 def alert_streaks(spark: SparkSession, folder: str, min_len: int = 3, bucket: str = "1 hour") -> DataFrame:
-    """Runs of at least ``min_len`` consecutive alerting readings of one car."""
-    return SQ.streaks(A.rule_flags(enriched(spark, folder)), min_len, bucket)
+    """Runs of at least ``min_len`` consecutive alerting readings of one car.
+
+    The per-bucket segments are checkpointed, so the topic is decoded once.
+    """
+    return SQ.streaks(A.rule_flags(enriched(spark, folder)), min_len, bucket, materialize=_checkpoint(spark))
 
 
 _ORDER = (
