@@ -87,6 +87,9 @@ def main(argv: list[str] | None = None) -> int:
     enrich.add_argument("--dims-folder", required=True)
     enrich.add_argument("--checkpoint", required=True)
     enrich.add_argument("--starting", default="earliest", help='earliest, latest or JSON {"partition": offset}')
+    enrich.add_argument(
+        "--hot-keys", help="Parquet table (car_id, n) of cars sending a large share of messages, to spread over tasks"
+    )
     _stream_options(enrich)
 
     alerts = sub.add_parser("detect-alerts", help="enriched topic to alert topic")
@@ -152,6 +155,7 @@ def main(argv: list[str] | None = None) -> int:
             starting,
             args.max_files_per_trigger,
             args.max_offsets_per_trigger,
+            spark.read.parquet(args.hot_keys).select("car_id", "n") if args.hot_keys else None,
         )
         _run(writer, args)
     elif args.command == "detect-alerts":

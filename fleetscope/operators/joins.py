@@ -83,14 +83,15 @@ def lookup_join(
     ``split_hot_keys=False`` skips the hot-key pass, as a stream must, and
     leaves skew to adaptive execution. ``known_hot_keys`` (columns ``key``
     and ``n``, rows per key, for example the heavy senders found by an
-    earlier run) replaces the counting pass over the facts.
+    earlier run) replaces the counting pass over the facts; it needs no pass
+    over the facts, so it splits hot keys in a stream as well.
     """
     dim_keyed = dim.withColumnRenamed(key, _KEY)
     condition = F.col(key) == F.col(_KEY)
     small = dim_rows <= broadcast_max_rows if dim_rows is not None else is_small(dim, broadcast_max_rows)
     if small:
         return facts.join(F.broadcast(dim_keyed), condition, how).drop(_KEY)
-    if not split_hot_keys:
+    if not split_hot_keys and known_hot_keys is None:
         return facts.join(dim_keyed, condition, how).drop(_KEY)
 
     if known_hot_keys is not None:

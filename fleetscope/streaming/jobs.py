@@ -77,15 +77,19 @@ def enrichment_job(
     starting: str | Mapping[int, int] = "earliest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    known_hot_keys: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Readings topic to enriched topic, one JSON message per enriched reading.
 
     The registry is checked against its lookups first, and the problems are
-    reported before the stream starts.
+    reported before the stream starts. ``known_hot_keys`` (car_id, n), for
+    example from ``chatty_cars_approx``, spreads those cars over several
+    tasks when the registry is too large to broadcast.
     """
     report_integrity(dims)
     records = read_stream(spark, source, checkpoint, starting, max_files_per_trigger, max_offsets_per_trigger)
-    enriched = enrich_stream(records, registry_profiles(dims))
+    options = {"known_hot_keys": known_hot_keys} if known_hot_keys is not None else {}
+    enriched = enrich_stream(records, registry_profiles(dims), **options)
     values = enriched.select(codec.json_value(*schemas.ENRICHED_COLUMNS).alias("value"))
     return stream_writer(values, sink, f"{checkpoint}/query")
 

@@ -70,3 +70,19 @@ def test_enrichment_shuffle_path_equals_broadcast_path(spark, medium):
     shuffled = E.enrich(readings, dims, broadcast_max_rows=0, hot_key_min_rows=500, rows_per_salt=200)
     assert "__lookup_salt" in shuffled._jdf.queryExecution().optimizedPlan().toString()
     _same(broadcast, shuffled)
+
+
+def test_known_hot_keys_split_a_stream_join(spark, small):
+    from fleetscope.operators import enrich as E
+    from fleetscope.sources import tables
+    from fleetscope.streaming import jobs
+
+    dims = tables.read_dimensions(spark, small)
+    records = tables.read_messages(spark, small)
+    known = spark.createDataFrame([(1000042, 500)], "car_id long, n long")
+    salted = jobs.enrich_stream(
+        records, E.car_profiles(dims), broadcast_max_rows=0, rows_per_salt=100, known_hot_keys=known
+    )
+    assert "__lookup_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    batch = E.enrich(E.decode_readings(records), dims)
+    _same(salted, batch)
