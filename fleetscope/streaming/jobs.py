@@ -62,7 +62,11 @@ def report_integrity(dims: Dimensions) -> None:
 
 
 def enrich_stream(records: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = (), **join_options) -> DataFrame:
-    """Decoded, enriched readings of a stream of topic records."""
+    """Decoded, enriched readings of a stream of topic records.
+
+    A stream cannot run the hot-key counting pass over its own input, so hot
+    cars are split only when ``join_options`` carries ``known_hot_keys``.
+    """
     readings = E.with_expected_gear(E.decode_readings(records, keep=keep))
     joined = lookup_join(readings, profiles, "car_id", split_hot_keys=False, **join_options)
     return joined.select(*schemas.ENRICHED_COLUMNS, *keep)
