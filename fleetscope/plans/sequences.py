@@ -59,3 +59,34 @@ ALERT_STREAKS_SQL = f"""WITH {sql.FLAGGED_CTE}, o AS (
 )
 SELECT car_id, min(event_time) AS streak_start, max(event_time) AS streak_end, count(*) AS n_readings
 FROM o WHERE is_alert GROUP BY car_id, run HAVING count(*) >= 3"""
+
+
+def alert_episodes(spark: SparkSession, folder: str, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
+    """A car's alerts merged into episodes: alerts no more than ``gap`` apart belong together.
+
+    The trip logic over the alerting readings only, for incident review:
+    each episode's first and last alert, its number of alerts and top speed.
+    """
+    flagged = A.rule_flags(enriched(spark, folder))
+    alerting = flagged.where("is_alert")
+    trips = SQ.trips(alerting, gap, bucket, materialize=_checkpoint(spark))
+    return trips.select(
+        "car_id",
+        trips["trip_start"].alias("episode_start"),
+        trips["trip_end"].alias("episode_end"),
+        trips["n_readings"].alias("n_alerts"),
+        "max_speed",
+    )
+
+
+ALERT_EPISODES_SQL = f"""WITH {sql.FLAGGED_CTE}, l AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time) AS prev
+  FROM flagged WHERE event_time IS NOT NULL AND is_alert
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY car_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS episode
+  FROM l
+)
+SELECT car_id, min(event_time) AS episode_start, max(event_time) AS episode_end, count(*) AS n_alerts,
+       max(speed) AS max_speed
+FROM s GROUP BY car_id, episode"""
