@@ -38,9 +38,13 @@ def _decoded_topic(spark: SparkSession, topic: Topic, long_driver_id: bool = Tru
     return E.decode_enriched(lines, long_driver_id=long_driver_id).select(*schemas.ENRICHED_COLUMNS)
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """One state partition per core of the session."""
-    return spark.sparkContext.defaultParallelism
+def _state_partitions(spark: SparkSession) -> int | None:
+    """One state partition per core of the session (None keeps the session setting)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        # Sessions without a local context (Spark Connect) keep their own setting.
+        return None
 
 
 def _changelog(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

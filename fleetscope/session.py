@@ -51,6 +51,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _register_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    """Let DataFrame.checkpoint() write under the shared folder."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's own checkpoint setting applies.
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root + "/rdd")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -68,8 +79,7 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         root = root.rstrip("/")
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root + "/rdd")
+        _register_checkpoint_dir(spark, root)
         return root
     if not _is_local(spark):
         raise RuntimeError(
