@@ -88,3 +88,15 @@ def test_readings_do_not_depend_on_the_number_of_tasks(spark, dims):
     one = synthetic.readings(ids.coalesce(1), 5, "2026-03-01 00:00:00", "1 second", 4)
     many = synthetic.readings(ids.repartition(9), 5, "2026-03-01 00:00:00", "1 second", 4)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_fleet_snapshot_is_replaced_not_appended(spark, dims):
+    import tempfile
+
+    from fleetscope.plans.generation import generate_fleet
+
+    out = f"{tempfile.mkdtemp(prefix='fleet-')}/cars"
+    generate_fleet(spark, dims.models, dims.colors, 30, 1, out)
+    second = generate_fleet(spark, dims.models, dims.colors, 12, 2, out)
+    assert second.count() == 12
+    assert second.exceptAll(synthetic.cars(spark, 12, 2, dims.models, dims.colors)).count() == 0
