@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm import bloom
 from fleetscope.llm.texts import table
 
 #: Site rules: verdict, and host with the start of the path.
@@ -26,13 +27,6 @@ SPAM_HOST_PARTS = ("casino", "free-bets", "cheap-pills", "xxx", "poker", "viagra
 
 #: Query parameters that say how a visitor came, not which page is meant.
 TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
-#: Blocks of the Bloom filter, 64 bits each: it never has more rows than this.
-BLOCKS = 1 << 18
-
-#: The four bits that a URL's second hash sets in its block.
-BLOCK_BITS = " | ".join(
-    f"shiftleft(1L, cast(pmod(shiftright(code, {6 * i}), 64) as int))" for i in range(4)
-)
 
 
 def url_part(url: Column, group: int) -> Column:
@@ -67,14 +61,6 @@ def site_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) ->
     return chosen
 
 
-def with_block(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with the filter's ``block`` for ``key`` and the ``bits`` it sets there."""
-    coded = df.withColumn("code", F.xxhash64(F.col(key), F.lit("bits")))
-    return coded.withColumns(
-        {"block": F.pmod(F.xxhash64(F.col(key)), F.lit(BLOCKS)), "bits": F.expr(BLOCK_BITS)}
-    ).drop("code")
-
-
 def judge_urls(
     pages: DataFrame,
     listed: DataFrame,
@@ -96,13 +82,13 @@ def judge_urls(
         .distinct()
         .withColumn("listed", F.lit(True))
     )
-    bloom = with_block(entries, "key").groupBy("block").agg(F.bit_or("bits").alias("word"))
+    listed_blocks = bloom.build(entries, "key")
     host, path = ascii_lower(url_part(F.col(url_col), 1)), url_part(F.col(url_col), 2)
     pages = pages.select(
         F.col(id_col), host.alias("host"), path.alias("path"), canonical(F.col(url_col)).alias("key")
     ).withColumn("site", site_rule(F.col("host"), F.col("path"), rules))
-    probed = with_block(pages, "key").join(F.broadcast(bloom), "block", "left")
-    possible = F.expr("site is null and word is not null and (word & bits) = bits")
+    probed = bloom.with_block(pages, "key").join(F.broadcast(listed_blocks), "block", "left")
+    possible = F.col("site").isNull() & F.expr(bloom.POSSIBLE)
     unlisted = probed.where(~possible).withColumn("listed", F.lit(None).cast("boolean"))
     checked = probed.where(possible).join(entries, "key", "left")
     verdict = F.coalesce("site.verdict", F.when(F.col("listed"), "block").otherwise("allow"))
