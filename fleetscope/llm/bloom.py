@@ -37,3 +37,13 @@ def may_match(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` may be in ``keys``: all that are, few others."""
     probed = with_block(df, key).join(F.broadcast(build(keys, key)), "block")
     return probed.where(POSSIBLE).select(*df.columns)
+
+
+def without(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not in ``keys``.
+
+    Only rows that may have a listed key are moved to be compared with the list.
+    """
+    probed = with_block(df, key).join(F.broadcast(build(keys, key)), "block", "left")
+    checked = probed.where(POSSIBLE).join(keys.select(key), key, "left_anti")
+    return probed.where(f"not {POSSIBLE}").unionByName(checked).select(*df.columns)

@@ -18,19 +18,17 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\f\r"
 WINDOW = 8
 
-MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_lines long, "
-    "n_dup_lines long, n_repeat_words long"
-)
+NAMES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ", ".join(f"{name} long" for name in NAMES)
 
-#: Rules by bit: a document fails a rule when its expression is true.
+#: Rules by bit: a document fails a rule that is true of its measurements.
 RULES = {
-    "few_words": "n_words < 20",
-    "repeated_words": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "n_lines >= 5 and 10 * n_dup_lines > 3 * n_lines",
-    "short_words": "word_chars < 2 * n_words",
-    "long_words": "word_chars > 25 * n_words",
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > 3 * m["n_words"],
+    "repeated_lines": lambda m: (m["n_lines"] >= 5) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
+    "short_words": lambda m: m["word_chars"] < 2 * m["n_words"],
+    "long_words": lambda m: m["word_chars"] > 25 * m["n_words"],
 }
 
 #: Policies by version: the rules that each one enforces.
@@ -73,6 +71,14 @@ def mask_of(policy: str) -> int:
     return sum(1 << names.index(rule) for rule in POLICIES[policy])
 
 
+def failed_rules(measures: dict[str, Column]) -> Column:
+    """A bit for each rule that the measurements fail."""
+    bits = F.lit(0).cast("long")
+    for i, fails in enumerate(RULES.values()):
+        bits = bits.bitwiseOR(F.when(fails(measures), F.lit(1 << i)).otherwise(0).cast("long"))
+    return bits
+
+
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, the measurements, and ``failed``.
 
@@ -86,10 +92,7 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         MEASURES,
         lambda: lambda texts: [measure(text) for text in texts],
     )
-    bits = F.lit(0).cast("long")
-    for i, rule in enumerate(RULES.values()):
-        bits = bits.bitwiseOR(F.when(F.expr(rule), F.lit(1 << i)).otherwise(0).cast("long"))
-    return measured.withColumn("failed", bits)
+    return measured.withColumn("failed", failed_rules({name: F.col(name) for name in NAMES}))
 
 
 def passes(policy: str, failed: str = "failed") -> Column:
@@ -97,6 +100,17 @@ def passes(policy: str, failed: str = "failed") -> Column:
     return F.col(failed).bitwiseAND(F.lit(mask_of(policy)).cast("long")) == 0
 
 
+def keep_good(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs`` that break no rule of ``policy``, all columns unchanged."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    schema = ", ".join(f"_{name} long" for name in NAMES)
+    measured = map_column(
+        docs.withColumn("_text", text), "_text", schema, lambda: lambda texts: [measure(t) for t in texts]
+    )
+    failed = failed_rules({name: F.col(f"_{name}") for name in NAMES})
+    return measured.withColumn("_failed", failed).where(passes(policy, "_failed")).select(*docs.columns)
+
+
 def ablation(rows: DataFrame, policy: str) -> DataFrame:
     """For each rule of ``policy``: documents failing it, and failing it alone.
 

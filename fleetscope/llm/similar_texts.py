@@ -250,6 +250,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
+
+    All columns stay, and so does every row whose id is kept.
+    """
+    others = saved(similar_groups(docs).where("component_id <> doc_id").select("doc_id"))
+    return bloom.without(docs, others, "doc_id")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return similar_groups(table(spark, folder, "documents"))
