@@ -28,6 +28,10 @@ LENGTH = 50
 GRAM = 16
 #: Bytes of text that are hashed at a time.
 CHUNK = 1 << 20
+#: Bytes of text whose pieces a task gathers before sending them on.
+SLICE = 4 << 20
+#: Buckets for each shuffle partition of the session: more make smaller sorts.
+BUCKETS = 4
 #: The table of repeated anchors has a bit for every eighth byte of text, within these bounds.
 MIN_BITS, MAX_BITS = 20, 29
 
@@ -156,6 +160,14 @@ def anchored_runs(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, ...]]
         at = upto
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``SLICE`` bytes, to bound a task's memory."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * SLICE / max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def bucket_of(anchors: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((anchors >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
 
@@ -164,7 +176,7 @@ def repeated_anchors(texts: DataFrame, n_buckets: int, bits: int) -> np.ndarray:
     """A bit for each anchor, by its upper ``bits``, that is set if several texts have it."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             runs = [(r[1], r[2]) for r in anchored_runs(batch.column(0).to_pylist())]
             if not runs:
                 continue
@@ -215,14 +227,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     has ``doc_id`` and ``text`` in bytes.
     """
     spark = docs.sparkSession
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_bytes = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(max((n_bytes // 8).bit_length(), MIN_BITS), MAX_BITS)
     shared = spark.sparkContext.broadcast(repeated_anchors(docs, n_buckets, bits))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column(0).to_numpy()
             found: dict[bytes, list] = {}
             settled = []
