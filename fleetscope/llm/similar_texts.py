@@ -34,7 +34,9 @@ PERCENT = 90
 #: Shingles with codes below this part of the range are counted in step 2.
 COUNTED = 1 << 62
 #: Sets compared in one task: larger rings are compared in pairs of parts.
-PART = 1_000
+PART = 2_000
+#: The ratio of the largest to the smallest size in a band of sizes.
+BAND = 1.6
 
 
 def shingles(data: bytes) -> np.ndarray:
@@ -174,36 +176,46 @@ def link_candidates(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all sets of a group; ``sets`` has ``id`` and ``codes``.
 
     Two linked sets share one of their first shingles, a tenth of each and one
-    more, and so the pivot of that shingle: the smallest id that has it there.
+    more, and are of similar size. Sizes fall into bands, and sets near a band's
+    upper end are in the next one too. A region has the sets of one band that
+    share a first shingle with its pivot, the smallest id that has it there.
     """
-    spare = 100 - PERCENT
+    spare, size = 100 - PERCENT, F.size("codes")
+    band, upper = (F.floor(F.log(n) / F.log(F.lit(BAND)) + 1e-9) for n in (size, size * 100 / PERCENT))
     first = F.expr(f"slice(codes, 1, int(size(codes) * {spare} div 100) + 1)")
-    prefixes = sets.select("id", F.explode(first).alias("token"))
-    pivots = prefixes.groupBy("token").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    shared = prefixes.join(pivots.where("pivot <> last"), "token")
-    regions = saved(shared.select("id", "pivot").distinct())
-    sizes = regions.groupBy("pivot").agg(F.count("*").alias("n"))
-    small = regions.join(sizes.where(F.col("n") <= PART), "pivot")
-    large = regions.join(sizes.where(F.col("n") > PART), "pivot")
-
+    prefixes = sets.withColumn("band", F.explode(F.array_distinct(F.array(band, upper)))).select(
+        "id", "band", F.explode(first).alias("token")
+    )
+    pivots = prefixes.groupBy("token", "band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+    shared = prefixes.join(pivots.where("pivot <> last"), ["token", "band"])
+    regions = saved(shared.select("id", "pivot", "band").distinct())
+    region = ["pivot", "band"]
+    sizes = regions.groupBy(region).agg(F.count("*").alias("n"))
+    links = compare(regions.join(sizes.where(F.col("n") <= PART), region), sets, region)
+    large = sizes.where(F.col("n") > PART)
+    if large.isEmpty():
+        return links
+    return links.unionByName(link_large(regions.join(large, region), sets))
+
+
+def link_large(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within regions too large for one task, by rings around their pivots."""
+    spare = 100 - PERCENT
     pivot_sets = sets.select(F.col("id").alias("pivot"), F.col("codes").alias("pivot_codes"))
     common = F.size(F.array_intersect("codes", "pivot_codes"))
     distance = 1 - common / (F.size("codes") + F.size("pivot_codes") - common)
     ring = F.floor(distance * 100 / spare - 1e-9)
-    rings = large.join(sets, "id").join(pivot_sets, "pivot").select("pivot", "id", ring.alias("own"))
-    windows = rings.select("pivot", "id", F.explode(F.array("own", F.col("own") + 1)).alias("ring"))
-    windows = saved(windows)
-    parts = windows.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / PART).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    region = ["pivot", "band"]
+    rings = regions.join(sets, "id").join(pivot_sets, "pivot").select(*region, "id", ring.alias("own"))
+    windows = saved(rings.select(*region, "id", F.explode(F.array("own", F.col("own") + 1)).alias("ring")))
+    parts = windows.groupBy(*region, "ring").agg(F.ceil(F.count("*") / PART).alias("parts"))
     pairs = (
-        windows.join(parts, ["pivot", "ring"])
-        .withColumn("part", part)
+        windows.join(parts, [*region, "ring"])
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
         .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )
-    return compare(small, sets, ["pivot"]).unionByName(
-        compare(pairs, sets, ["pivot", "ring", "low", "high"])
-    )
+    return compare(pairs, sets, [*region, "ring", "low", "high"])
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
