@@ -5,7 +5,8 @@ a metric. The join runs in four steps, none of which loses a link:
 
 1. Equal sets are one set from here on.
 2. A set can only have a partner if nearly all of its shingles occur elsewhere.
-   Counting that on a fixed part of the hash range leaves few candidates.
+   Counting that on a fixed part of the hash range leaves few candidates, and
+   counting all shingles of those leaves fewer still.
 3. Candidates that share a shingle among their first ones fall to a common
    pivot. By the triangle inequality, two linked sets are about equally far from
    it, so a pivot's region is cut into rings and each set is copied to the next.
@@ -64,6 +65,12 @@ def describe(data: bytes) -> tuple[int, int | None, bytes]:
     return len(codes), code, (counted >> np.uint64(30)).astype(np.uint32).tobytes()
 
 
+def describe_in_full(data: bytes) -> tuple[int | None, np.ndarray, bytes]:
+    """Code of a text's set, its shingles' codes, and all of them in 32 bits each."""
+    codes = shingles(data)
+    return describe(data)[1], codes.view(np.int64), (codes >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
 def shared_shingles(sets: DataFrame, n_buckets: int) -> DataFrame:
     """``code`` and ``n_shared``: how many counted shingles a set has in common.
 
@@ -101,6 +108,25 @@ def shared_shingles(sets: DataFrame, n_buckets: int) -> DataFrame:
             types = [pa.int32(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
+    def by_owner(owners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Counts packed into one row for each part of the owners."""
+        part = owners % n_buckets
+        order = np.argsort(part, kind="stable")
+        owners, counts = owners[order], counts[order].astype(np.int64)
+        cuts = np.searchsorted(part[order], np.arange(n_buckets + 1))
+        rows = [(owners[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+        columns = [pa.array(range(n_buckets), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*rows))]
+        return pa.RecordBatch.from_arrays(columns, ["part", "owners", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for batch in batches:
+            owners += [np.frombuffer(x, np.int64) for x in batch.column(1).to_pylist()]
+            counts += [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
+        codes, places = np.unique(np.concatenate(owners), return_inverse=True)
+        total = np.bincount(places, weights=np.concatenate(counts), minlength=len(codes)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(total)], ["code", "n_shared"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, owners = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for batch in batches:
@@ -109,14 +135,15 @@ def shared_shingles(sets: DataFrame, n_buckets: int) -> DataFrame:
             done, counts = (
                 np.concatenate([np.frombuffer(x, np.int64) for x in batch.column(c).to_pylist()]) for c in (3, 4)
             )
-            yield pa.RecordBatch.from_arrays([pa.array(done), pa.array(counts)], ["code", "n"])
+            yield by_owner(done, counts)
         _, owners, _, several = settle(np.concatenate(tokens), np.concatenate(owners))
         done, counts = np.unique(owners[several & (owners != 0)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(done), pa.array(counts)], ["code", "n"])
+        yield by_owner(done, counts)
 
     schema = "bucket int, tokens binary, owners binary, done binary, counts binary"
     dealt = sets.select("code", "counted").mapInArrow(deal, schema).repartition(n_buckets, "bucket")
-    return dealt.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n_shared"))
+    counted = dealt.mapInArrow(count, "part int, owners binary, counts binary")
+    return counted.repartition(n_buckets, "part").mapInArrow(add, "code long, n_shared long")
 
 
 class Region:
@@ -230,30 +257,29 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     schema = "n_shingles long, code long, counted binary"
     sets = saved(map_column(texts, "text", schema, lambda: lambda rows: [describe(t) for t in rows]))
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = shared_shingles(sets.where("code is not null"), n_buckets)
-    distinct = saved(
-        sets.where("code is not null")
-        .groupBy("code")
-        .agg(
-            F.min("doc_id").alias("id"),
-            F.count("*").alias("n"),
-            F.max("n_shingles").alias("size"),
-            F.max(F.length("counted") / 4).alias("counted"),
-        )
-        .join(shared, "code", "left")
+    filled = sets.where("code is not null")
+    firsts = saved(filled.groupBy("code").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")))
+    copies = filled.join(firsts.where("n > 1"), "code").where("doc_id <> id").select("doc_id")
+    distinct = bloom.without(filled, saved(copies), "doc_id").select(
+        "code", F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "counted"
     )
+    shared = shared_shingles(distinct, n_buckets)
+    counted = distinct.withColumn("counted", F.length("counted") / 4).join(shared, "code", "left")
     spare = f"size * {100 - PERCENT} div 100"
-    likely = distinct.where(f"counted - coalesce(n_shared, 0) <= {spare}").select(F.col("id").alias("doc_id"))
-    codes = map_column(
+    likely = counted.where(f"counted - coalesce(n_shared, 0) <= {spare}").select(F.col("id").alias("doc_id"))
+    in_full = map_column(
         bloom.may_match(texts, likely, "doc_id"),
         "text",
-        "codes array<long>",
-        lambda: lambda rows: [(shingles(t).view(np.int64),) for t in rows],
+        "code long, codes array<long>, counted binary",
+        lambda: lambda rows: [describe_in_full(t) for t in rows],
     )
-    candidates = saved(codes.where(F.size("codes") > 0).withColumnRenamed("doc_id", "id"))
+    candidates = saved(in_full.where("code is not null").withColumnRenamed("doc_id", "id"))
+    sizes = candidates.select("id", "code", F.size("codes").alias("size"))
+    partners = sizes.join(shared_shingles(candidates, n_buckets), "code").where(f"size - n_shared <= {spare}")
+    candidates = saved(bloom.may_match(candidates.select("id", "codes"), partners.select("id"), "id"))
     roots = components(link_candidates(candidates))
     known = (
-        distinct.join(roots, distinct["id"] == roots["node"], "left")
+        firsts.join(roots, firsts["id"] == roots["node"], "left")
         .where("n > 1 or root is not null")
         .select("code", F.coalesce("root", "id").alias("root"))
     )

@@ -87,7 +87,7 @@ def judge_urls(
     pages = pages.select(
         F.col(id_col), host.alias("host"), path.alias("path"), canonical(F.col(url_col)).alias("key")
     ).withColumn("site", site_rule(F.col("host"), F.col("path"), rules))
-    probed = bloom.with_block(pages, "key").join(F.broadcast(listed_blocks), "block", "left")
+    probed = bloom.with_block(pages, "key").join(F.broadcast(listed_blocks), "_block", "left")
     possible = F.col("site").isNull() & F.expr(bloom.POSSIBLE)
     unlisted = probed.where(~possible).withColumn("listed", F.lit(None).cast("boolean"))
     checked = probed.where(possible).join(entries, "key", "left")
