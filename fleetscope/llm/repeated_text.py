@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.texts import map_column, table, text_bytes
+from fleetscope.llm import bloom
+from fleetscope.llm.texts import map_column, saved, table, text_bytes
 
 LENGTH = 50
 GRAM = 16
@@ -30,11 +31,16 @@ GRAM = 16
 CHUNK = 1 << 20
 #: Bytes of text whose pieces a task gathers before sending them on.
 SLICE = 4 << 20
+#: Bytes of pieces that are sorted together, with all pieces of an anchor.
+SORTED = 1 << 18
 #: Buckets for each shuffle partition of the session: more make smaller sorts.
 BUCKETS = 4
 #: The table of repeated anchors has a bit for every eighth byte of text, within these bounds.
 MIN_BITS, MAX_BITS = 20, 29
 
+#: What goes with each piece: low bits of its anchor, its document, and where it starts.
+NUMBERS = np.dtype([("anchor", np.uint32), ("doc", np.int64), ("start", np.uint32)])
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -270,7 +276,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 columns[1].append(b"".join([r[1] for r in here]))
                 columns[2].append(np.array([len(r[1]) for r in here], np.uint32).tobytes())
                 numbers = [(r[0] & 0xFFFFFFFF, r[2], r[3]) for r in here]
-                columns[3].append(np.array(numbers, np.int64).reshape(-1, 3).T.tobytes())
+                columns[3].append(np.array(numbers, NUMBERS).tobytes())
                 columns[4].append(done[bucket::n_buckets].tobytes())
             types = [pa.int32(), *[pa.binary()] * 4]
             names = ["bucket", "pieces", "sizes", "numbers", "done"]
@@ -278,7 +284,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: dict[bytes, int] = {}
-        piece_of, parts = [], [np.empty((3, 0), np.int64)]
+        piece_of, parts = [], [np.empty(0, NUMBERS)]
         for batch in batches:
             done = np.concatenate([np.frombuffer(x, np.int64) for x in batch.column(4).to_pylist()]).reshape(-1, 3)
             yield spans_by_document(*done.T)
@@ -287,8 +293,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 for size in np.frombuffer(sizes, np.uint32).tolist():
                     piece_of.append(number.setdefault(text[at : at + size], len(number)))
                     at += size
-                parts.append(np.frombuffer(numbers, np.int64).reshape(3, -1))
-        anchors, holders, starts = np.concatenate(parts, axis=1)
+                parts.append(np.frombuffer(numbers, NUMBERS))
+        numbers = np.concatenate(parts)
+        anchors, holders, starts = (numbers[name].astype(np.int64) for name in NUMBERS.names)
         if not len(anchors):
             return
         piece = np.array(piece_of)
@@ -302,11 +309,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         # Pieces that are alone with their anchor are settled: only others can share strings.
         _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
         mixed = members[group] > 1
-        if mixed.any():
-            pieces = [p for p, m in zip(number, mixed) if m]
-            firsts[np.repeat(mixed, strings)] = first_holders(pieces, least[mixed])
+        pieces, offset = list(number), np.cumsum(strings) - strings
+        order = np.flatnonzero(mixed)
+        order = order[np.argsort(group[order], kind="stable")]
+        last = np.append(group[order][1:] != group[order][:-1], True) if len(order) else mixed[:0]
+        begin, total = 0, 0
+        for i, (size, ends) in enumerate(zip(sizes[order].tolist(), last.tolist())):
+            total += size
+            if ends and total >= SORTED or i == len(order) - 1:
+                chosen = order[begin : i + 1]
+                found = first_holders([pieces[x] for x in chosen], least[chosen])
+                within = np.arange(len(found)) - np.repeat(np.cumsum(strings[chosen]) - strings[chosen], strings[chosen])
+                firsts[np.repeat(offset[chosen], strings[chosen]) + within] = found
+                begin, total = i + 1, 0
 
-        offset = np.cumsum(strings) - strings
         counts = strings[piece]
         owner = np.repeat(np.arange(len(piece)), counts)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -341,9 +357,29 @@ def without(text: bytes, runs: list[list[int]]) -> bytes:
     return b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``size`` of texts that equal one of a smaller ``doc_id``."""
+    codes = docs.where(F.length("text") >= LENGTH).select(
+        "doc_id", F.sha2("text", 256).alias("code"), F.length("text").alias("size")
+    )
+    firsts = codes.groupBy("code").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return codes.join(firsts.where("first <> last"), "code").where("doc_id > first").select("doc_id", "size")
+
+
 def with_spans(docs: DataFrame) -> DataFrame:
-    """``docs``, with ``text`` in bytes, and all its packed ``spans`` in one array."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    """``docs``, with ``text`` in bytes, and all its packed ``spans`` in one array.
+
+    Whole copies go entirely; the text they have in common with others is that
+    of the first copy, so only the rest is searched.
+    """
+    copies = saved(whole_copies(docs))
+    whole = map_column(
+        copies,
+        "size",
+        "spans binary",
+        lambda: lambda sizes: [(np.array([0, size], np.int64).tobytes(),) for size in sizes],
+    )
+    spans = repeated_spans(bloom.without(docs, copies, "doc_id")).unionByName(whole).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
     joined = docs.join(spans, "doc_id", "left")
     return joined.withColumn("marked", F.struct("text", "spans")).drop("text", "spans")
 
