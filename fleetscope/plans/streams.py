@@ -218,7 +218,7 @@ def alert_monitoring_stream(spark: SparkSession, folder: str, num_rows: int | No
     return jobs.last_batch(_changelog(spark, f"{run}/tables", windows))
 
 
-def console_sink(spark: SparkSession, folder: str, output_mode: str = "update", num_rows: int = 20) -> DataFrame:
+def console_sink(spark: SparkSession, folder: str, output_mode: str = "update", num_rows: int = jobs.ALL_ROWS) -> DataFrame:
     """Print alerts (append mode) or alert totals (update, complete) to the console.
 
     Returns the same rows computed as a batch, for checking what was shown.

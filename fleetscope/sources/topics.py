@@ -222,17 +222,18 @@ def start_with_partitions(writer: DataStreamWriter, partitions: int | None) -> S
 
 
 def run_to_end(
-    writer: DataStreamWriter, timeout_seconds: int = 3600, state_partitions: int | None = None
+    writer: DataStreamWriter, timeout_seconds: int | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as needed, then stop.
 
     ``state_partitions`` sets the partition count of a new stateful query.
-    A failure inside the query is raised here, so a failed job never looks
+    There is no time limit unless ``timeout_seconds`` sets one. A failure inside the query is raised here, so a failed job never looks
     like a finished one.
     """
     query = start_with_partitions(writer.trigger(availableNow=True), state_partitions)
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_seconds} s")
     error = query.exception()

@@ -27,12 +27,19 @@ from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
 from fleetscope.operators import metrics as M
 from fleetscope.operators.joins import BROADCAST_MAX_ROWS, lookup_join
+from fleetscope.session import work_root
 from fleetscope.sources.tables import Dimensions
 from fleetscope.sources.topics import Topic, read_stream, stream_writer
 
+#: The console's row limit when every row is to be shown.
+ALL_ROWS = 2**31 - 1
+
 
 def registry_profiles(dims: Dimensions, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The car profiles a stream joins against, persisted for reuse across batches.
+    """The car profiles a stream joins against, written once for all its batches.
+
+    They go to the checkpoint folder and not to the session's cache, which
+    later queries over a changed registry would silently reuse.
 
     A registry too large to broadcast is kept hash-partitioned by car_id
     with the session's shuffle-partition count, so each micro-batch shuffles
@@ -42,9 +49,8 @@ def registry_profiles(dims: Dimensions, broadcast_max_rows: int = BROADCAST_MAX_
     if dims.sizes()["profiles_bound"] > broadcast_max_rows:
         partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         profiles = profiles.repartition(partitions, F.col("car_id"))
-    profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
-    profiles.count()
-    return profiles
+    work_root(profiles.sparkSession)
+    return profiles.checkpoint()
 
 
 def report_integrity(dims: Dimensions) -> None:
@@ -217,12 +223,12 @@ def monitoring_job(
     checkpoint: str,
     size: str = "1 hour",
     by: Sequence[str] = ("brand_name",),
-    num_rows: int = 1000,
+    num_rows: int = ALL_ROWS,
 ) -> DataStreamWriter:
     """Live dashboard on the console: alert metrics per event-time window and group.
 
     Reads the alert topic written by ``alert_job`` and prints the whole
-    result table (up to ``num_rows`` rows) after every micro-batch. No alert
+    result table (every row, unless ``num_rows`` is set) after every micro-batch. No alert
     is dropped as late, so the table keeps every window.
     """
     windows = topic_alert_windows(spark, alert_topic, checkpoint, size, by)
