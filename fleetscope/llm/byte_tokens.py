@@ -27,7 +27,7 @@ PATTERN = regex.compile(
 #: A space between two visible characters: a token may start there, none crosses it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Parts remembered by a task before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 #: The character that stands for each byte: itself where printable, else from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
