@@ -15,6 +15,11 @@ def prose(seed: int, n: int) -> str:
     return " ".join(draw.choice(WORDS) + draw.choice(["", "s", "ing", "ed", "ly"]) for _ in range(n))
 
 
+@pytest.fixture(scope="session")
+def made_up_text():
+    return prose
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Made-up documents with nulls, copies, near copies, shared passages and odd characters."""
