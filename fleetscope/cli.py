@@ -10,8 +10,7 @@
         --servers broker:9092 --ticks 120 --seed 7
     python -m fleetscope.cli monitor --alert-topic alert-data --servers broker:9092 \\
         --checkpoint s3a://bucket/checkpoints/monitor --window "1 hour"
-    python -m fleetscope.cli validate --data-folder s3a://bucket/landed --quarantine s3a://bucket/quarantine \\
-        --valid s3a://bucket/history/readings
+    python -m fleetscope.cli validate --data-folder s3a://bucket/landed --table s3a://bucket/history/checked
     python -m fleetscope.cli history --data-folder s3a://bucket/landed --table s3a://bucket/history/enriched
     python -m fleetscope.cli backfill-alerts --data-folder s3a://bucket/landed --table s3a://bucket/history/alerts \\
         --from "2026-03-10 00:00:00" --to "2026-03-11 00:00:00" --staging s3a://bucket/staging/backfill-0310
@@ -36,9 +35,10 @@ import sys
 from fleetscope import schemas
 from fleetscope.functions import rules
 from fleetscope.operators import alerts as A
+from fleetscope.operators import enrich as E
 from fleetscope.plans.generation import DEFAULT_START, generate_fleet, publish_readings
 from fleetscope.plans.history import backfill_alerts, with_event_date, write_dated
-from fleetscope.plans.quality import split_by_validation
+from fleetscope.plans.quality import read_valid, write_checked
 from fleetscope.plans.readings import enriched
 from fleetscope.session import build_session
 from fleetscope.sources import tables
@@ -125,12 +125,12 @@ def main(argv: list[str] | None = None) -> int:
 
     validate = sub.add_parser("validate", help="split the landed topic into quarantine and valid readings")
     validate.add_argument("--data-folder", required=True)
-    validate.add_argument("--quarantine", required=True)
-    validate.add_argument("--valid", required=True)
+    validate.add_argument("--table", required=True, help="table of checked messages, by date of arrival")
 
     history_cmd = sub.add_parser("history", help="write enriched readings partitioned by event date")
     history_cmd.add_argument("--data-folder", required=True)
     history_cmd.add_argument("--table", required=True)
+    history_cmd.add_argument("--checked", help="take the valid readings of this table, written by validate")
 
     backfill = sub.add_parser("backfill-alerts", help="replace one event-time range of the alerts table")
     backfill.add_argument("--data-folder", required=True)
@@ -180,9 +180,14 @@ def main(argv: list[str] | None = None) -> int:
         )
         _run(writer, args)
     elif args.command == "validate":
-        split_by_validation(spark, args.data_folder, args.quarantine, args.valid)
+        write_checked(spark, args.data_folder, args.table)
     elif args.command == "history":
-        write_dated(with_event_date(enriched(spark, args.data_folder)), args.table)
+        if args.checked:
+            readings = read_valid(spark, args.checked).select(*schemas.READING_COLUMNS)
+            rows = E.enrich(readings, tables.read_dimensions(spark, args.data_folder))
+        else:
+            rows = enriched(spark, args.data_folder)
+        write_dated(with_event_date(rows), args.table)
     elif args.command == "backfill-alerts":
         alerts = A.alerts(enriched(spark, args.data_folder))
         backfill_alerts(spark, alerts, args.table, args.start, args.end, args.staging)

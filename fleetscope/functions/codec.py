@@ -1,7 +1,7 @@
 """Message codec: JSON text on a topic to typed columns and back.
 
-Decoding is permissive. A value that is not a JSON object gives all fields
-null; a field of the wrong JSON type gives that field null and keeps the
+Decoding is permissive. A value that is not exactly one JSON object in valid
+UTF-8 gives all fields null; a field of the wrong JSON type gives that field null and keeps the
 others. Nothing raises on bad input, so one malformed message never fails a
 job. All of it is Spark built-ins (``from_json``/``to_json``) running in the
 JVM; no Python runs per row.
@@ -9,6 +9,9 @@ JVM; no Python runs per row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,13 +64,7 @@ _RAW_ENRICHED_STRICT = T.StructType(
 )
 
 # Presence check: every field as text, null only when absent or JSON null.
-# Text accepts any JSON value, so the corrupt-record column is set only when
-# the value is not a JSON object at all.
-CORRUPT_RECORD = "_corrupt_record"
-_PRESENCE = T.StructType(
-    [T.StructField(n, T.StringType()) for n in schemas.READING_COLUMNS]
-    + [T.StructField(CORRUPT_RECORD, T.StringType())]
-)
+_PRESENCE = T.StructType([T.StructField(n, T.StringType()) for n in schemas.READING_COLUMNS])
 
 
 def as_text(value: Column) -> Column:
@@ -75,6 +72,21 @@ def as_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def one_object(value: Column, schema: T.StructType) -> Column:
+    """The value parsed as exactly one JSON object; null for anything else.
+
+    ``from_json`` stops reading after the first object. Here the value is the
+    first item of a list with a null after it, so text or a second object behind
+    the first breaks the list or changes what follows. Invalid UTF-8 is no JSON.
+    """
+    text = F.try_validate_utf8(value.cast("string"))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _JSON_OPTIONS)
+    # A lambda over a one-item array: the list is parsed once however often it is used.
+    return F.transform(
+        F.array(items), lambda found: F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0))
+    )[0]
+
+
 def parse_event_time(text: Column) -> Column:
     """ISO text without a zone to a UTC timestamp; anything else to null."""
     utc_text = F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z"))
@@ -94,7 +106,7 @@ def raw_reading(value: Column) -> Column:
     so the JSON is parsed once per row: field references to a bare
     ``from_json`` would let the optimizer copy the parse into pushed filters.
     """
-    return F.from_json(as_text(value), _RAW_READING, _JSON_OPTIONS)
+    return one_object(value, _RAW_READING)
 
 
 def raw_enriched(value: Column, strict_expected_gear: bool = False, long_driver_id: bool = False) -> Column:
@@ -110,7 +122,7 @@ def raw_enriched(value: Column, strict_expected_gear: bool = False, long_driver_
         schema = T.StructType(
             [T.StructField(f.name, T.LongType()) if f.name == "driver_id" else f for f in schema.fields]
         )
-    return F.from_json(as_text(value), schema, _JSON_OPTIONS)
+    return one_object(value, schema)
 
 
 def typed_event_time() -> Column:
@@ -122,14 +134,10 @@ def typed_expected_gear() -> Column:
     return integral_or_null(F.col("expected_gear")).alias("expected_gear")
 
 
-def presence_struct(value: Column) -> Column:
-    """Each reading field as raw text (null when absent or JSON null).
-
-    The struct is null, or its ``_corrupt_record`` field is set, exactly when
-    the value is not a JSON object.
-    """
-    options = dict(_JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_RECORD)
-    return F.from_json(as_text(value), _PRESENCE, options)
+def lacks_field(value: Column) -> Column:
+    """True when a JSON object has a reading field absent or set to null."""
+    parsed = F.from_json(value.cast("string"), _PRESENCE, _JSON_OPTIONS)
+    return F.exists(F.array(parsed), lambda row: reduce(or_, [row[c].isNull() for c in schemas.READING_COLUMNS]))
 
 
 def json_value(*columns: str | Column) -> Column:

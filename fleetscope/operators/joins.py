@@ -30,6 +30,9 @@ HOT_KEY_MIN_ROWS = 2_000_000
 # Target fact rows per salt of a hot key.
 ROWS_PER_SALT = 1_000_000
 
+# Null keys match nothing, so their rows may go anywhere: this many salts spread them.
+NULL_SALTS = 1 << 20
+
 _KEY = "__lookup_key"
 _SALT = "__lookup_salt"
 _SALTS = "__lookup_salts"
@@ -103,7 +106,10 @@ def lookup_join(
         facts.join(hot, F.col(key) == F.col(_KEY), "left")
         .withColumn(
             _SALT,
-            F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*spread), F.col(_SALTS)).cast("int")),
+            F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(NULL_SALTS)))
+            .when(F.col(_SALTS).isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*spread), F.col(_SALTS)))
+            .cast("int"),
         )
         .drop(_KEY, _SALTS)
     )

@@ -35,26 +35,21 @@ def _any(columns: list[Column]) -> Column:
 def validate(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Each record with its decoded fields, ``status`` and first failing ``reason``.
 
-    The typed parse and the presence parse run in one generator, so each
-    value is read once per parse and never copied into later filters.
+    A good message is parsed once. Only an object with unread fields is looked
+    at again, to tell missing fields from those of a wrong type.
     """
-    both = F.struct(
-        codec.raw_reading(F.col("value")).alias("typed"),
-        codec.presence_struct(F.col("value")).alias("present"),
-    )
-    parsed = messages.select(*keep, "value", F.inline(F.array(both)))
+    typed_reading = F.struct(codec.raw_reading(F.col("value")).alias("typed"))
+    parsed = messages.select(*keep, "value", F.inline(F.array(typed_reading)))
     typed = {c: F.col(f"typed.{c}") for c in schemas.READING_COLUMNS}
+    missing = _any([c.isNull() for c in typed.values()]) & codec.lacks_field(F.col("value"))
     typed["event_time"] = codec.parse_event_time(F.col("typed.event_time"))
-    present = {c: F.col(f"present.{c}") for c in schemas.READING_COLUMNS}
-    not_object = F.col("present").isNull() | F.col(f"present.{codec.CORRUPT_RECORD}").isNotNull()
-    missing = _any([present[c].isNull() for c in schemas.READING_COLUMNS])
     bad_type = _any([typed[c].isNull() for c in schemas.READING_COLUMNS])
     out_of_range = (
         ~typed["speed"].between(*SPEED_RANGE) | ~typed["rpm"].between(*RPM_RANGE) | ~typed["gear"].between(*GEAR_RANGE)
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(not_object, F.lit("not_json_object"))
+        .when(F.col("typed").isNull(), F.lit("not_json_object"))
         .when(missing, F.lit("missing_field"))
         .when(bad_type, F.lit("bad_type"))
         .when(out_of_range, F.lit("out_of_range"))

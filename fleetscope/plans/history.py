@@ -71,10 +71,13 @@ def backfill_alerts(spark: SparkSession, alerts: DataFrame, table: str, start: s
     try:
         kept = read_dated(spark, table).where(touched & ~F.coalesce(in_range, F.lit(False)))
         new_days = fresh.unionByName(kept)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         new_days = fresh
-    new_days.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    new_days = new_days.select(*HISTORY_COLUMNS)
+    new_days.write.mode("overwrite").partitionBy("event_date").parquet(staging)
+    staged = spark.read.schema(new_days.schema).parquet(staging)
     for day in days:
         rows = staged.where(F.col("event_date") == F.lit(day)).select(*schemas.ENRICHED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{table}/event_date={day.isoformat()}")

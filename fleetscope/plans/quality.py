@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
-from fleetscope.functions import codec
+from fleetscope.functions import codec, utc
 from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
 from fleetscope.operators import quality as Q
@@ -47,34 +49,52 @@ SELECT kafka_partition, kafka_offset, CASE WHEN reason IS NULL THEN 'valid' ELSE
 FROM validated"""
 
 
-def split_by_validation(spark: SparkSession, folder: str, quarantine_path: str, history_path: str) -> None:
-    """Write rejected messages to a quarantine folder and valid readings to a typed table.
+def write_checked(spark: SparkSession, folder: str, table: str) -> None:
+    """Validate the topic into one Parquet table, by UTC date of arrival.
 
-    Both are Parquet, appended per run so nothing already set aside is lost.
+    Rejected messages keep their raw text and reason, valid ones their typed
+    fields; ``read_rejected`` and ``read_valid`` give either part. A run replaces
+    the dates it covers, so running it again leaves the same rows.
     """
-    checked = _validated(spark, folder)
-    rejected = checked.where(F.col("status") == "rejected").select(
-        "kafka_partition", "kafka_offset", "kafka_time", codec.as_text(F.col("value")).alias("value"), "reason"
+    rejected = F.col("status") == "rejected"
+    checked = _validated(spark, folder).select(
+        *_POSITION,
+        *[F.when(~rejected, F.col(c)).alias(c) for c in schemas.READING_COLUMNS],
+        F.when(rejected, codec.as_text(F.col("value"))).alias("value"),
+        "status",
+        "reason",
+        utc.utc_date(F.col("kafka_time")).alias("arrival_date"),
     )
-    rejected.write.mode("append").parquet(quarantine_path)
-    valid = checked.where(F.col("status") == "valid").select(
-        "kafka_partition", "kafka_offset", "kafka_time", *schemas.READING_COLUMNS
+    (
+        checked.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("arrival_date")
+        .parquet(table)
     )
-    valid.write.mode("append").parquet(history_path)
+
+
+def read_rejected(spark: SparkSession, table: str) -> DataFrame:
+    """The messages set aside by ``write_checked``, with raw text and reason."""
+    return spark.read.parquet(table).where(F.col("status") == "rejected").select(*_POSITION, "value", "reason")
+
+
+def read_valid(spark: SparkSession, table: str) -> DataFrame:
+    """The good readings of ``write_checked``, typed and ready for enrichment."""
+    return spark.read.parquet(table).where(F.col("status") == "valid").select(*_POSITION, *schemas.READING_COLUMNS)
 
 
 def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that fail validation, with raw text and reason, as set aside in quarantine."""
-    run = run_folder(spark, "validation")
-    split_by_validation(spark, folder, f"{run}/quarantine", f"{run}/valid_readings")
-    return spark.read.parquet(f"{run}/quarantine")
+    """Messages that fail validation, with raw text and reason, as set aside on the way to enrichment."""
+    table = f"{run_folder(spark, 'validation')}/checked"
+    write_checked(spark, folder, table)
+    return read_rejected(spark, table)
 
 
 def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that pass validation, landed as a typed Parquet history table."""
-    run = run_folder(spark, "validation")
-    split_by_validation(spark, folder, f"{run}/quarantine", f"{run}/valid_readings")
-    return spark.read.parquet(f"{run}/valid_readings")
+    table = f"{run_folder(spark, 'validation')}/checked"
+    write_checked(spark, folder, table)
+    return read_valid(spark, table)
 
 
 VALID_READINGS_SQL = f"""WITH {_VALIDATED_CTE}
@@ -193,14 +213,17 @@ FROM (
 )"""
 
 
-def silent_cars(spark: SparkSession, folder: str, window: str = "24 hours") -> DataFrame:
-    """Registered cars with no reading in the last ``window`` before the latest arrival.
+def silent_cars(
+    spark: SparkSession, folder: str, window: str = "24 hours", as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Registered cars with no reading in the last ``window`` before ``as_of``.
 
-    The latest arrival is one value, read once from the arrival-time column
-    and passed to the job as a constant.
+    By default that is the latest arrival: one value, read once from the
+    arrival-time column and passed to the job as a constant.
     """
-    arrivals = tables.read_table(spark, folder, "sensor_messages", schemas.TOPIC_RECORD)
-    as_of = arrivals.agg(F.max("kafka_time")).first()[0]
+    if as_of is None:
+        arrivals = tables.read_table(spark, folder, "sensor_messages", schemas.TOPIC_RECORD)
+        as_of = arrivals.agg(F.max("kafka_time")).first()[0]
     cars = tables.read_dimensions(spark, folder).cars
     return Q.silent(decoded(spark, folder), cars, F.lit(as_of).cast("timestamp"), window)
 

@@ -50,7 +50,9 @@ def _state_partitions(spark: SparkSession) -> int | None:
 def _changelog(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], like.schema).withColumn("batch_id", F.lit(0))
 
 

@@ -53,11 +53,12 @@ def test_batch_commands_write_their_tables(spark, small):
     from fleetscope.plans.alerting import alerts
 
     scratch = tempfile.mkdtemp(prefix="cli-batch-")
-    assert cli.main(["validate", "--data-folder", small, "--quarantine", f"{scratch}/quarantine",
-                     "--valid", f"{scratch}/valid"]) == 0
     total = tables.read_messages(spark, small).count()
-    rejected = spark.read.parquet(f"{scratch}/quarantine")
-    assert rejected.count() + spark.read.parquet(f"{scratch}/valid").count() == total
+    for _ in range(2):
+        assert cli.main(["validate", "--data-folder", small, "--table", f"{scratch}/checked"]) == 0
+        rejected = quality.read_rejected(spark, f"{scratch}/checked")
+        valid = quality.read_valid(spark, f"{scratch}/checked")
+        assert rejected.count() + valid.count() == total
     assert rejected.count() == quality.reading_validation(spark, small).where(F.col("status") == "rejected").count()
 
     assert cli.main(["history", "--data-folder", small, "--table", f"{scratch}/enriched"]) == 0
@@ -65,6 +66,12 @@ def test_batch_commands_write_their_tables(spark, small):
         E.decode_readings(tables.read_messages(spark, small)), tables.read_dimensions(spark, small)
     ).count()
 
+    assert cli.main(["history", "--data-folder", small, "--table", f"{scratch}/good",
+                     "--checked", f"{scratch}/checked"]) == 0
+    assert history.read_dated(spark, f"{scratch}/good").count() == E.enrich(
+        valid.select(*schemas.READING_COLUMNS), tables.read_dimensions(spark, small)
+    ).count()
+
     # The alerts table starts out holding every enriched reading (stale content),
     # so the backfilled day must shrink to exactly that day's alerts.
     assert cli.main(["history", "--data-folder", small, "--table", f"{scratch}/alerts"]) == 0

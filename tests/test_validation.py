@@ -18,6 +18,12 @@ CASES = [
     ("null", "not_json_object"),
     ("plain words", "not_json_object"),
     ('{"event_id": "e"', "not_json_object"),
+    (GOOD + " xyz", "not_json_object"),
+    (GOOD + GOOD, "not_json_object"),
+    (GOOD + "," + GOOD, "not_json_object"),
+    (GOOD + "]", "not_json_object"),
+    (b'{"note": "\xff", ' + GOOD[1:].encode(), "not_json_object"),
+    (f" {GOOD}\n", None),
     ("{}", "missing_field"),
     (GOOD.replace('"gear": 2', '"gear": null'), "missing_field"),
     (GOOD.replace('"speed": 50', '"Speed": 50'), "missing_field"),
@@ -35,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("value,reason", CASES)
 def test_first_failing_reason(spark, value, reason):
-    payload = None if value is None else bytearray(value.encode())
+    payload = None if value is None else bytearray(value if isinstance(value, bytes) else value.encode())
     record = spark.createDataFrame(
         [(None, payload, "t", 0, 0, dt.datetime(2026, 3, 2, 4, 4), 0)], schemas.TOPIC_RECORD
     )
