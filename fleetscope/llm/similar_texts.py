@@ -10,7 +10,9 @@ a metric. The join runs in four steps, none of which loses a link:
 3. Candidates that share a shingle among their first ones fall to a common
    pivot. By the triangle inequality, two linked sets are about equally far from
    it, so a pivot's region is cut into rings and each set is copied to the next.
-4. Within a ring sets are compared in full, again by pivots and distances.
+   Smaller regions are split by a part of the shingles instead, which tells most
+   sets without a link apart before whole sets are moved.
+4. Within a ring or region sets are compared in full, again by pivots and distances.
 
 Links then join into groups.
 """
@@ -185,6 +187,51 @@ class Region:
         return self.group
 
 
+class PartialRegion(Region):
+    """Sets of which a part is known: those in the same hash range."""
+
+    def __init__(self, parts: list[np.ndarray], whole_sizes: np.ndarray):
+        # A mark that all have, so that no part is empty.
+        super().__init__([np.append(part, -1) for part in parts])
+        self.least = self.sizes - whole_sizes * (100 - PERCENT) // 100
+
+    def link(self) -> np.ndarray:
+        """For each set the first one of its group: sets of two groups are not linked."""
+        for pivot in range(len(self.group)):
+            if (self.group == self.group[0]).all():
+                break
+            common = self.common(pivot)
+            linked = np.unique(self.group[common >= np.maximum(self.least, self.least[pivot])])
+            linked = np.union1d(linked, self.group[pivot])
+            self.group[np.isin(self.group, linked)] = linked[0]
+        return self.group
+
+
+def split_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """``regions`` split into those that a quarter of the shingles cannot tell apart.
+
+    Of the shingles in any range, a set lacks no more of a linked one's than it
+    may lack in all. The smallest id of each new region is its pivot; sets that
+    stay alone are left out.
+    """
+
+    def split(group: pa.Table) -> pa.Table:
+        ids = group["id"].to_numpy()
+        parts = [np.asarray(x, np.int64) for x in group["part"].to_pylist()]
+        _, place, members = np.unique(
+            PartialRegion(parts, group["size"].to_numpy()).link(), return_inverse=True, return_counts=True
+        )
+        pivots = np.full(len(members), np.iinfo(np.int64).max)
+        np.minimum.at(pivots, place, ids)
+        kept = members[place] > 1
+        return pa.table([ids[kept], pivots[place][kept], group["band"].to_numpy()[kept]], names=["id", "pivot", "band"])
+
+    part = F.expr(f"transform(filter(codes, c -> c between 0 and {COUNTED - 1}), c -> int(shiftright(c, 31)))")
+    parts = sets.select("id", F.size("codes").alias("size"), part.alias("part"))
+    rows = regions.join(parts, "id").select("pivot", "band", "id", "size", "part")
+    return rows.groupBy("pivot", "band").applyInArrow(split, "id long, pivot long, band long").distinct()
+
+
 def compare(regions: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
     """Links within each group of ``regions``, from every set to its group's first."""
 
@@ -215,14 +262,20 @@ def link_candidates(sets: DataFrame) -> DataFrame:
     )
     pivots = prefixes.groupBy("token", "band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     shared = prefixes.join(pivots.where("pivot <> last"), ["token", "band"])
-    regions = saved(shared.select("id", "pivot", "band").distinct())
     region = ["pivot", "band"]
-    sizes = regions.groupBy(region).agg(F.count("*").alias("n"))
-    links = compare(regions.join(sizes.where(F.col("n") <= PART), region), sets, region)
-    large = sizes.where(F.col("n") > PART)
+    small, large = by_size(saved(shared.select("id", *region).distinct()))
+    small, large = by_size(saved(split_regions(small, sets).unionByName(large).distinct()))
+    links = compare(small, sets, region)
     if large.isEmpty():
         return links
-    return links.unionByName(link_large(regions.join(large, region), sets))
+    return links.unionByName(link_large(large, sets))
+
+
+def by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The regions whose sets one task can compare, and the larger ones."""
+    region = ["pivot", "band"]
+    sizes = regions.groupBy(region).agg(F.count("*").alias("n"))
+    return tuple(regions.join(sizes.where(size), region).drop("n") for size in (f"n <= {PART}", f"n > {PART}"))
 
 
 def link_large(regions: DataFrame, sets: DataFrame) -> DataFrame:
