@@ -15,7 +15,7 @@ smaller tasks and more edge segments.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +64,11 @@ Materialize = Callable[[DataFrame], DataFrame]
 
 
 def trips(
-    flagged: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour", materialize: Materialize | None = None
+    flagged: DataFrame,
+    gap: str = "5 minutes",
+    bucket: str = "1 hour",
+    materialize: Materialize | None = None,
+    maxima: Sequence[str] = ("speed",),
 ) -> DataFrame:
     """Split each car's readings into trips separated by pauses longer than ``gap``.
 
@@ -75,7 +79,8 @@ def trips(
     the trip still open unless the pause before it is longer than ``gap``,
     and its trailing segment may continue into later buckets; those edge
     segments (at most two per bucket) are linked in a per-car window, so no
-    task ever holds more than one bucket of readings.
+    task ever holds more than one bucket of readings. ``maxima`` names the
+    columns whose highest value in the trip is returned, as ``max_`` columns.
     """
     gap_us = F.lit(utc.interval_micros(gap))
     rows = _bucketed(flagged.where(F.col("event_time").isNotNull()), bucket)
@@ -92,7 +97,7 @@ def trips(
         F.min("event_time").alias("trip_start"),
         F.max("event_time").alias("trip_end"),
         F.count(F.lit(1)).alias("n_readings"),
-        F.max("speed").alias("max_speed"),
+        *[F.max(c).alias(f"max_{c}") for c in maxima],
         F.count_if("is_alert").alias("n_alerts"),
     )
     inner, edges = _split_edges(materialize(segments) if materialize else segments)
@@ -109,7 +114,7 @@ def trips(
             F.min("trip_start").alias("trip_start"),
             F.max("trip_end").alias("trip_end"),
             F.sum("n_readings").cast("long").alias("n_readings"),
-            F.max("max_speed").alias("max_speed"),
+            *[F.max(f"max_{c}").alias(f"max_{c}") for c in maxima],
             F.sum("n_alerts").cast("long").alias("n_alerts"),
         )
         .drop("__trip")
@@ -155,3 +160,69 @@ def streaks(
         .where(F.col("n_readings") >= min_len)
         .drop("__run")
     )
+
+
+def with_neighbour(
+    readings: DataFrame, step: int, within: str, columns: Sequence[str], bucket: str = "10 minutes"
+) -> DataFrame:
+    """Each reading with ``columns`` of its car's reading just before or after it.
+
+    ``step`` is -1 for the reading before and 1 for the one after, by event_time
+    and then event_id; ``gap_us`` is the time between the two. The struct
+    ``neighbour`` and ``gap_us`` are null where there is none at most ``within``
+    away. Work runs per car and time bucket: readings so close to a bucket's edge
+    that they matter beyond it are copied there, so no car's history meets in one task.
+    """
+    width, reach = F.lit(utc.interval_micros(bucket)), utc.interval_micros(within)
+    t = F.unix_micros("event_time")
+    own, last = F.floor(t / width), F.floor((t - F.lit(step * reach)) / width)
+    rows = readings.withColumn(_BUCKET, own).withColumn("__at", F.explode(F.sequence(own, last)))
+    order = Window.partitionBy("car_id", "__at").orderBy("event_time", "event_id")
+    other = (F.lag if step < 0 else F.lead)(F.struct(F.col("event_time").alias("__time"), *columns)).over(order)
+    rows = rows.withColumn("neighbour", other).where(F.col(_BUCKET) == F.col("__at"))
+    gap = F.abs(F.unix_micros("neighbour.__time") - t)
+    near = rows.withColumn("gap_us", F.when(gap <= reach, gap))
+    return near.withColumn("neighbour", F.when(F.col("gap_us").isNotNull(), F.col("neighbour"))).drop(_BUCKET, "__at")
+
+
+def harsh_changes(
+    readings: DataFrame, min_change: int = 10, within: str = "2 seconds", bucket: str = "10 minutes"
+) -> DataFrame:
+    """Readings whose speed differs by ``min_change`` or more from the one just before."""
+    change = F.col("speed") - F.col("neighbour.speed")
+    return (
+        with_neighbour(readings, -1, within, ["speed"], bucket)
+        .where((F.col("gap_us") > 0) & (F.abs(change) >= min_change))
+        .select(
+            "event_id",
+            "car_id",
+            "event_time",
+            F.col("neighbour.speed").alias("previous_speed"),
+            "speed",
+            change.alias("speed_change"),
+        )
+    )
+
+
+def daily_usage(readings: DataFrame, max_gap: str = "10 seconds", bucket: str = "10 minutes") -> DataFrame:
+    """Distance, driving time and idling time per car and UTC day.
+
+    A reading holds until the car's next one, or for no time when that comes
+    more than ``max_gap`` later. Times are summed as whole microseconds, so the
+    result does not depend on the order of addition.
+    """
+    held = F.coalesce("gap_us", F.lit(0).cast("long"))
+
+    def seconds(condition):
+        return F.sum(F.when(condition, held).otherwise(0)) / 1e6
+
+    return (
+        with_neighbour(readings, 1, max_gap, [], bucket)
+        .groupBy("car_id", utc.utc_date(F.col("event_time")).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            (F.sum(F.col("speed") * held) / 3.6e9).alias("distance_km"),
+            seconds(F.col("speed") > 0).alias("driving_s"),
+            seconds((F.col("speed") == 0) & (F.col("rpm") > 0)).alias("idle_s"),
+        )
+    )

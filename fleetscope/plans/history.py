@@ -125,3 +125,28 @@ ALERTS_BACKFILL_RANGE_SQL = (
     "WHERE (speed > 120 OR expected_gear <> gear OR rpm > 6000) "
     "AND event_time >= TIMESTAMP '2026-03-10 06:00:00' AND event_time < TIMESTAMP '2026-03-12 18:00:00'"
 )
+
+
+def alerts_between(history: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Alerts of a dated history table from ``first`` to ``last``, both included.
+
+    The dates prune the table's folders. Without them every row counts, those
+    without an event date included.
+    """
+    if first is not None:
+        history = history.where(F.col("event_date") >= F.lit(first))
+    if last is not None:
+        history = history.where(F.col("event_date") <= F.lit(last))
+    return A.alerts(history)
+
+
+def alerts_history_query(
+    spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Alerts read from the dated history table, so that batch reports need not replay the topic."""
+    return alerts_between(enriched_history_partitioned(spark, folder), first, last)
+
+
+ALERTS_HISTORY_QUERY_SQL = f"""WITH {sql.ENRICHED_CTE}
+SELECT {sql.ENRICHED_SELECT}, CAST(event_time AS DATE) AS event_date
+FROM enriched WHERE speed > 120 OR expected_gear <> gear OR rpm > 6000"""

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.functions import rules
 from fleetscope.operators import alerts as A
 from fleetscope.operators import metrics as M
+from fleetscope.operators.enrich import with_expected_gear
+from fleetscope.operators.summaries import summarise
 from fleetscope.plans import sql
-from fleetscope.plans.readings import enriched
+from fleetscope.plans.readings import decoded, enriched
+from fleetscope.sources.tables import Dimensions, read_dimensions
 
 _METRICS_SQL = """count(*) AS n_alerts,
        count(*) FILTER (WHERE speed > 120) AS n_speeding,
@@ -21,13 +24,15 @@ _METRICS_SQL = """count(*) AS n_alerts,
 _ALERT_FILTER = "(speed > 120 OR expected_gear <> gear OR rpm > 6000)"
 
 
-def _alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.alerts(enriched(spark, folder))
+def _readings(spark: SparkSession, folder: str) -> tuple[DataFrame, Dimensions]:
+    """Decoded readings with the gear their speed calls for, and the car tables."""
+    return with_expected_gear(decoded(spark, folder)), read_dimensions(spark, folder)
 
 
 def alert_totals(spark: SparkSession, folder: str, by: Sequence[str] = M.DEFAULT_GROUPS) -> DataFrame:
     """Alert totals per group (default brand and color): counts per rule and maxima."""
-    return M.alert_totals(_alerts(spark, folder), by)
+    readings, dims = _readings(spark, folder)
+    return summarise(A.alerts(readings), dims, by, M.alert_metrics())
 
 
 ALERT_TOTALS_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -39,7 +44,7 @@ def alert_windows_tumbling(
     spark: SparkSession, folder: str, size: str = "1 hour", by: Sequence[str] = M.DEFAULT_GROUPS
 ) -> DataFrame:
     """Alert metrics per fixed event-time window (default one hour) and group."""
-    return M.alert_windows(_alerts(spark, folder), size, None, by)
+    return M.history_windows(*_readings(spark, folder), size, None, by)
 
 
 ALERT_WINDOWS_TUMBLING_SQL = f"""WITH {sql.ENRICHED_CTE}, w AS (
@@ -58,7 +63,7 @@ def alert_windows_sliding(
     by: Sequence[str] = M.DEFAULT_GROUPS,
 ) -> DataFrame:
     """Alert metrics per overlapping window (default one hour every 15 minutes)."""
-    return M.alert_windows(_alerts(spark, folder), size, slide, by)
+    return M.history_windows(*_readings(spark, folder), size, slide, by)
 
 
 ALERT_WINDOWS_SLIDING_SQL = f"""WITH {sql.ENRICHED_CTE}, a AS (
@@ -73,9 +78,7 @@ FROM w GROUP BY window_start, brand_name, color_name"""
 
 def alerts_per_driver(spark: SparkSession, folder: str) -> DataFrame:
     """Readings, alerts, alert share and cars per driver."""
-    return M.per_driver(enriched(spark, folder)).select(
-        "driver_id", "n_cars", "n_readings", "n_alerts", "alert_share"
-    )
+    return M.per_driver(*_readings(spark, folder))
 
 
 ALERTS_PER_DRIVER_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -87,7 +90,7 @@ FROM enriched GROUP BY driver_id"""
 
 def alerts_per_car_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and rule hits per car and UTC day, for daily driver reports."""
-    return M.per_car_day(enriched(spark, folder))
+    return M.per_car_day(*_readings(spark, folder))
 
 
 _READING_COUNTS_SQL = f"""count(*) AS n_readings,
@@ -103,7 +106,7 @@ FROM enriched WHERE event_time IS NOT NULL GROUP BY car_id, CAST(event_time AS D
 
 def alert_rate_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Share of readings that alert, per brand and model."""
-    return M.alert_rate(enriched(spark, folder))
+    return M.alert_rate(*_readings(spark, folder))
 
 
 ALERT_RATE_BY_MODEL_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -115,7 +118,7 @@ FROM enriched GROUP BY brand_name, model_name"""
 
 def alerts_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and rule hits per UTC hour of the day."""
-    return M.per_hour_of_day(A.with_rule_flags(enriched(spark, folder)))
+    return M.per_hour_of_day(*_readings(spark, folder))
 
 
 ALERTS_BY_HOUR_OF_DAY_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -125,7 +128,7 @@ FROM enriched WHERE event_time IS NOT NULL GROUP BY hour(event_time)"""
 
 def daily_active_cars(spark: SparkSession, folder: str) -> DataFrame:
     """Exact active cars and drivers, readings and alerts per UTC day."""
-    return M.daily_activity(enriched(spark, folder))
+    return M.daily_activity(*_readings(spark, folder))
 
 
 DAILY_ACTIVE_CARS_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -146,7 +149,7 @@ def speed_percentiles_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_histogram(spark: SparkSession, folder: str, width: int = 10) -> DataFrame:
     """Readings and alerts per speed band (default 10 km/h)."""
-    return M.speed_bands(enriched(spark, folder), width)
+    return M.speed_bands(*_readings(spark, folder), width)
 
 
 SPEED_HISTOGRAM_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -157,7 +160,7 @@ FROM enriched WHERE speed IS NOT NULL GROUP BY floor(speed / 10)"""
 
 def gear_usage_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Use of each gear per brand and model, its share and how often it is wrong."""
-    return M.gear_usage(enriched(spark, folder))
+    return M.gear_usage(*_readings(spark, folder))
 
 
 GEAR_USAGE_BY_MODEL_SQL = f"""WITH {sql.ENRICHED_CTE}, g AS (
@@ -172,7 +175,8 @@ FROM g"""
 
 def top_speeding_cars(spark: SparkSession, folder: str, k: int = 10, limit: int = rules.SPEED_LIMIT) -> DataFrame:
     """The k cars with the most speeding readings, with brand, model and top speed."""
-    return M.top_speeding_cars(A.speeding(enriched(spark, folder), limit), k)
+    readings, dims = _readings(spark, folder)
+    return M.top_speeding_cars(A.speeding(readings, limit), dims, k)
 
 
 TOP_SPEEDING_CARS_SQL = f"""WITH {sql.ENRICHED_CTE}, s AS (
@@ -187,7 +191,8 @@ FROM s ORDER BY n_speeding DESC, car_id LIMIT 10"""
 
 def top_drivers_by_alerts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k drivers whose cars raised the most alerts."""
-    return M.top_drivers(_alerts(spark, folder), k)
+    readings, dims = _readings(spark, folder)
+    return M.top_drivers(A.alerts(readings), dims, k)
 
 
 TOP_DRIVERS_BY_ALERTS_SQL = f"""WITH {sql.ENRICHED_CTE}, d AS (
@@ -200,7 +205,7 @@ FROM d ORDER BY n_alerts DESC, driver_id LIMIT 10"""
 
 def car_first_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Per car and rule: when the rule first fired and how often."""
-    return M.first_alert_per_rule(A.with_rule_flags(enriched(spark, folder)))
+    return M.first_alert_per_rule(*_readings(spark, folder))
 
 
 CAR_FIRST_ALERT_SQL = f"""WITH {sql.FLAGGED_CTE}, r AS (
@@ -216,7 +221,7 @@ def driver_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
     A coaching report: readings without a known driver or event time are left out.
     """
-    return M.driver_days(enriched(spark, folder))
+    return M.driver_days(*_readings(spark, folder))
 
 
 DRIVER_DAILY_SCORECARD_SQL = f"""WITH {sql.ENRICHED_CTE}
@@ -229,3 +234,25 @@ SELECT driver_id, CAST(event_time AS DATE) AS day, count(DISTINCT car_id) AS n_c
        max(speed) AS max_speed
 FROM enriched WHERE driver_id IS NOT NULL AND event_time IS NOT NULL
 GROUP BY driver_id, CAST(event_time AS DATE)"""
+
+
+def alert_limit_backtest(
+    spark: SparkSession,
+    folder: str,
+    speed_limits: Sequence[int] = (100, 110, 120, 130, 140),
+    rpm_limits: Sequence[int] = (5000, 5500, 6000, 6500, 7000),
+    gear_tolerances: Sequence[int] = (0, 1),
+) -> DataFrame:
+    """Alerts and alerting cars under other rule limits, to choose limits before the live job changes."""
+    return M.limit_backtest(*_readings(spark, folder), speed_limits, rpm_limits, gear_tolerances)
+
+
+ALERT_LIMIT_BACKTEST_SQL = f"""WITH {sql.ENRICHED_CTE}, limits AS (
+  SELECT s AS speed_limit, r AS rpm_limit, g AS gear_tolerance
+  FROM unnest([100, 110, 120, 130, 140]) AS a(s), unnest([5000, 5500, 6000, 6500, 7000]) AS b(r),
+       unnest([0, 1]) AS c(g)
+)
+SELECT speed_limit, rpm_limit, gear_tolerance, count(car_id) AS n_alerts, count(DISTINCT car_id) AS n_cars
+FROM limits LEFT JOIN enriched ON speed > speed_limit OR rpm > rpm_limit
+     OR abs(CAST(expected_gear AS BIGINT) - gear) > gear_tolerance
+GROUP BY ALL"""

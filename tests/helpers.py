@@ -50,6 +50,8 @@ def _norm(value, digits: int):
         return value
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if isinstance(value, list):
+        return tuple(_norm(v, digits) for v in value)
     return value
 
 
