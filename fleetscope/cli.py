@@ -32,8 +32,10 @@ import argparse
 import json
 import sys
 
+from pyspark.sql import functions as F
+
 from fleetscope import schemas
-from fleetscope.functions import rules
+from fleetscope.functions import codec, rules
 from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
 from fleetscope.plans.generation import DEFAULT_START, generate_fleet, publish_readings
@@ -42,7 +44,7 @@ from fleetscope.plans.quality import read_valid, write_checked
 from fleetscope.plans.readings import enriched
 from fleetscope.session import build_session
 from fleetscope.sources import tables
-from fleetscope.sources.topics import Topic, run_to_end
+from fleetscope.sources.topics import Topic, read_batch, run_to_end
 from fleetscope.streaming import jobs
 
 
@@ -69,6 +71,19 @@ def _run(writer, args) -> None:
     writer.start().awaitTermination()
 
 
+def _start_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--starting",
+        type=_start,
+        default="earliest",
+        help='earliest, latest or JSON {"partition": offset}; folders of JSON lines are read from the earliest',
+    )
+
+
+def _start(text: str) -> str | dict[int, int]:
+    return text if text in ("earliest", "latest") else {int(p): int(o) for p, o in json.loads(text).items()}
+
+
 def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--available-now", action="store_true", help="process what is there now, then stop")
     command.add_argument("--trigger", help="micro-batch interval, e.g. '10 seconds' (default: as fast as possible)")
@@ -86,7 +101,8 @@ def main(argv: list[str] | None = None) -> int:
     enrich.add_argument("--servers")
     enrich.add_argument("--dims-folder", required=True)
     enrich.add_argument("--checkpoint", required=True)
-    enrich.add_argument("--starting", default="earliest", help='earliest, latest or JSON {"partition": offset}')
+    enrich.add_argument("--lines", action="store_true", help="the readings topic is a folder of JSON lines")
+    _start_option(enrich)
     enrich.add_argument(
         "--hot-keys", help="Parquet table (car_id, n) of cars sending a large share of messages, to spread over tasks"
     )
@@ -97,6 +113,7 @@ def main(argv: list[str] | None = None) -> int:
     alerts.add_argument("--alert-topic", required=True)
     alerts.add_argument("--servers")
     alerts.add_argument("--checkpoint", required=True)
+    _start_option(alerts)
     alerts.add_argument("--speed-limit", type=int, default=rules.SPEED_LIMIT)
     alerts.add_argument("--rpm-limit", type=int, default=rules.RPM_LIMIT)
     _stream_options(alerts)
@@ -123,6 +140,11 @@ def main(argv: list[str] | None = None) -> int:
     monitor.add_argument("--by", default="brand_name", help="comma-separated grouping columns")
     _stream_options(monitor)
 
+    show = sub.add_parser("show-topic", help="print every message of a topic as text")
+    show.add_argument("--topic", required=True)
+    show.add_argument("--servers")
+    show.add_argument("--records", action="store_true", help="the topic is a folder of landed Kafka records")
+
     validate = sub.add_parser("validate", help="split the landed topic into quarantine and valid readings")
     validate.add_argument("--data-folder", required=True)
     validate.add_argument("--table", required=True, help="table of checked messages, by date of arrival")
@@ -143,16 +165,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"fleetscope-{args.command}")
 
     if args.command == "enrich":
-        starting = args.starting if args.starting in ("earliest", "latest") else {
-            int(p): int(o) for p, o in json.loads(args.starting).items()
-        }
         writer = jobs.enrichment_job(
             spark,
-            _topic(args.readings_topic, args.servers, records=True),
+            _topic(args.readings_topic, args.servers, records=not args.lines),
             _topic(args.enriched_topic, args.servers),
             _dims_from_csv(spark, args.dims_folder),
             args.checkpoint,
-            starting,
+            args.starting,
             args.max_files_per_trigger,
             args.max_offsets_per_trigger,
             spark.read.parquet(args.hot_keys).select("car_id", "n") if args.hot_keys else None,
@@ -168,6 +187,7 @@ def main(argv: list[str] | None = None) -> int:
             args.rpm_limit,
             args.max_files_per_trigger,
             args.max_offsets_per_trigger,
+            args.starting,
         )
         _run(writer, args)
     elif args.command == "generate-fleet":
@@ -179,6 +199,10 @@ def main(argv: list[str] | None = None) -> int:
             spark, _topic(args.alert_topic, args.servers), args.checkpoint, args.window, args.by.split(",")
         )
         _run(writer, args)
+    elif args.command == "show-topic":
+        messages = read_batch(spark, _topic(args.topic, args.servers, args.records))
+        for message in messages.select(codec.as_text(F.col("value"))).toLocalIterator():
+            print(message[0])
     elif args.command == "validate":
         write_checked(spark, args.data_folder, args.table)
     elif args.command == "history":

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetscope.functions import rules
 
@@ -45,12 +44,3 @@ def rule_flags(enriched: DataFrame, speed_limit: int = rules.SPEED_LIMIT, rpm_li
     return with_rule_flags(enriched, speed_limit, rpm_limit).select(
         "event_id", "event_time", "car_id", "speed", "rpm", "gear", "expected_gear", *FLAG_COLUMNS
     )
-
-
-def rule_counts(speed_limit: int = rules.SPEED_LIMIT, rpm_limit: int = rules.RPM_LIMIT) -> list:
-    """Aggregates counting the rows where each rule is true."""
-    return [
-        F.count_if(rules.is_speeding(speed_limit)).alias("n_speeding"),
-        F.count_if(rules.is_wrong_gear()).alias("n_wrong_gear"),
-        F.count_if(rules.is_high_rpm(rpm_limit)).alias("n_high_rpm"),
-    ]

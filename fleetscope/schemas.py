@@ -78,6 +78,3 @@ ENRICHED_WIRE = T.StructType(
         for f in ENRICHED.fields
     ]
 )
-
-# Kafka metadata columns carried next to a decoded reading.
-POSITION_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_time"]

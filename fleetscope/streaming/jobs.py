@@ -113,13 +113,14 @@ def alert_job(
     rpm_limit: int = rules.RPM_LIMIT,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starting: str | Mapping[int, int] = "earliest",
 ) -> DataStreamWriter:
     """Enriched topic to alert topic: readings that break a driving rule.
 
     expected_gear is accepted as 4 or 4.0, so the wrong-gear rule works on
     lines from old writers too.
     """
-    lines = read_stream(spark, source, checkpoint, "earliest", max_files_per_trigger, max_offsets_per_trigger)
+    lines = read_stream(spark, source, checkpoint, starting, max_files_per_trigger, max_offsets_per_trigger)
     decoded = E.decode_enriched(lines, long_driver_id=True)
     alerts = A.alerts(decoded, speed_limit, rpm_limit)
     values = alerts.select(codec.json_value(*schemas.ENRICHED_COLUMNS).alias("value"))

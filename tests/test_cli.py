@@ -11,7 +11,7 @@ from fleetscope.sources import tables
 from fleetscope.sources.topics import Topic, read_batch
 
 
-def test_generate_enrich_and_detect(spark, small):
+def test_generate_enrich_and_detect(spark, small, capsys):
     scratch = tempfile.mkdtemp(prefix="cli-")
     dims = tables.read_dimensions(spark, small)
     tables.write_csv_snapshot(dims.models, f"{scratch}/dims/car_models")
@@ -23,6 +23,14 @@ def test_generate_enrich_and_detect(spark, small):
     readings = E.decode_readings(read_batch(spark, Topic.lines(f"{scratch}/readings")))
     assert readings.count() == 100
 
+    # The published lines are enriched as they are, and shown as text.
+    assert cli.main(["enrich", "--readings-topic", f"{scratch}/readings", "--lines", "--available-now",
+                     "--enriched-topic", f"{scratch}/from-lines", "--dims-folder", f"{scratch}/dims",
+                     "--checkpoint", f"{scratch}/cp-lines"]) == 0
+    capsys.readouterr()
+    assert cli.main(["show-topic", "--topic", f"{scratch}/from-lines"]) == 0
+    assert capsys.readouterr().out.count('"expected_gear"') == 100
+
     # Land the published lines as topic records so the enrichment job can read them;
     # the partition, offsets and arrival time are made up for the test.
     records = read_batch(spark, Topic.lines(f"{scratch}/readings")).selectExpr(
