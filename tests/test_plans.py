@@ -56,10 +56,9 @@ def test_large_registry_is_kept_partitioned_for_stream_joins(spark, small):
         records = tables.read_messages(spark, small)
         joined = jobs.enrich_stream(records, profiles, broadcast_max_rows=0)
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        registry_side = plan[plan.index("InMemoryTableScan") - 200 : plan.index("InMemoryTableScan")]
+        registry_side = plan[plan.index("Scan ExistingRDD") - 200 : plan.index("Scan ExistingRDD")]
         assert "SortMergeJoin" in plan and "Exchange" not in registry_side
         batch = E.enrich(E.decode_readings(records), dims)
         assert joined.exceptAll(batch).count() == 0 and batch.exceptAll(joined).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        profiles.unpersist()
