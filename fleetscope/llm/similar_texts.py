@@ -1,7 +1,7 @@
 """Groups of near-duplicate texts: an exact join on the Jaccard similarity.
 
-A text is its set of three-word shingles, and one less the Jaccard similarity is
-a metric. The join runs in four steps, none of which loses a link:
+A text is its set of shingles, runs of a few words, and one less the Jaccard
+similarity is a metric. The join runs in four steps, none of which loses a link:
 
 1. Equal sets are one set from here on.
 2. A set can only have a partner if nearly all of its shingles occur elsewhere.
@@ -31,8 +31,9 @@ from fleetscope.llm import bloom
 from fleetscope.llm.components import components
 from fleetscope.llm.texts import map_column, saved, table, text_bytes
 
+#: Words in a shingle, unless a caller gives another number.
 WORDS = 3
-#: Two sets are linked from this similarity on, in percent.
+#: Two sets are linked from this similarity on, in percent, unless a caller gives another.
 PERCENT = 90
 #: Shingles with codes below this part of the range are counted in step 2.
 COUNTED = 1 << 62
@@ -42,13 +43,13 @@ PART = 2_000
 BAND = 1.6
 
 
-def shingles(data: bytes) -> np.ndarray:
-    """The sorted codes of a text's distinct shingles."""
+def shingles(data: bytes, n_words: int) -> np.ndarray:
+    """The sorted codes of a text's distinct shingles of ``n_words`` words."""
     words = data.lower().split()
     codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(codes) > WORDS:
-        n = len(codes) - WORDS + 1
-        parts = [codes[i : n + i] for i in range(WORDS)]
+    if len(codes) > n_words:
+        n = len(codes) - n_words + 1
+        parts = [codes[i : n + i] for i in range(n_words)]
     else:
         parts = [codes[i : i + 1] for i in range(len(codes))]
     mixed = np.full(len(parts[0]) if parts else 0, len(parts), np.uint64)
@@ -59,18 +60,18 @@ def shingles(data: bytes) -> np.ndarray:
     return mixed[np.append(True, mixed[1:] != mixed[:-1])] if len(mixed) else mixed
 
 
-def describe(data: bytes) -> tuple[int, int | None, bytes]:
+def describe(data: bytes, n_words: int) -> tuple[int, int | None, bytes]:
     """Size and code of a text's set, and the shingles to count, 32 bits each."""
-    codes = shingles(data)
+    codes = shingles(data, n_words)
     counted = codes[: np.searchsorted(codes, np.uint64(COUNTED))]
     code = xxhash.xxh3_64_intdigest(codes.tobytes()) - (1 << 63) if len(codes) else None
     return len(codes), code, (counted >> np.uint64(30)).astype(np.uint32).tobytes()
 
 
-def describe_in_full(data: bytes) -> tuple[int | None, np.ndarray, bytes]:
+def describe_in_full(data: bytes, n_words: int) -> tuple[int | None, np.ndarray, bytes]:
     """Code of a text's set, its shingles' codes, and all of them in 32 bits each."""
-    codes = shingles(data)
-    return describe(data)[1], codes.view(np.int64), (codes >> np.uint64(32)).astype(np.uint32).tobytes()
+    codes = shingles(data, n_words)
+    return describe(data, n_words)[1], codes.view(np.int64), (codes >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
 def shared_shingles(sets: DataFrame, n_buckets: int) -> DataFrame:
@@ -151,7 +152,8 @@ def shared_shingles(sets: DataFrame, n_buckets: int) -> DataFrame:
 class Region:
     """Sets whose linked groups are found by distances to one pivot after another."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
         codes = np.concatenate(sets)
         _, self.tokens = np.unique(codes, return_inverse=True)
         self.sizes = np.array([len(s) for s in sets])
@@ -175,12 +177,12 @@ class Region:
                 break
             rest = self.group != self.group[pivot]
             for distance in near:
-                rest &= np.abs(distance - distance[pivot]) <= 1 - PERCENT / 100 + 1e-9
+                rest &= np.abs(distance - distance[pivot]) <= 1 - self.percent / 100 + 1e-9
             if not rest.any():
                 continue
             common = self.common(pivot)
             union = self.sizes + self.sizes[pivot] - common
-            linked = np.unique(self.group[100 * common >= PERCENT * union])
+            linked = np.unique(self.group[100 * common >= self.percent * union])
             self.group[np.isin(self.group, linked)] = linked[0]
             if len(near) < 8:
                 near.append(1 - common / union)
@@ -190,10 +192,10 @@ class Region:
 class PartialRegion(Region):
     """Sets of which a part is known: those in the same hash range."""
 
-    def __init__(self, parts: list[np.ndarray], whole_sizes: np.ndarray):
+    def __init__(self, parts: list[np.ndarray], whole_sizes: np.ndarray, percent: int):
         # A mark that all have, so that no part is empty.
-        super().__init__([np.append(part, -1) for part in parts])
-        self.least = self.sizes - whole_sizes * (100 - PERCENT) // 100
+        super().__init__([np.append(part, -1) for part in parts], percent)
+        self.least = self.sizes - whole_sizes * (100 - percent) // 100
 
     def link(self) -> np.ndarray:
         """For each set the first one of its group: sets of two groups are not linked."""
@@ -207,7 +209,7 @@ class PartialRegion(Region):
         return self.group
 
 
-def split_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
+def split_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``regions`` split into those that a quarter of the shingles cannot tell apart.
 
     Of the shingles in any range, a set lacks no more of a linked one's than it
@@ -219,7 +221,7 @@ def split_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
         ids = group["id"].to_numpy()
         parts = [np.asarray(x, np.int64) for x in group["part"].to_pylist()]
         _, place, members = np.unique(
-            PartialRegion(parts, group["size"].to_numpy()).link(), return_inverse=True, return_counts=True
+            PartialRegion(parts, group["size"].to_numpy(), percent).link(), return_inverse=True, return_counts=True
         )
         pivots = np.full(len(members), np.iinfo(np.int64).max)
         np.minimum.at(pivots, place, ids)
@@ -232,13 +234,13 @@ def split_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.groupBy("pivot", "band").applyInArrow(split, "id long, pivot long, band long").distinct()
 
 
-def compare(regions: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
+def compare(regions: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Links within each group of ``regions``, from every set to its group's first."""
 
     def link(group: pa.Table) -> pa.Table:
         codes = [np.asarray(x, np.int64) for x in group["codes"].to_pylist()]
         ids = group["id"].to_numpy()
-        first = ids[Region(codes).link()]
+        first = ids[Region(codes, percent).link()]
         linked = first != ids
         return pa.table([first[linked], ids[linked]], names=["a", "b"])
 
@@ -246,29 +248,29 @@ def compare(regions: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).applyInArrow(link, "a long, b long")
 
 
-def link_candidates(sets: DataFrame) -> DataFrame:
+def link_candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join all sets of a group; ``sets`` has ``id`` and ``codes``.
 
-    Two linked sets share one of their first shingles, a tenth of each and one
-    more, and are of similar size. Sizes fall into bands, and sets near a band's
-    upper end are in the next one too. A region has the sets of one band that
+    Two linked sets share one of their first shingles, as many as each may lack of
+    the other's and one more, and are of similar size. Sizes fall into bands, and a
+    set is also in the bands above its own that a linked one can be in. A region has the sets of one band that
     share a first shingle with its pivot, the smallest id that has it there.
     """
-    spare, size = 100 - PERCENT, F.size("codes")
-    band, upper = (F.floor(F.log(n) / F.log(F.lit(BAND)) + 1e-9) for n in (size, size * 100 / PERCENT))
+    spare, size = 100 - percent, F.size("codes")
+    band, upper = (F.floor(F.log(n) / F.log(F.lit(BAND)) + 1e-9) for n in (size, size * 100 / percent))
     first = F.expr(f"slice(codes, 1, int(size(codes) * {spare} div 100) + 1)")
-    prefixes = sets.withColumn("band", F.explode(F.array_distinct(F.array(band, upper)))).select(
+    prefixes = sets.withColumn("band", F.explode(F.sequence(band, upper))).select(
         "id", "band", F.explode(first).alias("token")
     )
     pivots = prefixes.groupBy("token", "band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     shared = prefixes.join(pivots.where("pivot <> last"), ["token", "band"])
     region = ["pivot", "band"]
     small, large = by_size(saved(shared.select("id", *region).distinct()))
-    small, large = by_size(saved(split_regions(small, sets).unionByName(large).distinct()))
-    links = compare(small, sets, region)
+    small, large = by_size(saved(split_regions(small, sets, percent).unionByName(large).distinct()))
+    links = compare(small, sets, region, percent)
     if large.isEmpty():
         return links
-    return links.unionByName(link_large(large, sets))
+    return links.unionByName(link_large(large, sets, percent))
 
 
 def by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -278,9 +280,9 @@ def by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(regions.join(sizes.where(size), region).drop("n") for size in (f"n <= {PART}", f"n > {PART}"))
 
 
-def link_large(regions: DataFrame, sets: DataFrame) -> DataFrame:
+def link_large(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within regions too large for one task, by rings around their pivots."""
-    spare = 100 - PERCENT
+    spare = max(1, 100 - percent)
     pivot_sets = sets.select(F.col("id").alias("pivot"), F.col("codes").alias("pivot_codes"))
     common = F.size(F.array_intersect("codes", "pivot_codes"))
     distance = 1 - common / (F.size("codes") + F.size("pivot_codes") - common)
@@ -295,20 +297,20 @@ def link_large(regions: DataFrame, sets: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )
-    return compare(pairs, sets, [*region, "ring", "low", "high"])
+    return compare(pairs, sets, [*region, "ring", "low", "high"], percent)
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    Two documents are linked when their sets' similarity is ``PERCENT`` or more,
-    and ``component_id`` is the smallest ``doc_id`` that links lead to. Texts of
-    one or two words are one shingle. Null and empty texts, and texts without
+    Two documents are linked when the similarity of their sets of shingles of
+    ``n_words`` words is ``percent`` or more, and ``component_id`` is the smallest
+    ``doc_id`` that links lead to. Texts of fewer words are one shingle. Null and empty texts, and texts without
     words, have none and stay alone. Other columns are not read.
     """
     texts = text_bytes(docs)
     schema = "n_shingles long, code long, counted binary"
-    sets = saved(map_column(texts, "text", schema, lambda: lambda rows: [describe(t) for t in rows]))
+    sets = saved(map_column(texts, "text", schema, lambda: lambda rows: [describe(t, n_words) for t in rows]))
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filled = sets.where("code is not null")
     firsts = saved(filled.groupBy("code").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")))
@@ -318,19 +320,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
     shared = shared_shingles(distinct, n_buckets)
     counted = distinct.withColumn("counted", F.length("counted") / 4).join(shared, "code", "left")
-    spare = f"size * {100 - PERCENT} div 100"
+    spare = f"size * {100 - percent} div 100"
     likely = counted.where(f"counted - coalesce(n_shared, 0) <= {spare}").select(F.col("id").alias("doc_id"))
     in_full = map_column(
         bloom.may_match(texts, likely, "doc_id"),
         "text",
         "code long, codes array<long>, counted binary",
-        lambda: lambda rows: [describe_in_full(t) for t in rows],
+        lambda: lambda rows: [describe_in_full(t, n_words) for t in rows],
     )
     candidates = saved(in_full.where("code is not null").withColumnRenamed("doc_id", "id"))
     sizes = candidates.select("id", "code", F.size("codes").alias("size"))
     partners = sizes.join(shared_shingles(candidates, n_buckets), "code").where(f"size - n_shared <= {spare}")
     candidates = saved(bloom.may_match(candidates.select("id", "codes"), partners.select("id"), "id"))
-    roots = components(link_candidates(candidates))
+    roots = components(link_candidates(candidates, percent))
     known = (
         firsts.join(roots, firsts["id"] == roots["node"], "left")
         .where("n > 1 or root is not null")
@@ -341,12 +343,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
 
     All columns stay, and so does every row whose id is kept.
     """
-    others = saved(similar_groups(docs).where("component_id <> doc_id").select("doc_id"))
+    others = saved(similar_groups(docs, n_words, percent).where("component_id <> doc_id").select("doc_id"))
     return bloom.without(docs, others, "doc_id")
 
 
