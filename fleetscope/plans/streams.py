@@ -240,27 +240,29 @@ def console_sink(spark: SparkSession, folder: str, output_mode: str = "update",
     return batch_alerts if output_mode == "append" else M.alert_totals(batch_alerts)
 
 
-def stream_windows_with_lateness(
+def windows_with_lateness(
     spark: SparkSession,
     folder: str,
     size: str = "1 hour",
     lateness: str = "10 minutes",
     by: Sequence[str] = M.DEFAULT_GROUPS,
     max_clock_ahead: str | None = "1 minute",
-) -> DataFrame:
-    """Windows that close after a lateness bound, are emitted once and drop later alerts.
+) -> tuple[DataFrame, DataFrame]:
+    """Windows that close after a lateness bound, and the alerts kept out of them.
 
     The watermark follows the greatest event time seen, so one reading from a
     device clock set years ahead would close every real window at once.
-    Readings stamped more than ``max_clock_ahead`` after they reached the
-    topic are therefore left out (``None`` keeps them).
+    Alerts stamped more than ``max_clock_ahead`` after they reached the topic
+    therefore go to a second output, with the reason ``clock_ahead`` (``None``
+    counts them in their windows).
     """
     run = run_folder(spark, "stream_windows_with_lateness")
     alerts = _alert_records(spark, folder, run, keep=("kafka_time",))
+    ahead = F.lit(False)
     if max_clock_ahead:
-        ahead = F.lit(utc.interval_micros(max_clock_ahead))
-        alerts = alerts.where(F.unix_micros("event_time") - F.unix_micros("kafka_time") <= ahead)
-    windows = jobs.alert_windows_stream(alerts.drop("kafka_time"), size, by, lateness)
+        by_clock = F.unix_micros("event_time") - F.unix_micros("kafka_time")
+        ahead = F.coalesce(by_clock > utc.interval_micros(max_clock_ahead), ahead)
+    windows = jobs.alert_windows_stream(alerts.where(~ahead).drop("kafka_time"), size, by, lateness)
     writer = (
         windows.writeStream.format("parquet")
         .outputMode("append")
@@ -268,7 +270,27 @@ def stream_windows_with_lateness(
         .option("checkpointLocation", f"{run}/query")
     )
     run_to_end(writer, state_partitions=_state_partitions(spark))
-    return spark.read.schema(windows.schema).parquet(f"{run}/out")
+    # Run second, so that it sees every message that the windows have seen.
+    set_aside = alerts.where(ahead).withColumn("reason", F.lit("clock_ahead"))
+    writer = (
+        set_aside.writeStream.format("parquet")
+        .option("path", f"{run}/set_aside")
+        .option("checkpointLocation", f"{run}/set_aside_query")
+    )
+    run_to_end(writer)
+    return (
+        spark.read.schema(windows.schema).parquet(f"{run}/out"),
+        spark.read.schema(set_aside.schema).parquet(f"{run}/set_aside"),
+    )
+
+
+def stream_windows_with_lateness(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Windows that close after a lateness bound, are emitted once and drop later alerts.
+
+    Takes the options of ``windows_with_lateness``. Alerts of clocks that run
+    ahead are written beside the windows, to the run's ``set_aside`` folder.
+    """
+    return windows_with_lateness(spark, folder, **options)[0]
 
 
 def stream_trip_sessions(spark: SparkSession, folder: str, gap: str = "5 minutes") -> DataFrame:

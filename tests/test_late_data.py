@@ -10,7 +10,10 @@ import datetime as dt
 import os
 import tempfile
 
+from fleetscope.operators import alerts as A
 from fleetscope.operators import metrics as M
+from fleetscope.plans import streams
+from fleetscope.plans.readings import decoded, enriched
 from fleetscope.sources.topics import exact_glob, run_to_end
 
 SCHEMA = "event_id string, event_time timestamp, brand_name string, color_name string, speed int, rpm int, gear int, expected_gear int"
@@ -60,3 +63,13 @@ def test_complete_mode_counts_every_alert(spark):
     os.makedirs(f"{folder}/in")
     _stage(spark, folder)
     assert _windows(spark, folder, "complete", None) == {(0, 4), (30, 2)}
+
+
+def test_alerts_of_fast_clocks_are_set_aside_with_a_reason(spark, medium):
+    received = decoded(spark, medium, with_position=True).select("event_id", "event_time", "kafka_time")
+    alerts = A.alerts(enriched(spark, medium)).join(received, ["event_id", "event_time"])
+    ahead = alerts.where("event_time > kafka_time + interval 1 minute").select("event_id").distinct()
+    expected = {r.event_id for r in ahead.collect()}
+    _, set_aside = streams.windows_with_lateness(spark, medium)
+    assert expected
+    assert {(r.event_id, r.reason) for r in set_aside.collect()} == {(e, "clock_ahead") for e in expected}
