@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from bisect import bisect_right
 from collections import defaultdict
 
@@ -35,9 +34,8 @@ SALTS = 64
 
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
-CUTS = "doc_tokens long, full array<long>, rest long, parts array<long>"
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+    "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
 
@@ -48,7 +46,8 @@ class WordEncoder:
     No token reaches across white space, so each distinct part is encoded once.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, code: str):
+        self.code = code
         self.whole = Tokenizer.from_str(tokenizer)
         self.whole.encode_special_tokens = True
         self.model = self.whole.model
@@ -69,10 +68,10 @@ class WordEncoder:
                 if word not in self.words:
                     self.words[word] = self.word(word)
                 ids += self.words[word]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
     def encode(self, data: bytes) -> bytes:
-        """The ids of a UTF-8 text as packed little-endian integers."""
+        """The ids of a UTF-8 text as little-endian integers of the type ``code``."""
         if len(self.parts) > REMEMBERED:
             self.parts.clear()
             self.words.clear()
@@ -88,22 +87,17 @@ class WordEncoder:
 _encoders: dict[int, WordEncoder] = {}
 
 
+def id_code(tokenizer: str, end_id: int) -> str:
+    """The smaller of two integer types, ``H`` and ``I``, that holds all ids."""
+    highest = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
+    return "H" if highest < 1 << 16 else "I"
+
+
 def powers(length: int) -> list[int]:
     """The powers of two that sum to ``length``, largest first."""
     return [1 << i for i in reversed(range(length.bit_length())) if length >> i & 1]
 
 
-def cut(ids: bytes, size: int) -> tuple[int, list[int], int, list[int]]:
-    """Tokens, checksums of the full pieces, of the rest, and of the rest's powers."""
-    n, at = len(ids) // 4, 0
-    full = [zlib.crc32(ids[4 * i : 4 * (i + size)]) for i in range(0, n - size + 1, size)]
-    rest, parts = ids[4 * size * len(full) :], []
-    for power in powers(n % size):
-        parts.append(zlib.crc32(rest[at : at + 4 * power]))
-        at += 4 * power
-    return n, full, zlib.crc32(rest), parts
-
-
 def patterns(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
     """Packs as tuples of lengths with their counts, by shortest-pack-first."""
     packs, spaces = defaultdict(list), 0
@@ -180,6 +174,8 @@ def pack(
 ) -> DataFrame:
     """Pieces of documents with their place in sequences of ``size`` tokens.
 
+    ``ids`` has a piece's token ids as little-endian unsigned 32-bit integers; the
+    pieces of a sequence, joined in the order of ``offset``, are its tokens.
     ``tokenizer`` is the JSON text of a tokenizer that drops white space. Each
     document's ids end with ``end_id``, so an empty or null text is one token.
     A sequence is padded to ``size`` unless its length is a power of two.
@@ -187,24 +183,28 @@ def pack(
     table gives no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    # Ids are stored and shuffled in two bytes where the vocabulary allows it.
+    code = id_code(tokenizer, end_id)
+    end = struct.pack(f"<{code}", end_id)
 
     def prepare():
-        key = hash(shared.value)
+        key = hash((shared.value, code))
         if key not in _encoders:
             _encoders.clear()
-            _encoders[key] = WordEncoder(shared.value)
+            _encoders[key] = WordEncoder(shared.value, code)
         encoder = _encoders[key]
-        return lambda texts: [cut(encoder.encode(text) + end, size) for text in texts]
+        return lambda texts: [(encoder.encode(text) + end,) for text in texts]
 
     cuts = saved(
-        map_column(text_bytes(docs), "text", CUTS, prepare)
+        map_column(text_bytes(docs), "text", "ids binary", prepare)
+        .withColumn("doc_tokens", F.expr(f"length(ids) div {len(end)}"))
+        .withColumn("n_full", F.expr(f"doc_tokens div {size}"))
         .withColumn("length", F.col("doc_tokens") % size)
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
     )
     groups = (
         cuts.groupBy("length", "salt")
-        .agg(F.count("*").alias("n"), F.sum(F.size("full")).alias("n_full"))
+        .agg(F.count("*").alias("n"), F.sum("n_full").alias("n_full"))
         .toPandas()
         .sort_values(["length", "salt"])
     )
@@ -224,24 +224,23 @@ def pack(
             rows = []
             for d in frame.itertuples(index=False):
                 rank, sequence = base[d.length, d.salt]
-                sequence += d.full_so_far - len(d.full)
-                for i, crc in enumerate(d.full):
-                    rows.append((d.doc_id, i * size, size, crc, d.doc_tokens, sequence + i, 0))
+                sequence += d.full_so_far - d.n_full
+                pieces = [(size, sequence + i, 0) for i in range(d.n_full)]
                 if d.length:
-                    start = len(d.full) * size
-                    pieces = plan.place(d.length, rank + d.rank - 1)
-                    crcs = [d.rest] if len(pieces) == 1 else d.parts
-                    for (length, *where), crc in zip(pieces, crcs):
-                        rows.append((d.doc_id, start, length, crc, d.doc_tokens, *where))
-                        start += length
+                    pieces += plan.place(d.length, rank + d.rank - 1)
+                start, all_ids = 0, np.frombuffer(d.ids, f"<{code}").astype("<u4").tobytes()
+                for length, *where in pieces:
+                    ids = all_ids[4 * start : 4 * (start + length)]
+                    rows.append((d.doc_id, start, length, ids, d.doc_tokens, *where))
+                    start += length
             names = [x.split()[0] for x in PIECES.split(", ")]
             yield pd.DataFrame(rows, columns=names)
 
-    group = Window.partitionBy("length", "salt").orderBy("doc_id", "rest")
+    group = Window.partitionBy("length", "salt").orderBy("doc_id", "ids")
     ranked = cuts.withColumns(
         {
             "rank": F.row_number().over(group),
-            "full_so_far": F.sum(F.size("full")).over(group.rowsBetween(Window.unboundedPreceding, 0)),
+            "full_so_far": F.sum("n_full").over(group.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
     return ranked.mapInPandas(place, PIECES)
@@ -255,5 +254,8 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack(table(spark, folder, "documents"), read_tokenizer())
+    """All documents packed into sequences of 2,048 tokens, with checksums of the ids."""
+    pieces = pack(table(spark, folder, "documents"), read_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
