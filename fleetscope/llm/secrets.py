@@ -43,15 +43,25 @@ SENSITIVE = {
 }
 PLACEHOLDERS = {"changeme", "example", "password", "undefined", "required", "string", "optional"}
 MIN_SCORE = 0.6
+#: Names from this strength on may hold several words, as a passphrase does.
+PHRASE_STRENGTH = 1.0
+PEM_KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY")
 
 SPANS = "spans array<struct<kind:string,start:int,end:int,score:double>>"
 
 
 def literal_score(name: str, literal: str) -> float:
-    """0 to 1: how likely ``literal`` is a secret, given the name that holds it."""
+    """0 to 1: how likely ``literal`` is a secret, given the name that holds it.
+
+    The text of a private key is one under any name.
+    """
+    if PEM_KEY.search(literal):
+        return 1.0
     flat = re.sub(r"[^a-z]", "", name.lower())
     named = max((w for part, w in SENSITIVE.items() if part in flat), default=0.0)
-    if not named or len(literal) < 6 or literal.lower() in PLACEHOLDERS or " " in literal:
+    if not named or len(literal) < 6 or literal.lower() in PLACEHOLDERS:
+        return 0.0
+    if " " in literal and named < PHRASE_STRENGTH:
         return 0.0
     n = len(literal)
     bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
