@@ -85,7 +85,9 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as packed integers."""
-        plain = len(text.split()) == text.count(" ") + text.count("\n") + 1
+        words = text.split()
+        # One character of white space between any two words, and none at the ends.
+        plain = len(text) - len("".join(words)) == len(words) - 1
         head, *rest = text.split(" ") if plain else CUT.split(text)
         if len(self.first) + len(self.later) > REMEMBERED:
             self.first.clear()
