@@ -32,7 +32,8 @@ SLACK = 0.01
 #: Parts in which the rests of one length are ranked.
 SALTS = 64
 
-WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Words of texts below U+0100. The tokenizer takes U+001C to U+001F as signs, not as white space.
+WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\p{L}\p{N}]+")
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -55,7 +56,7 @@ class WordEncoder:
         self.words: dict[str, list[int]] = {}
 
     def word(self, word: str) -> list[int]:
-        mapped = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_TO_CHAR)
+        mapped = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_TO_CHAR)
         return [token.id for token in self.model.tokenize(mapped)]
 
     def part(self, data: bytes) -> bytes:
