@@ -31,14 +31,21 @@ from fleetscope.session import run_folder
 #: Bytes of text whose parts are encoded together.
 CHUNK_BYTES = 8 << 20
 #: Encoded words that a task remembers, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 64
 #: Ids in one file: small corpora are still written by several tasks, large ones in large files.
 FEWEST_IDS, MOST_IDS = 1 << 20, 1 << 27
 
-#: Words of characters below U+0100. Others are left to the whole tokenizer, which may compose them.
-LETTERS, NUMBERS = ("".join(filter(lambda c: category(c)[0] == k, map(chr, range(256)))) for k in "LN")
-WHITE = r"\t-\r \x85\xa0"
-WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{WHITE}{LETTERS}{NUMBERS}]+")
+#: Kinds of the characters below U+0100. Texts with others are split by the same rules in a pattern.
+WHITE, LETTER, NUMBER, SIGN = range(4)
+KINDS = np.array(
+    [
+        WHITE if c in "\t\n\v\f\r \x85\xa0" else {"L": LETTER, "N": NUMBER}.get(category(c)[0], SIGN)
+        for c in map(chr, range(256))
+    ],
+    np.uint8,
+)
+#: What an apostrophe takes along as a word of its own.
+ENDINGS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
 SPACES = re.compile(r"[\t-\r ]+")
 
 #: For each control byte, the lengths of the four numbers it stands for, lowest bits first.
@@ -47,15 +54,6 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def is_wide(text: str) -> bool:
-    """Whether a text has characters from U+0100 on."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return True
-    return False
-
-
 def chunks(texts: list[bytes], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """``texts`` in lists of about ``size`` bytes; a longer text is a list of its own."""
     chunk, held = [], 0
@@ -69,52 +67,89 @@ def chunks(texts: list[bytes], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]
         yield chunk
 
 
+def find_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a lower-case Latin-1 text start, and which bytes are no white space."""
+    data = np.frombuffer(text, np.uint8)
+    kinds = KINDS[data]
+    starts = np.ones(len(data), bool)
+    starts[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == NUMBER)
+    lone = np.flatnonzero((data[:-1] == ord("'")) & starts[:-1] & (kinds[1:] == LETTER))
+    for at in lone.tolist():
+        for ending in ENDINGS:
+            if text.startswith(ending, at):
+                starts[at + 1] = False
+                starts[at + len(ending) : at + len(ending) + 1] = True
+                break
+    return starts, kinds != WHITE
+
+
 class CorpusEncoder:
     """Encodes many texts at once: each distinct word of a chunk only once."""
 
     def __init__(self, tokenizer: str, code: str):
         self.single, self.code = WordEncoder(tokenizer, code), code
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def word(self, word: str) -> bytes:
+    def word(self, word: bytes) -> bytes:
+        """The ids of a word in Latin-1."""
         ids = self.known.get(word)
         if ids is None:
-            if is_wide(word):
-                ids = self.single.part(word.encode())
-            else:
-                found = self.single.word(word)
-                ids = struct.pack(f"<{len(found)}{self.code}", *found)
+            found = self.single.word(word.decode("latin-1"))
+            ids = struct.pack(f"<{len(found)}{self.code}", *found)
             if len(word) <= REMEMBERED_LENGTH:
                 self.known[word] = ids
         return ids
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text; what stands between white space stays whole around wide characters."""
-        if not is_wide(text):
-            return WORD.findall(text.lower())
-        parts = SPACES.split(text)
-        return [w for p in parts if p for w in ([p] if is_wide(p) else WORD.findall(p.lower()))]
+    def narrow(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of lower-case texts in Latin-1."""
+        text = b"\n".join(texts)
+        starts, visible = find_words(text)
+        first, kept = np.flatnonzero(starts & visible), np.frombuffer(text, np.uint8)[visible]
+        offsets = np.append(np.flatnonzero(starts[visible]), len(kept))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(kept)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(first), buffers).dictionary_encode()
+        distinct = [self.word(x) for x in words.dictionary.to_pylist()]
+        joined = pa.array(distinct, pa.large_binary()).take(words.indices)
+        _, places, data = joined.buffers()
+        if not len(first):
+            return [b""] * len(texts)
+        text_ends = np.cumsum([len(t) + 1 for t in texts])
+        ends = np.frombuffer(places, np.int64)[np.searchsorted(first, [0, *text_ends])]
+        data = memoryview(data)
+        return [bytes(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def wide(self, text: str) -> bytes:
+        """The ids of any text. Parts with characters from U+0100 on go to the whole tokenizer."""
+        parts = [p for p in SPACES.split(text) if p]
+        new = {p: self.single.part(p.encode()) for p in set(parts)}
+        return b"".join([new[p] for p in parts])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian integers of the type ``code``."""
-        encoded = []
+        encoded: list[bytes] = []
         for chunk in chunks(texts):
-            words, ends = [], [0]
-            for text in chunk:
-                words += self.split(text.decode("utf-8", "replace"))
-                ends.append(len(words))
-            column = pa.array(words, pa.large_string()).dictionary_encode()
-            distinct = [self.word(x) for x in column.dictionary.to_pylist()]
-            joined = pa.array(distinct, pa.large_binary()).take(column.indices)
-            _, offsets, data = joined.buffers()
-            at = np.frombuffer(offsets, np.int64)[ends] if words else np.zeros(len(ends), int)
-            data = memoryview(data) if data else b""
-            encoded += [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:])]
+            known, narrow = {}, []
+            for i, data in enumerate(chunk):
+                text = data.decode("utf-8", "replace")
+                try:
+                    narrow.append((i, text.lower().encode("latin-1")))
+                except UnicodeEncodeError:
+                    known[i] = self.wide(text)
+            if narrow:
+                known.update(zip([i for i, _ in narrow], self.narrow([t for _, t in narrow])))
+            encoded += [known[i] for i in range(len(chunk))]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
+                self.single.words.clear()
         return encoded
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of a few rows each, so that little is held in memory in unpacked form."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Unsigned 32-bit numbers as control bytes and data bytes."""
     numbers = numbers.astype("<u4")
@@ -159,7 +194,7 @@ def count_ids(encoded: DataFrame, code: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             for ids in batch.column(0).to_pylist():
                 found = np.bincount(np.frombuffer(ids, f"<{code}"))
                 if len(found) > len(totals):
@@ -194,31 +229,27 @@ def write_corpus(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     known = spark.sparkContext.broadcast(ranks)
-
-    def prepare():
-        def pack(rows: list[bytes]) -> list[tuple]:
-            numbers = [known.value[np.frombuffer(ids, f"<{code}")] for ids in rows]
-            return [(len(x), *pack_numbers(x)) for x in numbers]
-
-        return pack
-
-    packed = map_column(encoded, "ids", "n_tokens long, control binary, data binary", prepare)
-    packed = packed.withColumn("tie", F.xxhash64("control", "data"))
     total, cores = int(counts["n"].sum()), spark.sparkContext.defaultParallelism
     files = max(math.ceil(total / MOST_IDS), min(cores, math.ceil(total / FEWEST_IDS)), 1)
-    ordered = packed.repartitionByRange(files, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    keyed = encoded.withColumn("tie", F.xxhash64("ids"))
+    ordered = keyed.repartitionByRange(files, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in batches:
-            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-            starts = ends - batch.column("n_tokens").to_numpy()
-            before = int(ends[-1]) if len(ends) else before
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts)], [*batch.schema.names, "start"])
-
-    ordered = ordered.drop("tie").withColumn("file", F.spark_partition_id())
-    numbered = T.StructType([*ordered.schema, T.StructField("start", T.LongType())])
-    ordered.mapInArrow(number, numbered).write.parquet(f"{path}/documents")
+        for batch in sliced(batches):
+            rows = [np.frombuffer(ids, f"<{code}") for ids in batch.column("ids").to_pylist()]
+            counts = np.array([len(ids) for ids in rows])
+            packed = [pack_numbers(known.value[ids]) for ids in rows]
+            columns = [pa.array(before + np.cumsum(counts) - counts), pa.array(counts)]
+            columns += [pa.array(data, pa.binary()) for data in zip(*packed)]
+            before += int(counts.sum())
+            names = ["doc_id", "file", "start", "n_tokens", "control", "data"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
+
+    rows = ordered.select("doc_id", F.spark_partition_id().alias("file"), "ids")
+    fields = [T.StructField(n, T.LongType()) for n in ("start", "n_tokens")]
+    fields += [T.StructField(n, T.BinaryType()) for n in ("control", "data")]
+    rows.mapInArrow(pack, T.StructType([*rows.schema.fields[:2], *fields])).write.parquet(f"{path}/documents")
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -234,19 +265,18 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     # One row for each file, so a single task can add them up.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    packed = documents.join(F.broadcast(before), "file").select(
-        "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens",
-        F.struct("n_tokens", "control", "data").alias("packed"),
-    )
-
-    def prepare():
-        def unpack(rows: list[dict]) -> list[tuple]:
-            numbers = [unpack_numbers(r["control"], r["data"], r["n_tokens"]) for r in rows]
-            return [(known.value[x].tobytes(),) for x in numbers]
-
-        return unpack
-
-    return map_column(packed, "packed", "ids binary", prepare)
+    start = (F.col("before") + F.col("start")).alias("start")
+    packed = documents.join(F.broadcast(before), "file").select("doc_id", start, "n_tokens", "control", "data")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            rows = zip(*[batch.column(n).to_pylist() for n in ("control", "data", "n_tokens")])
+            ids = pa.array([known.value[unpack_numbers(*row)].tobytes() for row in rows], pa.binary())
+            names = ["doc_id", "start", "n_tokens", "ids"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], ids], names)
+
+    fields = [*packed.schema.fields[:3], T.StructField("ids", T.BinaryType())]
+    return packed.mapInArrow(unpack, T.StructType(fields))
 
 
 def token_places(spark: SparkSession, folder: str) -> DataFrame:
