@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.llm.packing import END_ID, WordEncoder, id_code, read_tokenizer
-from fleetscope.llm.texts import map_column, saved, table, text_bytes
+from fleetscope.llm.texts import saved, table, text_bytes
 from fleetscope.session import run_folder
 
 #: Bytes of text whose parts are encoded together.
 CHUNK_BYTES = 8 << 20
 #: Encoded words that a task remembers, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
 #: Ids in one file: small corpora are still written by several tasks, large ones in large files.
 FEWEST_IDS, MOST_IDS = 1 << 20, 1 << 27
 
@@ -178,15 +178,18 @@ def token_ids(docs: DataFrame, tokenizer: str, code: str, end_id: int = END_ID)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = struct.pack(f"<{code}", end_id)
 
-    def prepare():
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash((shared.value, code))
         if key not in _encoders:
             _encoders.clear()
             _encoders[key] = CorpusEncoder(shared.value, code)
-        encoder = _encoders[key]
-        return lambda texts: [(ids + end,) for ids in encoder.encode(texts)]
+        for batch in sliced(batches, 2_000):
+            ids = [x + end for x in _encoders[key].encode(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return map_column(text_bytes(docs), "text", "ids binary", prepare)
+    texts = text_bytes(docs)
+    fields = [texts.schema["doc_id"], T.StructField("ids", T.BinaryType())]
+    return texts.mapInArrow(encode, T.StructType(fields))
 
 
 def count_ids(encoded: DataFrame, code: str) -> DataFrame:
