@@ -29,9 +29,9 @@ from fleetscope.llm.texts import saved, table, text_bytes
 from fleetscope.session import run_folder
 
 #: Bytes of text whose parts are encoded together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Encoded words that a task remembers, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 #: Ids in one file: small corpora are still written by several tasks, large ones in large files.
 FEWEST_IDS, MOST_IDS = 1 << 20, 1 << 27
 
@@ -183,7 +183,7 @@ def token_ids(docs: DataFrame, tokenizer: str, code: str, end_id: int = END_ID)
         if key not in _encoders:
             _encoders.clear()
             _encoders[key] = CorpusEncoder(shared.value, code)
-        for batch in sliced(batches, 2_000):
+        for batch in sliced(batches, 1_000):
             ids = [x + end for x in _encoders[key].encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
