@@ -32,7 +32,7 @@ MAX_WORDS, MIN_COUNT, TOP = 3, 10, 2_000
 PART_OF = 50
 
 #: Bytes of text in a shard, and frequent phrases in a filter (32 MB).
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 MAX_KEYS = 1 << 24
 #: Phrase counts up to this number of rows are broadcast.
 BROADCAST_ROWS = 500_000
@@ -79,7 +79,7 @@ class PhraseIndex:
         # A zero stands for each place where a phrase cannot go on.
         breaks = np.cumsum(kinds == BREAK)[starts]
         cut = np.diff(breaks, prepend=breaks[:1]) > 0
-        self.symbols = np.zeros(len(numbers) + int(cut.sum()) + depth, np.int64)
+        self.symbols = np.zeros(len(numbers) + int(cut.sum()) + depth, np.int32)
         self.symbols[np.arange(len(numbers)) + np.cumsum(cut)] = numbers + 1
         if depth > 1:
             last = len(self.symbols) - 1
@@ -107,7 +107,8 @@ class PhraseIndex:
                 labels[rows] = np.cumsum(new) - 1
                 heads, counts = self.order[rows[new]], np.diff(np.append(np.flatnonzero(new), len(rows)))
             if length == depth - 1:
-                kept = frequent.may_have(self.codes(heads, length), np.full(len(counts), length) if length > 1 else np.ones(len(self.words), int))
+                codes = self.codes(heads, length)
+                kept = frequent.may_have(codes, np.full(len(codes), length))
                 labels = np.where((labels >= 0) & np.append(kept, False)[labels], labels, -1)
         found = [self.words.take(pa.array(self.symbols[heads + i] - 1)) for i in range(depth)]
         return pc.binary_join_element_wise(*found, pa.scalar(b" ", pa.large_binary())), counts
@@ -183,10 +184,6 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFr
     return phrases
 
 
-def exact(column: str) -> Column:
-    return F.col(column).cast("decimal(18,0)")
-
-
 def collocations(
     docs: DataFrame,
     max_words: int = MAX_WORDS,
@@ -220,7 +217,9 @@ def collocations(
     for side, name in (("left", "l"), ("right", "r")):
         part = known.select(F.col("part").alias(side), F.col("part_f").alias(name))
         cuts = lookup_join(cuts, part, side, broadcast_max_rows=BROADCAST_ROWS)
-    score = F.expr("(1000000 * cast(f as decimal(16,0)) * cast(f as decimal(16,0))) div (cast(l as decimal(16,0)) * cast(r as decimal(16,0)))")
+    # Products of counts pass 64 bits.
+    a, l, r = (f"cast({c} as decimal(16,0))" for c in "flr")
+    score = F.expr(f"(1000000 * {a} * {a}) div ({l} * {r})")
     lowest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("lowest")
     scored = cuts.groupBy("lang", "phrase", F.col("f").alias("a")).agg(lowest)
 

@@ -187,8 +187,8 @@ def group_variants(words: DataFrame, factor: int = FORM_FACTOR, max_keys: int =
     table gives no rows. ``factor`` must be above 1.
     """
     pairs = saved(near_pairs(words, max_keys))
-    turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    alone = words.select("word", "n", F.lit(None).cast("string").alias("near"), F.lit(None).cast("long").alias("near_n"))
+    turned = pairs.select("near", "near_n", "word", "n").toDF(*pairs.columns)
+    alone = words.selectExpr("word", "n", "cast(null as string) as near", "cast(null as long) as near_n")
     best = F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("less"), "near"))
     grouped = (
         pairs.unionByName(turned)
