@@ -7,15 +7,18 @@ phrase if it is in an interval itself and the row of the following suffix is in
 one too, which are the phrase without its last and without its first word.
 
 Counts are summed over the shards. A phrase cannot be frequent if a part of it is
-not, so the frequent phrases of each length, in a Bloom filter, decide which ones
-grow in the next pass; rare phrases are never moved. The filter has a fixed
-greatest size: with more phrases than that, more rare ones are moved and summed.
+not, so frequent phrases decide which ones grow by a word in the next pass. Most
+phrases are rare, and only 64-bit codes of them are moved and summed. The codes
+with enough occurrences go into a Bloom filter; the next pass moves the phrases
+that it lets through as text, whose exact counts remove its false hits. The filter
+has a fixed greatest size: with more codes than that, more rare phrases are moved.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +48,17 @@ CAPITALS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrst
 
 
 def code_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and lengths, in bytes, of binary values."""
-    texts = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64)
-    first, lengths = offsets[:-1] - offsets[0], np.diff(offsets)
-    place = np.arange(len(data)) - np.repeat(first, lengths)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers(place), dtype=np.uint64)])
-    return sums[first + lengths] - sums[first], lengths
+    """Codes and lengths, in bytes, of large binary values."""
+    codes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in (texts[i : i + 20_000] for i in range(0, len(texts), 20_000)):
+        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64)
+        first, lengths = offsets[:-1] - offsets[0], np.diff(offsets)
+        data *= powers(np.arange(len(data)) - np.repeat(first, lengths))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data, dtype=np.uint64)])
+        codes.append(sums[first + lengths] - sums[first])
+        sizes.append(lengths)
+    return np.concatenate(codes), np.concatenate(sizes)
 
 
 def powers(exponents: np.ndarray) -> np.ndarray:
@@ -81,56 +87,71 @@ class PhraseIndex:
         cut = np.diff(breaks, prepend=breaks[:1]) > 0
         self.symbols = np.zeros(len(numbers) + int(cut.sum()) + depth, np.int32)
         self.symbols[np.arange(len(numbers)) + np.cumsum(cut)] = numbers + 1
-        if depth > 1:
-            last = len(self.symbols) - 1
-            at = np.arange(len(self.symbols))
-            self.order = np.lexsort([self.symbols[np.minimum(at + i, last)] for i in reversed(range(depth))])
-            rows = np.empty_like(self.order)
-            rows[self.order] = at
-            #: The row of the suffix that starts one word later.
-            self.following = rows[np.minimum(self.order + 1, last)]
-
-    def word_counts(self) -> tuple[pa.Array, np.ndarray]:
-        return self.words, np.bincount(self.symbols, minlength=len(self.words) + 1)[1:]
-
-    def phrases(self, depth: int, frequent: Filters) -> tuple[pa.Array, np.ndarray]:
-        """Phrases of ``depth`` words whose parts may be frequent, with their counts."""
-        labels = self.symbols[self.order] - 1
-        heads, counts = None, None
-        for length in range(1, depth + 1):
-            if length > 1:
-                later = labels[self.following]
-                rows = np.flatnonzero((labels >= 0) & (later >= 0))
-                new = np.ones(len(rows), bool)
-                new[1:] = (np.diff(labels[rows]) != 0) | (np.diff(later[rows]) != 0)
-                labels = np.full(len(labels), -1)
-                labels[rows] = np.cumsum(new) - 1
-                heads, counts = self.order[rows[new]], np.diff(np.append(np.flatnonzero(new), len(rows)))
-            if length == depth - 1:
-                codes = self.codes(heads, length)
-                kept = frequent.may_have(codes, np.full(len(codes), length))
-                labels = np.where((labels >= 0) & np.append(kept, False)[labels], labels, -1)
-        found = [self.words.take(pa.array(self.symbols[heads + i] - 1)) for i in range(depth)]
-        return pc.binary_join_element_wise(*found, pa.scalar(b" ", pa.large_binary())), counts
-
-    def codes(self, heads: np.ndarray | None, length: int) -> np.ndarray:
-        """Codes of the phrases of ``length`` words that start at ``heads``; of all words if there are none."""
+        last, at = len(self.symbols) - 1, np.arange(len(self.symbols))
+        self.order = np.lexsort([self.symbols[np.minimum(at + i, last)] for i in reversed(range(depth))])
+        rows = np.empty_like(self.order)
+        rows[self.order] = at
+        #: The row of the suffix that starts one word later.
+        self.following = rows[np.minimum(self.order + 1, last)]
+
+    def grown(self, labels: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases longer by a word than those that ``labels`` gives the rows, or single words.
+
+        Returns the rows' new labels (-1: no phrase), where in the text each phrase
+        first stands, and how often it occurs.
+        """
+        if labels is None:
+            earlier = later = self.symbols[self.order] - 1
+        else:
+            earlier, later = labels, labels[self.following]
+        rows = np.flatnonzero((earlier >= 0) & (later >= 0))
+        new = np.ones(len(rows), bool)
+        new[1:] = (np.diff(earlier[rows]) != 0) | (np.diff(later[rows]) != 0)
+        labels = np.full(len(earlier), -1)
+        labels[rows] = np.cumsum(new) - 1
+        return labels, self.order[rows[new]], np.diff(np.append(np.flatnonzero(new), len(rows)))
+
+    def texts(self, heads: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words that start at ``heads``."""
+        words = [self.words.take(pa.array(self.symbols[heads + i] - 1)) for i in range(length)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
+
+    def codes(self, heads: np.ndarray, length: int) -> np.ndarray:
+        """Codes of the phrases of ``length`` words that start at ``heads``."""
         codes, sizes = code_texts(self.words)
-        if length == 1:
-            return codes
         after = powers(sizes)
-        joined = codes[self.symbols[heads + length - 1] - 1]
-        for i in reversed(range(length - 1)):
+        joined = np.zeros(len(heads), np.uint64)
+        for i in reversed(range(length)):
             word = self.symbols[heads + i] - 1
-            joined = codes[word] + (np.uint64(ord(" ")) + joined * np.uint64(BASE)) * after[word]
+            joined = codes[word] + joined * after[word] * np.uint64(BASE)
         return joined
 
 
-def count_phrases(texts: DataFrame, depth: int, frequent: Filters | None = None) -> DataFrame:
-    """Phrases of ``depth`` words per ``lang`` with ``f``, their occurrences in all ``texts``.
+def count_shard(lang: str, text: bytes, length: int, frequent: Filters | None, grow: bool) -> Iterator[tuple]:
+    """Phrases, codes and counts of one shard.
 
-    For single words, a row with an empty phrase has the number of all words.
+    Phrases of ``length`` words that ``frequent`` lets through come as text; if
+    ``grow`` is set, those of one word more, made up of such phrases, come as codes.
     """
+    index = PhraseIndex(text, length + grow)
+    own = np.uint64(crc32(lang.encode()) * BASE % 2**64)
+    labels = None
+    if length:
+        for _ in range(length):
+            labels, heads, counts = index.grown(labels)
+        kept = frequent.may_have(index.codes(heads, length) + own, np.full(len(heads), length))
+        yield index.texts(heads[kept], length), None, counts[kept]
+        labels = np.where(np.append(kept, False)[labels], labels, -1)
+    else:
+        # The number of all words stands beside an empty phrase.
+        yield pa.array([b""], pa.large_binary()), None, np.array([index.n_words])
+    if grow:
+        _, heads, counts = index.grown(labels)
+        yield None, (index.codes(heads, length + 1) + own).view(np.int64), counts
+
+
+def count_phrases(texts: DataFrame, length: int, frequent: Filters | None, grow: bool) -> DataFrame:
+    """The results of ``count_shard`` summed over all ``texts``: ``lang``, ``phrase``, ``code`` and ``f``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,16 +159,16 @@ def count_phrases(texts: DataFrame, depth: int, frequent: Filters | None = None)
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang in list(held):
-                index = PhraseIndex(b"\n".join(held.pop(lang)), depth)
-                phrases, counts = index.word_counts() if depth == 1 else index.phrases(depth, shared.value)
-                if depth == 1:
-                    phrases = pa.concat_arrays([phrases, pa.array([b""], pa.large_binary())])
-                    counts = np.append(counts, index.n_words)
-                for i in range(0, len(phrases), 50_000):
-                    part, n = phrases[i : i + 50_000].cast(pa.binary()), pa.array(counts[i : i + 50_000])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(part), pa.string()), part, n], ["lang", "phrase", "f"]
-                    )
+                text = b"\n".join(held.pop(lang))
+                for phrases, codes, counts in count_shard(lang, text, length, shared.value, grow):
+                    for i in range(0, len(counts), 50_000):
+                        n = pa.array(counts[i : i + 50_000])
+                        columns = [pa.nulls(len(n), pa.string()), pa.nulls(len(n), pa.binary()), pa.nulls(len(n), pa.int64())]
+                        if phrases is None:
+                            columns[2] = pa.array(codes[i : i + 50_000])
+                        else:
+                            columns[:2] = pa.array([lang] * len(n)), phrases[i : i + 50_000].cast(pa.binary())
+                        yield pa.RecordBatch.from_arrays([*columns, n], ["lang", "phrase", "code", "f"])
 
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
@@ -159,8 +180,8 @@ def count_phrases(texts: DataFrame, depth: int, frequent: Filters | None = None)
                     size = 0
         yield from counted()
 
-    found = texts.mapInArrow(count, "lang string, phrase binary, f long")
-    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
+    found = texts.mapInArrow(count, "lang string, phrase binary, code long, f long")
+    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "code").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -168,19 +189,20 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFr
 
     The number of all words of each language is there as an empty phrase.
     """
-    levels, frequent = [], None
-    for depth in range(1, max_words + 1):
-        counts = count_phrases(texts, depth, frequent)
-        level = saved(counts.where((F.col("f") >= min_count) | (F.col("phrase") == "")))
-        levels.append(level.withColumn("words", F.when(F.col("phrase") != "", depth).otherwise(0)))
-        if depth < max_words:
-            keys = level.where("phrase <> ''").select(F.col("phrase").cast("binary"))
-            n = min(keys.count(), MAX_KEYS)
-            empty = Filters.planned({depth: max(n, 1)}, MAX_KEYS)[0]
-            frequent = empty.filled(keys, lambda texts, depth=depth: (code_texts(texts)[0], np.full(len(texts), depth)))
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.unionByName(level)
+    phrases, frequent = None, None
+    for length in range(max_words + 1):
+        counts = count_phrases(texts, length, frequent, grow=length < max_words)
+        counts = saved(counts.where((F.col("f") >= min_count) | (F.col("phrase") == "")))
+        level = counts.where("phrase is not null").select("lang", "phrase", "f", F.lit(length).alias("words"))
+        phrases = level if phrases is None else phrases.unionByName(level)
+        if length < max_words:
+            codes = counts.where("code is not null").select("code")
+            keys = min(max(codes.count(), 1), MAX_KEYS)
+
+            def code(column: pa.Array, length=length) -> tuple[np.ndarray, np.ndarray]:
+                return column.to_numpy().view(np.uint64), np.full(len(column), length + 1)
+
+            frequent = Filters.planned({length + 1: keys}, MAX_KEYS)[0].filled(codes, code)
     return phrases
 
 
