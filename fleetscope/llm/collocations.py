@@ -8,10 +8,11 @@ one too, which are the phrase without its last and without its first word.
 
 Counts are summed over the shards. A phrase cannot be frequent if a part of it is
 not, so frequent phrases decide which ones grow by a word in the next pass. Most
-phrases are rare, and only 64-bit codes of them are moved and summed. The codes
-with enough occurrences go into a Bloom filter; the next pass moves the phrases
-that it lets through as text, whose exact counts remove its false hits. The filter
-has a fixed greatest size: with more codes than that, more rare phrases are moved.
+phrases are rare, and only short codes of them are moved and summed: a shard sends
+each range of codes in one row, sorted, as the gaps between them. The codes with
+enough occurrences go into a Bloom filter; the next pass moves the phrases that it
+lets through as text, whose exact counts remove all false hits. The filter has a
+fixed greatest size: with more codes than that, more rare phrases are moved.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.key_filters import BASE, Filters
+from fleetscope.llm.key_filters import BASE, Filters, mixed
 from fleetscope.llm.texts import saved, table
+from fleetscope.llm.token_files import pack_numbers, unpack_numbers
 from fleetscope.operators.joins import lookup_join
 
 MAX_WORDS, MIN_COUNT, TOP = 3, 10, 2_000
@@ -40,6 +42,12 @@ MAX_KEYS = 1 << 24
 #: Phrase counts up to this number of rows are broadcast.
 BROADCAST_ROWS = 500_000
 
+#: Bits of a phrase's code within its range: far more codes than a range has phrases.
+RANGE_BITS = 25
+#: What shards send: phrases and their counts, or packed codes of a range and how many there are.
+COUNTED = "lang string, phrase binary, f long, range long, gaps binary, counts binary"
+NAMES = [column.split()[0] for column in COUNTED.split(", ")]
+
 WHITE, BREAK, CHAR = range(3)
 KINDS = np.full(256, CHAR, np.uint8)
 KINDS[list(b" \t")] = WHITE
@@ -127,31 +135,62 @@ class PhraseIndex:
         return joined
 
 
-def count_shard(lang: str, text: bytes, length: int, frequent: Filters | None, grow: bool) -> Iterator[tuple]:
-    """Phrases, codes and counts of one shard.
+def short_codes(codes: np.ndarray, ranges: int) -> np.ndarray:
+    """Codes of ``RANGE_BITS`` bits in one of so many ranges, which their upper bits name."""
+    codes = mixed(codes)
+    number = (codes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    return number << np.uint64(RANGE_BITS) | codes & np.uint64((1 << RANGE_BITS) - 1)
+
+
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in ascending order with their total counts."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=codes[:1] + np.uint64(1)))
+    return codes[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-    Phrases of ``length`` words that ``frequent`` lets through come as text; if
-    ``grow`` is set, those of one word more, made up of such phrases, come as codes.
+
+def count_shard(
+    lang: str, text: bytes, length: int, frequent: Filters | None, grow: bool, ranges: int
+) -> Iterator[pa.RecordBatch]:
+    """Phrases of one shard, in the columns of ``COUNTED``.
+
+    Phrases of ``length`` words that ``frequent`` lets through come as text with
+    their counts; if ``grow`` is set, those of one word more, made up of such
+    phrases, come as one row for each range of codes.
     """
     index = PhraseIndex(text, length + grow)
     own = np.uint64(crc32(lang.encode()) * BASE % 2**64)
-    labels = None
+    # The number of all words stands beside an empty phrase.
+    labels, phrases, counts = None, pa.array([b""], pa.large_binary()), np.array([index.n_words])
     if length:
         for _ in range(length):
             labels, heads, counts = index.grown(labels)
-        kept = frequent.may_have(index.codes(heads, length) + own, np.full(len(heads), length))
-        yield index.texts(heads[kept], length), None, counts[kept]
+        codes = short_codes(index.codes(heads, length) + own, ranges)
+        kept = frequent.may_have(codes, np.full(len(heads), length))
+        phrases, counts = index.texts(heads[kept], length), counts[kept]
         labels = np.where(np.append(kept, False)[labels], labels, -1)
-    else:
-        # The number of all words stands beside an empty phrase.
-        yield pa.array([b""], pa.large_binary()), None, np.array([index.n_words])
+    for i in range(0, len(counts), 50_000):
+        part = phrases[i : i + 50_000].cast(pa.binary())
+        empty = [pa.nulls(len(part), t) for t in (pa.int64(), pa.binary(), pa.binary())]
+        columns = [pa.array([lang] * len(part), pa.string()), part, pa.array(counts[i : i + 50_000]), *empty]
+        yield pa.RecordBatch.from_arrays(columns, NAMES)
     if grow:
         _, heads, counts = index.grown(labels)
-        yield None, (index.codes(heads, length + 1) + own).view(np.int64), counts
-
-
-def count_phrases(texts: DataFrame, length: int, frequent: Filters | None, grow: bool) -> DataFrame:
-    """The results of ``count_shard`` summed over all ``texts``: ``lang``, ``phrase``, ``code`` and ``f``."""
+        codes, counts = summed(short_codes(index.codes(heads, length + 1) + own, ranges), counts)
+        numbers = codes >> np.uint64(RANGE_BITS)
+        starts = np.flatnonzero(np.diff(numbers, prepend=numbers[:1] + np.uint64(1)))
+        rows = []
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(codes)]):
+            gaps = np.diff(codes[a:b], prepend=numbers[a] << np.uint64(RANGE_BITS))
+            rows.append((None, None, b - a, int(numbers[a]), b"".join(pack_numbers(gaps)), b"".join(pack_numbers(counts[a:b]))))
+        types = [pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], NAMES)
+
+
+def count_shards(texts: DataFrame, length: int, frequent: Filters | None, grow: bool, ranges: int) -> DataFrame:
+    """The results of ``count_shard`` for all ``texts``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,16 +198,7 @@ def count_phrases(texts: DataFrame, length: int, frequent: Filters | None, grow:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang in list(held):
-                text = b"\n".join(held.pop(lang))
-                for phrases, codes, counts in count_shard(lang, text, length, shared.value, grow):
-                    for i in range(0, len(counts), 50_000):
-                        n = pa.array(counts[i : i + 50_000])
-                        columns = [pa.nulls(len(n), pa.string()), pa.nulls(len(n), pa.binary()), pa.nulls(len(n), pa.int64())]
-                        if phrases is None:
-                            columns[2] = pa.array(codes[i : i + 50_000])
-                        else:
-                            columns[:2] = pa.array([lang] * len(n)), phrases[i : i + 50_000].cast(pa.binary())
-                        yield pa.RecordBatch.from_arrays([*columns, n], ["lang", "phrase", "code", "f"])
+                yield from count_shard(lang, b"\n".join(held.pop(lang)), length, shared.value, grow, ranges)
 
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
@@ -180,8 +210,24 @@ def count_phrases(texts: DataFrame, length: int, frequent: Filters | None, grow:
                     size = 0
         yield from counted()
 
-    found = texts.mapInArrow(count, "lang string, phrase binary, code long, f long")
-    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "code").agg(F.sum("f").alias("f"))
+    return texts.mapInArrow(count, COUNTED)
+
+
+def frequent_codes(counted: DataFrame, min_count: int) -> DataFrame:
+    """The ``code`` of phrases that may occur ``min_count`` times in all shards."""
+
+    def add_up(shards: pa.Table) -> pa.Table:
+        codes, counts = [], []
+        for row in shards.to_pylist():
+            n, control = row["f"], -(-row["f"] // 4)
+            gaps, amounts = (unpack_numbers(row[c][:control], row[c][control:], n) for c in ("gaps", "counts"))
+            codes.append(np.cumsum(gaps, dtype=np.uint64) + np.uint64(row["range"] << RANGE_BITS))
+            counts.append(amounts.astype(np.int64))
+        found, totals = summed(np.concatenate(codes), np.concatenate(counts))
+        return pa.table({"code": found[totals >= min_count].view(np.int64)})
+
+    shards = counted.where("range is not null").select("range", "f", "gaps", "counts")
+    return shards.groupBy("range").applyInArrow(add_up, "code long")
 
 
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -190,13 +236,18 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFr
     The number of all words of each language is there as an empty phrase.
     """
     phrases, frequent = None, None
+    # As many ranges of codes as shards, so that one range has about as many codes as a shard.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // SHARD_BYTES + 1
     for length in range(max_words + 1):
-        counts = count_phrases(texts, length, frequent, grow=length < max_words)
-        counts = saved(counts.where((F.col("f") >= min_count) | (F.col("phrase") == "")))
-        level = counts.where("phrase is not null").select("lang", "phrase", "f", F.lit(length).alias("words"))
+        counted = saved(count_shards(texts, length, frequent, length < max_words, ranges))
+        text = F.col("phrase").cast("string").alias("phrase")
+        level = counted.where("phrase is not null").groupBy("lang", text).agg(F.sum("f").alias("f"))
+        level = saved(level.where((F.col("f") >= min_count) | (F.col("phrase") == "")))
+        level = level.withColumn("words", F.lit(length))
         phrases = level if phrases is None else phrases.unionByName(level)
         if length < max_words:
-            codes = counts.where("code is not null").select("code")
+            codes = saved(frequent_codes(counted, min_count))
             keys = min(max(codes.count(), 1), MAX_KEYS)
 
             def code(column: pa.Array, length=length) -> tuple[np.ndarray, np.ndarray]:
