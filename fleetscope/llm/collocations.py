@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm.key_filters import BASE, Filters, mixed
 from fleetscope.llm.texts import saved, table
 from fleetscope.llm.token_files import pack_numbers, unpack_numbers
-from fleetscope.operators.joins import lookup_join
+from fleetscope.session import run_folder
 
 MAX_WORDS, MIN_COUNT, TOP = 3, 10, 2_000
 #: A phrase is part of a longer one if that has at least this percentage of its occurrences.
@@ -39,8 +39,6 @@ PART_OF = 50
 #: Bytes of text in a shard, and frequent phrases in a filter (32 MB).
 SHARD_BYTES = 8 << 20
 MAX_KEYS = 1 << 24
-#: Phrase counts up to this number of rows are broadcast.
-BROADCAST_ROWS = 500_000
 
 #: Bits of a phrase's code within its range: far more codes than a range has phrases.
 RANGE_BITS = 25
@@ -96,7 +94,13 @@ class PhraseIndex:
         self.symbols = np.zeros(len(numbers) + int(cut.sum()) + depth, np.int32)
         self.symbols[np.arange(len(numbers)) + np.cumsum(cut)] = numbers + 1
         last, at = len(self.symbols) - 1, np.arange(len(self.symbols))
-        self.order = np.lexsort([self.symbols[np.minimum(at + i, last)] for i in reversed(range(depth))])
+        firsts = [self.symbols[np.minimum(at + i, last)] for i in range(depth)]
+        base = len(self.words) + 1
+        if base**depth < 1 << 63:
+            # One number for all first words sorts faster.
+            self.order = np.argsort(sum(x.astype(np.int64) * base**i for i, x in enumerate(reversed(firsts))))
+        else:
+            self.order = np.lexsort(firsts[::-1])
         rows = np.empty_like(self.order)
         rows[self.order] = at
         #: The row of the suffix that starts one word later.
@@ -235,12 +239,14 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFr
 
     The number of all words of each language is there as an empty phrase.
     """
-    phrases, frequent = None, None
+    phrases, frequent, work = None, None, run_folder(texts.sparkSession, "phrases")
     # As many ranges of codes as shards, so that one range has about as many codes as a shard.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // SHARD_BYTES + 1
     for length in range(max_words + 1):
-        counted = saved(count_shards(texts, length, frequent, length < max_words, ranges))
+        # A written table takes far less room than a checkpoint of its rows.
+        count_shards(texts, length, frequent, length < max_words, ranges).write.parquet(f"{work}/{length}")
+        counted = texts.sparkSession.read.parquet(f"{work}/{length}")
         text = F.col("phrase").cast("string").alias("phrase")
         level = counted.where("phrase is not null").groupBy("lang", text).agg(F.sum("f").alias("f"))
         level = saved(level.where((F.col("f") >= min_count) | (F.col("phrase") == "")))
@@ -278,18 +284,17 @@ def collocations(
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text.alias("text"))
     phrases = frequent_phrases(texts, max_words, min_count)
-    known = phrases.where("words > 0").select(F.struct("lang", "phrase").alias("part"), F.col("f").alias("part_f"))
-    long = phrases.where("words > 1").withColumn("split", F.split("phrase", " "))
+    known = phrases.where((F.col("words") > 0) & (F.col("words") < max_words)).drop("words")
 
-    def joined(first: int | Column, count: int | Column) -> Column:
-        return F.struct("lang", F.array_join(F.slice("split", first, count), " ").alias("phrase"))
+    def part(first: int | Column, count: int | Column) -> Column:
+        return F.array_join(F.slice(F.split("phrase", " "), first, count), " ")
 
-    at = F.col("cut")
+    long = phrases.where("words > 1")
     cuts = long.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
-    cuts = cuts.select("*", joined(1, at).alias("left"), joined(at + 1, F.col("words") - at).alias("right"))
-    for side, name in (("left", "l"), ("right", "r")):
-        part = known.select(F.col("part").alias(side), F.col("part_f").alias(name))
-        cuts = lookup_join(cuts, part, side, broadcast_max_rows=BROADCAST_ROWS)
+    # A word is part of as many rows as it has frequent neighbours, not as it has occurrences.
+    for side, name in ((part(1, F.col("cut")), "l"), (part(F.col("cut") + 1, F.col("words")), "r")):
+        counts = known.select("lang", F.col("phrase").alias("part"), F.col("f").alias(name))
+        cuts = cuts.withColumn("part", side).join(counts, ["lang", "part"]).drop("part")
     # Products of counts pass 64 bits.
     a, l, r = (f"cast({c} as decimal(16,0))" for c in "flr")
     score = F.expr(f"(1000000 * {a} * {a}) div ({l} * {r})")
@@ -299,9 +304,7 @@ def collocations(
     sizes = F.explode(F.sequence(F.lit(2), F.col("words") - 1)).alias("size")
     inner = long.where("words > 2").select("*", sizes)
     inner = inner.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("size") + 1)).alias("from"))
-    inner = inner.select(joined(F.col("from"), F.col("size")).alias("inner"), "f")
-    longest = inner.groupBy("inner").agg(F.max("f").alias("around"))
-    longest = longest.select("inner.lang", "inner.phrase", "around")
+    longest = inner.groupBy("lang", part(F.col("from"), F.col("size")).alias("phrase")).agg(F.max("f").alias("around"))
     own = scored.join(longest, ["lang", "phrase"], "left")
     own = own.where(F.coalesce(100 * F.col("around") < part_of * F.col("a"), F.lit(True)))
 
