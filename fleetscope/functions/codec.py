@@ -25,6 +25,9 @@ EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # Timestamps go on the wire with exactly six fraction digits and no zone.
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# The field of the item that ends a parsed list.
+_END = "__end"
+
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
 
 # Raw field types as parsed by from_json: integers must be JSON integers that
@@ -76,15 +79,22 @@ def one_object(value: Column, schema: T.StructType) -> Column:
     """The value parsed as exactly one JSON object; null for anything else.
 
     ``from_json`` stops reading after the first object. Here the value is the
-    first item of a list with a null after it, so text or a second object behind
-    the first breaks the list or changes what follows. Invalid UTF-8 is no JSON.
+    first item of a list whose second and last item repeats a hash of the value.
+    Text behind the object breaks the list or moves that item, and a value cannot
+    carry its own hash. Invalid UTF-8 is no JSON.
     """
     text = F.try_validate_utf8(value.cast("string"))
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _JSON_OPTIONS)
+    stamp = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), stamp, F.lit('"}]'))
+    item = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    items = F.from_json(listed, T.ArrayType(item), _JSON_OPTIONS)
+
+    def checked(found: Column) -> Column:
+        ended = (F.size(found) == 2) & (F.get(found, 1)[_END] == stamp)
+        return F.when(ended, F.get(found, 0).dropFields(_END))
+
     # A lambda over a one-item array: the list is parsed once however often it is used.
-    return F.transform(
-        F.array(items), lambda found: F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0))
-    )[0]
+    return F.transform(F.array(items), checked)[0]
 
 
 def parse_event_time(text: Column) -> Column:

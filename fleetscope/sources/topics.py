@@ -11,15 +11,17 @@ A ``Topic`` names where messages live:
 
 Readers return fleetscope's column names (``msg_key``, ``value``,
 ``kafka_partition``, ``kafka_offset``, ``kafka_time``); a lines topic has
-``value`` only. File-backed topics have no broker-side "latest" position;
-``read_stream`` emulates start positions with per-partition offset filters
-that are saved beside the checkpoint, so a restart keeps the first choice.
+``value`` only. File-backed topics have no broker that knows positions:
+``read_stream`` finds the first offset of each partition (for JSON lines, the
+files that are already there) when a job first starts, and keeps it beside the
+checkpoint, so that a restart goes on as begun.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,10 @@ KAFKA_COLUMNS = {
 }
 
 
+#: Where a job starts reading: "earliest", "latest", a time, or first offsets by partition.
+Start = str | dt.datetime | Mapping[int, int]
+
+
 @dataclass(frozen=True)
 class Topic:
     kind: str
@@ -78,10 +84,16 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for src, dst in KAFKA_COLUMNS.items()])
 
 
-def _kafka_offsets(name: str, starting: str | Mapping[int, int]) -> str:
-    if isinstance(starting, str):
-        return starting
-    return json.dumps({name: {str(p): int(o) for p, o in starting.items()}})
+def _kafka_start(name: str, starting: Start) -> dict[str, str]:
+    if isinstance(starting, dt.datetime):
+        # Partitions without a message since then start with their next one.
+        return {
+            "startingTimestamp": str(int(starting.timestamp() * 1000)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+    if not isinstance(starting, str):
+        starting = json.dumps({name: {str(p): int(o) for p, o in starting.items()}})
+    return {"startingOffsets": starting}
 
 
 def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -103,32 +115,40 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(schemas.TOPIC_LINE).text(topic.location)
 
 
-def _start_offsets(
-    spark: SparkSession, topic: Topic, starting: str | Mapping[int, int], checkpoint: str
-) -> DataFrame | None:
-    """Per-partition first offsets for a file-backed record topic, or None for all.
+def _first_offsets(spark: SparkSession, topic: Topic, starting: Start) -> DataFrame:
+    """``kafka_partition`` and ``start_offset``; partitions not listed are read from their start."""
+    if starting == "earliest" or isinstance(starting, Mapping):
+        rows = [] if isinstance(starting, str) else [(int(p), int(o)) for p, o in starting.items()]
+        return spark.createDataFrame(rows, "kafka_partition int, start_offset long")
+    after_all = F.max("kafka_offset") + 1
+    if isinstance(starting, dt.datetime):
+        since = F.min(F.when(F.col("kafka_time") >= F.lit(starting), F.col("kafka_offset")))
+        first = F.coalesce(since, after_all)
+    elif starting == "latest":
+        first = after_all
+    else:
+        raise ValueError(f"unknown start position {starting!r}")
+    return read_batch(spark, topic).groupBy("kafka_partition").agg(first.alias("start_offset"))
 
-    Saved beside the checkpoint on first start and reused on restart, so a
-    resumed query keeps its original start position.
-    """
-    if starting == "earliest" or (not isinstance(starting, str) and not starting):
-        return None
-    saved = f"{checkpoint}/start_offsets"
+
+def _files_to_skip(spark: SparkSession, topic: Topic, starting: Start) -> DataFrame:
+    """The files of a topic of lines that are there already, if a job starts after them."""
+    if starting == "earliest":
+        return spark.createDataFrame([], "file string")
+    if starting != "latest":
+        raise ValueError("lines have no offsets or times: start at earliest or latest")
+    return read_batch(spark, topic).select(F.col("_metadata.file_path").alias("file")).distinct()
+
+
+def _kept_start(spark: SparkSession, checkpoint: str, found: Callable[[], DataFrame]) -> DataFrame:
+    """What the job's first start found, kept beside its checkpoint."""
+    saved = f"{checkpoint}/start"
     try:
         return spark.read.parquet(saved)
-    except AnalysisException:
-        pass
-    if starting == "latest":
-        first = (
-            read_batch(spark, topic)
-            .groupBy("kafka_partition")
-            .agg((F.max("kafka_offset") + 1).alias("start_offset"))
-        )
-    else:
-        first = spark.createDataFrame(
-            [(int(p), int(o)) for p, o in starting.items()], "kafka_partition int, start_offset long"
-        )
-    first.write.mode("overwrite").parquet(saved)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    found().write.parquet(saved)
     return spark.read.parquet(saved)
 
 
@@ -136,14 +156,16 @@ def read_stream(
     spark: SparkSession,
     topic: Topic,
     checkpoint: str,
-    starting: str | Mapping[int, int] = "earliest",
+    starting: Start = "earliest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream from ``starting``.
 
-    ``starting`` is "earliest", "latest" or a mapping of partition to first
-    offset (partitions not named start at their earliest offset). Rate
+    ``starting`` is "earliest", "latest", a time or a mapping of partition to first
+    offset (partitions not named start at their earliest offset). A time stands for
+    the first message of each partition that is not older, and all after it. Only a
+    job's first start counts: a restart goes on from the checkpoint. Rate
     limits pass through to the source. A Kafka topic is read in at least
     one task per core: Spark splits the offset ranges of busy partitions.
     """
@@ -152,7 +174,7 @@ def read_stream(
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
             .option("subscribe", topic.location)
-            .option("startingOffsets", _kafka_offsets(topic.location, starting))
+            .options(**_kafka_start(topic.location, starting))
             .option("failOnDataLoss", "true")
             .option("minPartitions", str(spark.sparkContext.defaultParallelism))
         )
@@ -164,17 +186,20 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = exact_glob(topic.location)
-    if topic.kind == "lines":
-        return reader.schema(schemas.TOPIC_LINE).text(path)
-    if topic.kind == "parquet_lines":
-        return reader.schema(schemas.TOPIC_LINE).parquet(path)
-    stream = reader.schema(schemas.TOPIC_RECORD).parquet(path)
-    first = _start_offsets(spark, topic, starting, checkpoint)
-    if first is None:
+    if topic.kind == "records":
+        stream = reader.schema(schemas.TOPIC_RECORD).parquet(path)
+        first = _kept_start(spark, checkpoint, lambda: _first_offsets(spark, topic, starting))
+        joined = stream.join(F.broadcast(first), "kafka_partition", "left")
+        kept = F.col("start_offset").isNull() | (F.col("kafka_offset") >= F.col("start_offset"))
+        return joined.where(kept).select(*stream.columns)
+    reader = reader.schema(schemas.TOPIC_LINE)
+    stream = reader.text(path) if topic.kind == "lines" else reader.parquet(path)
+    skipped = _kept_start(spark, checkpoint, lambda: _files_to_skip(spark, topic, starting))
+    if skipped.isEmpty():
         return stream
-    joined = stream.join(F.broadcast(first), "kafka_partition", "left")
-    kept = F.col("start_offset").isNull() | (F.col("kafka_offset") >= F.col("start_offset"))
-    return joined.where(kept).select(*stream.columns)
+    files = skipped.withColumn("skipped", F.lit(True))
+    named = stream.select("value", F.col("_metadata.file_path").alias("file"))
+    return named.join(F.broadcast(files), "file", "left").where("skipped is null").select("value")
 
 
 def write_batch(values: DataFrame, topic: Topic) -> None:

@@ -22,7 +22,7 @@ def _decode(spark, payloads):
     return [r.asDict() for r in E.decode_readings(df).collect()]
 
 
-@pytest.mark.parametrize("payload", [None, "", "null", "{}", "[]", '[{"car_id": 1}]', "not json", '{"car_id": 1', GOOD + " xyz", GOOD + GOOD])
+@pytest.mark.parametrize("payload", [None, "", "null", "{}", "[]", '[{"car_id": 1}]', "not json", '{"car_id": 1', GOOD + " xyz", GOOD + GOOD, GOOD + ",null] xyz", GOOD + ",null],[{}"])
 def test_non_objects_decode_to_all_null(spark, payload):
     (row,) = _decode(spark, [payload])
     assert all(v is None for v in row.values())

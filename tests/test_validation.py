@@ -19,6 +19,7 @@ CASES = [
     ("plain words", "not_json_object"),
     ('{"event_id": "e"', "not_json_object"),
     (GOOD + " xyz", "not_json_object"),
+    (GOOD + ",null] xyz", "not_json_object"),
     (GOOD + GOOD, "not_json_object"),
     (GOOD + "," + GOOD, "not_json_object"),
     (GOOD + "]", "not_json_object"),
