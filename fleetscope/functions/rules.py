@@ -58,3 +58,9 @@ def rule_columns(speed_limit: int = SPEED_LIMIT, rpm_limit: int = RPM_LIMIT) ->
         "wrong_gear": is_wrong_gear(),
         "high_rpm": is_high_rpm(rpm_limit),
     }
+
+
+def broken_rules(speed_limit: int = SPEED_LIMIT, rpm_limit: int = RPM_LIMIT) -> Column:
+    """The names of the rules that are true, in reporting order."""
+    named = [F.when(rule, F.lit(name)) for name, rule in rule_columns(speed_limit, rpm_limit).items()]
+    return F.array_compact(F.array(*named))

@@ -63,11 +63,11 @@ def validate(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "k
     )
 
 
-def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
-    """Readings the enrichment drops, with why: no_car, unknown_model or no_color.
+def with_car_problem(decoded: DataFrame, dims: Dimensions) -> DataFrame:
+    """Readings with ``car_problem``, why the enrichment drops them, else null.
 
-    The registry is classified once per car; the readings then need a single
-    left lookup on car_id.
+    It is no_car, unknown_model or no_color. The registry is classified once per
+    car; the readings then need a single left lookup on car_id.
     """
     sizes = dims.sizes()
     resolved = car_profiles(dims).select("car_id", F.lit(True).alias("resolved"))
@@ -87,10 +87,40 @@ def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
     )
     per_car = per_car.select("car_id", F.lit(True).alias("known"), car_reason.alias("car_reason"))
     joined = lookup_join(decoded, per_car, "car_id", "left", dim_rows=sizes["cars"])
-    reason = F.when(F.col("known").isNull(), F.lit("no_car")).otherwise(F.col("car_reason"))
-    return joined.select("kafka_partition", "kafka_offset", "car_id", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    problem = F.when(F.col("known").isNull(), F.lit("no_car")).otherwise(F.col("car_reason"))
+    return joined.select(*decoded.columns, problem.alias("car_problem"))
+
+
+def unmatched(decoded: DataFrame, dims: Dimensions) -> DataFrame:
+    """Readings the enrichment drops, with why: no_car, unknown_model or no_color."""
+    problems = with_car_problem(decoded, dims).where("car_problem is not null")
+    return problems.select("kafka_partition", "kafka_offset", "car_id", F.col("car_problem").alias("reason"))
+
+
+def with_outcome(messages: DataFrame, dims: Dimensions) -> DataFrame:
+    """Every message with its fields, raw ``value``, ``outcome`` and ``reason``.
+
+    The outcome is the first that applies: rejected by validation, repeat of an
+    event id that an earlier valid message carries, unmatched with the registry, or
+    loaded. Repeats are found by a partial aggregate per id and then told by their
+    unique position, so one id with a large share of the messages meets in no task.
+    """
+    position = ["kafka_partition", "kafka_offset"]
+    checked = with_car_problem(validate(messages, keep=(*position, "kafka_time")), dims)
+    valid = checked.where("status = 'valid'")
+    firsts = valid.groupBy("event_id").agg(F.min(F.struct("kafka_time", *position)).alias("first"))
+    firsts = firsts.select(*[F.col(f"first.{c}").alias(c) for c in position], F.lit(True).alias("is_first"))
+    outcome = (
+        F.when(F.col("status") == "rejected", "rejected")
+        .when(F.col("is_first").isNull(), "repeat")
+        .when(F.col("car_problem").isNotNull(), "unmatched")
+        .otherwise("loaded")
+    )
+    told = checked.join(firsts, position, "left").withColumn("outcome", outcome)
+    reason = F.when(F.col("outcome") == "rejected", F.col("reason")).when(
+        F.col("outcome") == "unmatched", F.col("car_problem")
     )
+    return told.withColumn("reason", reason).drop("status", "car_problem", "is_first")
 
 
 def duplicate_event_ids(decoded: DataFrame) -> DataFrame:

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetscope import schemas
-from fleetscope.functions import utc
+from fleetscope.functions import codec, utc
 from fleetscope.operators import alerts as A
+from fleetscope.operators import enrich as E
+from fleetscope.operators import quality as Q
 from fleetscope.plans import sql
+from fleetscope.plans.quality import VALIDATED_CTE
 from fleetscope.plans.readings import enriched
 from fleetscope.session import run_folder
+from fleetscope.sources import tables
 
 HISTORY_COLUMNS = [*schemas.ENRICHED_COLUMNS, "event_date"]
 
@@ -150,3 +154,65 @@ def alerts_history_query(
 ALERTS_HISTORY_QUERY_SQL = f"""WITH {sql.ENRICHED_CTE}
 SELECT {sql.ENRICHED_SELECT}, CAST(event_time AS DATE) AS event_date
 FROM enriched WHERE speed > 120 OR expected_gear <> gear OR rpm > 6000"""
+
+
+def load_clean_history(messages: DataFrame, dims: tables.Dimensions, history: str, quarantine: str) -> DataFrame:
+    """Load a readings topic into a clean enriched history, and account for every message.
+
+    ``history`` gets the enriched readings by event date, each event id once.
+    ``quarantine`` gets all other messages by date of arrival, with their raw text,
+    outcome and reason. Each run replaces the dates it covers, so a second run over
+    the same messages leaves both tables as they are. The messages per outcome are
+    printed. Returns one row per message with its outcome.
+    """
+    told = Q.with_outcome(messages, dims).withColumn("raw", codec.as_text(F.col("value"))).drop("value")
+    # Both tables and the report come from one pass over the topic.
+    told = told.withColumn("raw", F.when(F.col("outcome") != "loaded", F.col("raw"))).checkpoint()
+    loaded = told.where("outcome = 'loaded'")
+    write_dated(with_event_date(E.enrich(loaded.select(*schemas.READING_COLUMNS), dims)), history)
+    aside = told.where("outcome <> 'loaded'").withColumn("arrival_date", utc.utc_date(F.col("kafka_time")))
+    columns = ["kafka_partition", "kafka_offset", "kafka_time", "event_id", "outcome", "reason", "raw", "arrival_date"]
+    (
+        aside.select(*columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("arrival_date")
+        .parquet(quarantine)
+    )
+    for row in told.groupBy("outcome").count().orderBy("outcome").collect():
+        print(f"history load: {row['count']} messages {row['outcome']}")
+    event_date = F.when(F.col("outcome") == "loaded", utc.utc_date(F.col("event_time")))
+    return told.select(
+        "kafka_partition", "kafka_offset", "event_id", "outcome", "reason", event_date.alias("event_date")
+    )
+
+
+def clean_history_load(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame:
+    """What became of every message of the readings topic when it was loaded into a clean history."""
+    run = run_folder(spark, "clean_history")
+    dims = tables.read_dimensions(spark, folder)
+    for _ in range(runs):
+        outcomes = load_clean_history(
+            tables.read_messages(spark, folder), dims, f"{run}/history", f"{run}/quarantine"
+        )
+    return outcomes
+
+
+CLEAN_HISTORY_LOAD_SQL = f"""WITH {VALIDATED_CTE}, numbered AS (
+  SELECT *, CASE WHEN reason IS NULL THEN row_number() OVER (
+              PARTITION BY event_id, reason IS NULL ORDER BY kafka_time, kafka_partition, kafka_offset) END AS copy
+  FROM validated
+), told AS (
+  SELECT v.*, CASE WHEN c.car_id IS NULL THEN 'no_car' WHEN m.model_id IS NULL THEN 'unknown_model'
+                   WHEN k.color_id IS NULL THEN 'no_color' END AS problem
+  FROM numbered v LEFT JOIN cars c ON v.car_id = c.car_id LEFT JOIN car_models m ON c.model_id = m.model_id
+  LEFT JOIN car_colors k ON c.color_id = k.color_id
+), o AS (
+  SELECT *, CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN copy > 1 THEN 'repeat'
+                 WHEN problem IS NOT NULL THEN 'unmatched' ELSE 'loaded' END AS outcome
+  FROM told
+)
+SELECT kafka_partition, kafka_offset, event_id, outcome,
+       CASE outcome WHEN 'rejected' THEN reason WHEN 'unmatched' THEN problem END AS reason,
+       CASE WHEN outcome = 'loaded' THEN CAST(event_time AS DATE) END AS event_date
+FROM o"""

@@ -33,7 +33,7 @@ _PRESENT = " OR ".join(
     f"json_type(obj, '$.{c}') IS NULL OR json_type(obj, '$.{c}') = 'NULL'" for c in schemas.READING_COLUMNS
 )
 _TYPED_NULL = " OR ".join(f"{c} IS NULL" for c in schemas.READING_COLUMNS)
-_VALIDATED_CTE = f"""{sql.DECODED_CTE}, validated AS (
+VALIDATED_CTE = f"""{sql.DECODED_CTE}, validated AS (
   SELECT *, CASE
     WHEN value IS NULL THEN 'null_value'
     WHEN obj IS NULL THEN 'not_json_object'
@@ -44,7 +44,7 @@ _VALIDATED_CTE = f"""{sql.DECODED_CTE}, validated AS (
   FROM decoded
 )"""
 
-READING_VALIDATION_SQL = f"""WITH {_VALIDATED_CTE}
+READING_VALIDATION_SQL = f"""WITH {VALIDATED_CTE}
 SELECT kafka_partition, kafka_offset, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason
 FROM validated"""
 
@@ -97,7 +97,7 @@ def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_valid(spark, table)
 
 
-VALID_READINGS_SQL = f"""WITH {_VALIDATED_CTE}
+VALID_READINGS_SQL = f"""WITH {VALIDATED_CTE}
 SELECT kafka_partition, kafka_offset, kafka_time, event_id, event_time, car_id, speed, rpm, gear
 FROM validated WHERE reason IS NULL"""
 

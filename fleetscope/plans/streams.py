@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from fleetscope import schemas
@@ -23,7 +24,7 @@ from fleetscope.plans import sql
 from fleetscope.plans.readings import decoded, enriched
 from fleetscope.session import run_folder
 from fleetscope.sources import tables
-from fleetscope.sources.topics import Topic, read_batch, read_stream, run_to_end, stream_writer, write_batch
+from fleetscope.sources.topics import Start, Topic, read_batch, read_stream, run_to_end, stream_writer, write_batch
 from fleetscope.streaming import jobs, state
 
 _POSITION = ("kafka_partition", "kafka_offset", "kafka_time")
@@ -60,7 +61,7 @@ def run_enrichment(
     spark: SparkSession,
     folder: str,
     run: str,
-    starting: str | Mapping[int, int] = "earliest",
+    starting: Start = "earliest",
     source: Topic | None = None,
 ) -> Topic:
     """Run the enrichment stream over a folder's readings topic; return the enriched topic."""
@@ -98,6 +99,21 @@ def end_to_end_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _decoded_topic(spark, alert_topic)
 
 
+def live_alert_feed(
+    spark: SparkSession, folder: str, starting: Start = "earliest", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every alert of the readings topic from ``starting`` on, printed as it happens, with its broken rules."""
+    run = run_folder(spark, "live_alert_feed")
+    dims = tables.read_dimensions(spark, folder)
+    writer = jobs.alert_feed_job(
+        spark, _readings_topic(folder), dims, f"{run}/alerts", run, starting, max_files_per_trigger
+    )
+    run_to_end(writer)
+    fields = [f for f in schemas.TOPIC_RECORD.fields if f.name in ("kafka_partition", "kafka_offset")]
+    shape = T.StructType([*fields, *schemas.ENRICHED.fields, T.StructField("rules", T.ArrayType(T.StringType()))])
+    return _changelog(spark, f"{run}/alerts", spark.createDataFrame([], shape)).drop("batch_id")
+
+
 def topic_stream_source(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
     """Each message of the readings topic as text with its position, via a stream."""
     run = run_folder(spark, "topic_stream_source")
@@ -330,6 +346,12 @@ END_TO_END_ALERTS_SQL = (
     "WHERE speed > 120 OR expected_gear <> gear OR rpm > 6000"
 )
 
+LIVE_ALERT_FEED_SQL = f"""WITH {sql.ENRICHED_CTE}
+SELECT kafka_partition, kafka_offset, {sql.ENRICHED_SELECT},
+       list_filter([CASE WHEN speed > 120 THEN 'speeding' END, CASE WHEN expected_gear <> gear THEN 'wrong_gear' END,
+                    CASE WHEN rpm > 6000 THEN 'high_rpm' END], lambda r: r IS NOT NULL) AS rules
+FROM enriched WHERE speed > 120 OR expected_gear <> gear OR rpm > 6000"""
+
 STREAM_ALERTS_SQL = f"""WITH {sql.ENRICHED_LINES_CTE}
 SELECT {sql.ENRICHED_SELECT} FROM enriched_lines WHERE speed > 120 OR expected_gear <> gear OR rpm > 6000"""
 

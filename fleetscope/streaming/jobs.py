@@ -14,7 +14,7 @@ new snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from fleetscope.operators import metrics as M
 from fleetscope.operators.joins import BROADCAST_MAX_ROWS, lookup_join
 from fleetscope.session import work_root
 from fleetscope.sources.tables import Dimensions
-from fleetscope.sources.topics import Topic, read_stream, stream_writer
+from fleetscope.sources.topics import Start, Topic, read_stream, stream_writer
 
 #: The console's row limit when every row is to be shown.
 ALL_ROWS = 2**31 - 1
@@ -84,7 +84,7 @@ def enrichment_job(
     sink: Topic,
     dims: Dimensions,
     checkpoint: str,
-    starting: str | Mapping[int, int] = "earliest",
+    starting: Start = "earliest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
     known_hot_keys: DataFrame | None = None,
@@ -113,7 +113,7 @@ def alert_job(
     rpm_limit: int = rules.RPM_LIMIT,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
-    starting: str | Mapping[int, int] = "earliest",
+    starting: Start = "earliest",
 ) -> DataStreamWriter:
     """Enriched topic to alert topic: readings that break a driving rule.
 
@@ -132,6 +132,34 @@ def alert_stream(records: DataFrame, profiles: DataFrame, keep: tuple[str, ...]
     return A.alerts(enrich_stream(records, profiles, keep), **limits)
 
 
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch; the driver holds one partition at a time."""
+    for row in batch.toLocalIterator():
+        print(" ".join(f"{name}={value}" for name, value in row.asDict().items()))
+
+
+def alert_feed_job(
+    spark: SparkSession,
+    source: Topic,
+    dims: Dimensions,
+    output: str,
+    checkpoint: str,
+    starting: Start = "earliest",
+    max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataStreamWriter:
+    """Readings topic to the console: every alert as it happens, with the rules it breaks.
+
+    The alerts are also kept under ``output``, a folder for each micro-batch. A
+    batch repeated after a failure is printed again, but kept once.
+    """
+    records = read_stream(spark, source, checkpoint, starting, max_files_per_trigger, max_offsets_per_trigger)
+    position = ("kafka_partition", "kafka_offset")
+    alerts = alert_stream(records, registry_profiles(dims), keep=position)
+    feed = alerts.select(*position, *schemas.ENRICHED_COLUMNS, rules.broken_rules().alias("rules"))
+    return changelog_writer(feed, output, f"{checkpoint}/query", "append", on_batch=print_rows)
+
+
 def changelog_writer(
     result: DataFrame, path: str, checkpoint: str, output_mode: str, on_batch: Callable | None = None
 ) -> DataStreamWriter:

@@ -1,11 +1,9 @@
 """A keyed table of each car's latest reading, merged from every micro-batch.
 
-The table is kept as Parquet versions ``<table>/version=N``, one per
-committed micro-batch N. Merging batch N reads the newest version below N,
-combines it with the batch (latest reading wins, reading counts add up) and
-overwrites ``version=N``. A batch replayed after a failure therefore
-produces the same version again and is never counted twice. Readers take the
-newest version.
+The table is kept in versions, one per committed micro-batch. Merging batch N
+reads the newest complete version below N, combines it with the batch (latest
+reading wins, reading counts add up) and writes version N. A batch replayed after
+a failure therefore produces the same version again and is never counted twice.
 
 Each merge rewrites the table, which holds one row per car: the cost grows
 with the fleet, not with the readings.
@@ -15,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from fleetscope.streaming.versions import newest_version, read_version, write_version
 
 # Order that decides which reading is latest: event time, then arrival,
 # then topic position.
@@ -33,24 +32,9 @@ def batch_state(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
-
-
 def read_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of the table (below ``before`` if given)."""
-    versions = _versions(spark, table)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col("version") == newest).select(*STATE_COLUMNS)
+    """The newest complete version of the table (below ``before`` if given)."""
+    return read_version(spark, table, newest_version(spark, table, before))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -68,7 +52,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
             F.greatest(F.col("last"), F.col("old_last")).alias("last"),
             (F.coalesce(F.col("n_readings"), F.lit(0)) + F.coalesce(F.col("old_n"), F.lit(0))).alias("n_readings"),
         )
-    merged.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+    write_version(merged.select(*STATE_COLUMNS), table, batch_id)
 
 
 def current_view(state: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
+from fleetscope.plans.history import load_clean_history
 from fleetscope.sources import tables
-from fleetscope.sources.topics import Topic, read_batch, run_to_end
+from fleetscope.sources.topics import Topic, read_batch, read_stream, run_to_end, stream_writer, write_batch
 from fleetscope.streaming import jobs
 
 
@@ -96,3 +98,56 @@ def test_alert_stream_over_old_topic_accepts_fractional_gear(spark, small):
     batch = A.alerts(E.decode_enriched(lines))
     strict = A.alerts(E.decode_enriched(lines, strict_expected_gear=True))
     assert batch.count() > strict.count()
+
+
+def test_alert_feed_from_a_time_over_batches_and_a_restart(spark, small, capsys):
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    records = tables.read_messages(spark, small).cache()
+    since = records.agg(F.expr("percentile_approx(unix_micros(kafka_time), 0.5)")).first()[0]
+    start = dt.datetime.fromtimestamp(since / 1e6, dt.timezone.utc)
+    dims = tables.read_dimensions(spark, small)
+    printed = 0
+    # Even offsets are there at the start; the second run names another start, which no longer counts.
+    for part, starting in ((0, start), (1, "earliest")):
+        _split_topic(spark, small, f"{scratch}/topic", 3, F.col("kafka_offset") % 2 == part)
+        topic = Topic.records(f"{scratch}/topic")
+        run_to_end(jobs.alert_feed_job(spark, topic, dims, f"{scratch}/alerts", f"{scratch}/cp", starting, 1))
+        printed += capsys.readouterr().out.count("rules=[")
+    kept = spark.read.parquet(f"{scratch}/alerts")
+    assert kept.select("batch_id").distinct().count() >= 6
+    first = records.where((F.col("kafka_time") >= F.lit(start)) & (F.col("kafka_offset") % 2 == 0))
+    first = first.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first"))
+    expected = A.alerts(E.enrich(E.decode_readings(records, ("kafka_partition", "kafka_offset")), dims))
+    expected = expected.join(first, "kafka_partition").where("kafka_offset >= first")
+    _same(kept.select("kafka_partition", "kafka_offset"), expected.select("kafka_partition", "kafka_offset"))
+    assert printed == kept.count() == kept.where("size(rules) > 0").count() > 0
+
+
+def test_lines_start_after_the_files_that_are_there(spark):
+    scratch = tempfile.mkdtemp(prefix="lines-")
+    topic = Topic.lines(f"{scratch}/topic")
+
+    def run() -> set[str]:
+        lines = read_stream(spark, topic, f"{scratch}/cp", "latest")
+        run_to_end(stream_writer(lines, Topic.lines(f"{scratch}/out"), f"{scratch}/cp/query"))
+        return {r["value"] for r in read_batch(spark, Topic.lines(f"{scratch}/out")).collect()}
+
+    write_batch(spark.createDataFrame([("old",)], "value string"), topic)
+    assert run() == set()
+    write_batch(spark.createDataFrame([("new",)], "value string"), topic)
+    assert run() == {"new"}
+    with pytest.raises(ValueError, match="no offsets or times"):
+        read_stream(spark, topic, f"{scratch}/other", {0: 5})
+
+
+def test_a_second_load_leaves_the_clean_history_as_it_is(spark, small):
+    scratch = tempfile.mkdtemp(prefix="history-")
+    messages, dims = tables.read_messages(spark, small), tables.read_dimensions(spark, small)
+    paths = f"{scratch}/history", f"{scratch}/quarantine"
+    outcomes = load_clean_history(messages, dims, *paths)
+    before = [spark.read.parquet(p).checkpoint() for p in paths]
+    load_clean_history(messages, dims, *paths)
+    for table, path in zip(before, paths):
+        _same(table, spark.read.parquet(path))
+    assert before[0].count() == before[0].select("event_id").distinct().count() == outcomes.where("outcome = 'loaded'").count()
+    assert before[1].count() == messages.count() - before[0].count()
