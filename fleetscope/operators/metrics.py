@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -330,3 +331,26 @@ def first_alert_per_rule(readings: DataFrame, dims: Dimensions) -> DataFrame:
         .select("car_id", "r.rule", "r.first_event_time", "r.n_times")
         .where(F.col("n_times") > 0)
     )
+
+
+def subtotals(alerts: DataFrame, dims: Dimensions, by: Sequence[str], **join_options) -> DataFrame:
+    """Alerts, their cars and top speed for every combination of ``by``, down to the grand total.
+
+    ``by`` names columns of the alerts or of the cars' profiles. ``level`` lists the
+    columns that a row is about; the others are null, as are unknown values within a
+    level. Alerts are first counted per car. All levels come from those few rows, each
+    with its cars still apart, so that cars are counted without a distinct count.
+    """
+    own = [c for c in by if c in alerts.columns]
+    counts = [F.count(F.lit(1)).alias("n_alerts"), F.max("speed").alias("max_speed")]
+    cars = per_car(alerts, dims, own, counts, **join_options)
+    sets = [[*chosen, "car_id"] for size in range(len(by) + 1) for chosen in combinations(by, size)]
+    inside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in by]
+    per_level = cars.groupingSets([[F.col(c) for c in s] for s in sets], *by, "car_id").agg(
+        F.array_join(F.array_compact(F.array(*inside)), ",").alias("level"),
+        F.sum("n_alerts").alias("n_alerts"),
+        F.max("max_speed").alias("max_speed"),
+    )
+    return per_level.groupBy("level", *by).agg(
+        F.sum("n_alerts").alias("n_alerts"), F.count(F.lit(1)).alias("n_cars"), F.max("max_speed").alias("max_speed")
+    )

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetscope.functions import rules
+from fleetscope.functions import rules, utc
 from fleetscope.operators import alerts as A
 from fleetscope.operators import metrics as M
 from fleetscope.operators.enrich import with_expected_gear
+from fleetscope.operators.ranking import with_ranks
 from fleetscope.operators.summaries import summarise
 from fleetscope.plans import sql
 from fleetscope.plans.readings import decoded, enriched
+from fleetscope.session import work_root
 from fleetscope.sources.tables import Dimensions, read_dimensions
 
 _METRICS_SQL = """count(*) AS n_alerts,
@@ -88,6 +91,53 @@ SELECT driver_id, count(DISTINCT car_id) AS n_cars, count(*) AS n_readings,
 FROM enriched GROUP BY driver_id"""
 
 
+def driver_safety_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's place among all others by share of alerting readings; fewer alerts rank first."""
+    work_root(spark)
+    drivers = M.per_driver(*_readings(spark, folder)).where("driver_id is not null")
+    # An exact fraction: equal shares tie, and no others.
+    share = F.col("n_alerts").cast("decimal(18,0)") / F.col("n_readings").cast("decimal(18,0)")
+    ranked = with_ranks(drivers, share, lambda df: df.checkpoint())
+    others = F.col("n_below") + F.col("n_above") + F.col("n_equal") - 1
+    return ranked.select(
+        "driver_id",
+        "n_readings",
+        "n_alerts",
+        "alert_share",
+        (F.col("n_below") + 1).alias("safety_rank"),
+        F.when(others > 0, 100 * F.col("n_above") / others).alias("safety_percentile"),
+    )
+
+
+DRIVER_SAFETY_RANKING_SQL = f"""WITH d AS ({ALERTS_PER_DRIVER_SQL})
+SELECT driver_id, n_readings, n_alerts, alert_share, rank() OVER (ORDER BY alert_share) AS safety_rank,
+       100 * (count(*) OVER () - count(*) OVER (ORDER BY alert_share)) / nullif(count(*) OVER () - 1, 0)
+         AS safety_percentile
+FROM d WHERE driver_id IS NOT NULL"""
+
+
+def alert_report_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts, cars and top speed by brand, model, color and day, in every combination."""
+    readings, dims = _readings(spark, folder)
+    alerts = A.alerts(readings).withColumn("day", utc.utc_date(F.col("event_time")))
+    report = M.subtotals(alerts, dims, ["brand_name", "model_name", "color_name", "day"])
+    return report.select(
+        "level", "brand_name", "model_name", "color_name", "day", "n_alerts", "n_cars", "max_speed"
+    )
+
+
+ALERT_REPORT_SUBTOTALS_SQL = f"""WITH {sql.ENRICHED_CTE}, a AS (
+  SELECT *, CAST(event_time AS DATE) AS day FROM enriched WHERE {_ALERT_FILTER}
+)
+SELECT array_to_string(list_filter([
+         CASE WHEN grouping(brand_name) = 0 THEN 'brand_name' END, CASE WHEN grouping(model_name) = 0 THEN 'model_name' END,
+         CASE WHEN grouping(color_name) = 0 THEN 'color_name' END, CASE WHEN grouping(day) = 0 THEN 'day' END],
+         lambda c: c IS NOT NULL), ',') AS level,
+       brand_name, model_name, color_name, day,
+       count(*) AS n_alerts, count(DISTINCT car_id) AS n_cars, max(speed) AS max_speed
+FROM a GROUP BY CUBE (brand_name, model_name, color_name, day) HAVING count(*) > 0"""
+
+
 def alerts_per_car_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and rule hits per car and UTC day, for daily driver reports."""
     return M.per_car_day(*_readings(spark, folder))

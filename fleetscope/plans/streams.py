@@ -26,6 +26,7 @@ from fleetscope.session import run_folder
 from fleetscope.sources import tables
 from fleetscope.sources.topics import Start, Topic, read_batch, read_stream, run_to_end, stream_writer, write_batch
 from fleetscope.streaming import jobs, state
+from fleetscope.streaming.silence import CHANGES, silence_job
 
 _POSITION = ("kafka_partition", "kafka_offset", "kafka_time")
 
@@ -338,6 +339,15 @@ def car_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return state.current_view(current)
 
 
+def car_silence_watch(
+    spark: SparkSession, folder: str, silence: str = "24 hours", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Cars that sent nothing for longer than ``silence``, and when they came back."""
+    run = run_folder(spark, "car_silence_watch")
+    run_to_end(silence_job(spark, _readings_topic(folder), run, silence, "earliest", max_files_per_trigger))
+    return _changelog(spark, f"{run}/changes", spark.createDataFrame([], CHANGES)).drop("batch_id")
+
+
 # Reference SQL: each stream, run to the end, equals these batch results.
 STREAM_ENRICHMENT_SQL = f"WITH {sql.ENRICHED_CTE} SELECT {sql.ENRICHED_SELECT} FROM enriched"
 
@@ -403,3 +413,15 @@ STREAM_TRIP_SESSIONS_SQL = f"""WITH {sql.FLAGGED_CTE}, l AS (
 SELECT car_id, min(event_time) AS trip_start, max(event_time) AS trip_end, count(*) AS n_readings,
        max(speed) AS max_speed, count(*) FILTER (WHERE is_alert) AS n_alerts
 FROM s GROUP BY car_id, trip"""
+
+CAR_SILENCE_WATCH_SQL = f"""WITH {sql.DECODED_CTE}, s AS (
+  SELECT car_id, kafka_time AS last_seen, lead(kafka_time) OVER (PARTITION BY car_id ORDER BY kafka_time) AS next_seen,
+         max(kafka_time) OVER () AS now
+  FROM (SELECT car_id, kafka_time FROM decoded)
+), gaps AS (
+  SELECT * FROM s
+  WHERE car_id IS NOT NULL AND last_seen + INTERVAL 24 HOUR < coalesce(next_seen, now)
+)
+SELECT car_id, 'silent' AS change, last_seen + INTERVAL 24 HOUR AS changed_at, last_seen FROM gaps
+UNION ALL
+SELECT car_id, 'returned', next_seen, last_seen FROM gaps WHERE next_seen IS NOT NULL"""

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from fleetscope import schemas
 from fleetscope.operators import alerts as A
 from fleetscope.operators import enrich as E
+from fleetscope.plans import streams
 from fleetscope.plans.history import load_clean_history
 from fleetscope.sources import tables
 from fleetscope.sources.topics import Topic, read_batch, read_stream, run_to_end, stream_writer, write_batch
 from fleetscope.streaming import jobs
+from fleetscope.streaming.silence import silence_job
 
 
 def _same(left, right):
@@ -151,3 +153,17 @@ def test_a_second_load_leaves_the_clean_history_as_it_is(spark, small):
         _same(table, spark.read.parquet(path))
     assert before[0].count() == before[0].select("event_id").distinct().count() == outcomes.where("outcome = 'loaded'").count()
     assert before[1].count() == messages.count() - before[0].count()
+
+
+def test_silences_do_not_depend_on_the_micro_batches(spark, small):
+    scratch = tempfile.mkdtemp(prefix="silence-")
+    records = tables.read_messages(spark, small).cache()
+    cuts = records.selectExpr("percentile_approx(unix_micros(kafka_time), array(0.2, 0.5, 0.7)) AS q").first()["q"]
+    for i, (low, high) in enumerate(zip([0, *cuts], [*cuts, 2**62])):
+        part = records.where(f"unix_micros(kafka_time) > {low} and unix_micros(kafka_time) <= {high}")
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        if i in (1, 3):
+            run_to_end(silence_job(spark, Topic.records(f"{scratch}/topic"), f"{scratch}/watch", max_files_per_trigger=1))
+    split = spark.read.parquet(f"{scratch}/watch/changes").drop("batch_id")
+    assert split.count() > 0
+    _same(split, streams.car_silence_watch(spark, small))
