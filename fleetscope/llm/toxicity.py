@@ -194,11 +194,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1, nulls ignored) of the
     documents to learn from; at most ``max_per_class`` of each class are used.
     Null and empty texts have an evidence of 0, which the fitted curve scores
-    like any other. Without labelled texts of both classes every score is 0.
+    like any other. A quarter of the labelled documents is set aside for the curve;
+    where one part or the other lacks a class, all of them serve for both. Without
+    labelled texts of both classes every score is 0. Repeated documents each get
+    their row, and an empty table gives none.
     """
     texts = text_bytes(docs)
     sample = saved(fitting_sample(texts, labels, max_per_class))
     ordinary, toxic = class_counts(sample.where("fold <> 0"))
+    if not ordinary or not toxic:
+        ordinary, toxic = class_counts(sample)
     if not ordinary or not toxic:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
     evidence = Evidence(ordinary, toxic, shared_counts(texts))
@@ -208,7 +213,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_
     def weigh():
         return lambda rows: [(model.value(words(text)),) for text in rows]
 
-    held = map_column(sample.where("fold = 0").select("toxic", "text"), "text", "x double", weigh).toPandas()
+    weighed = map_column(sample.select("toxic", "fold", "text"), "text", "x double", weigh).toPandas()
+    held = weighed[weighed["fold"] == 0]
+    if held["toxic"].nunique() < 2:
+        held = weighed
     slope, intercept = logistic(held["x"].to_numpy(float), held["toxic"].to_numpy(float))
     chance = 1 / (1 + F.exp(-(F.col("x") * slope + intercept)))
     return map_column(texts, "text", "x double", weigh).select("doc_id", chance.alias("score"))
