@@ -86,7 +86,10 @@ def history_windows(
     alerts = readings.where(F.col("event_time").isNotNull() & rules.any_rule(**limits))
     steps = alerts.withColumn("step", F.timestamp_micros(t - F.pmod(t, F.lit(step))))
     counted = summarise(steps, dims, ["step", *by], alert_metrics(**limits))
-    window = F.window("step", size, slide) if slide else F.window("step", size)
+    if not slide:
+        end = F.timestamp_micros(F.unix_micros("step") + step)
+        return counted.select(F.col("step").alias("window_start"), end.alias("window_end"), *by, *METRIC_COLUMNS)
+    window = F.window("step", size, slide)
     combined = [(F.sum if name.startswith("n_") else F.max)(name).alias(name) for name in METRIC_COLUMNS]
     return counted.groupBy(window.alias("window"), *by).agg(*combined).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *by, *METRIC_COLUMNS

@@ -1,9 +1,10 @@
 """Summaries of enriched readings that aggregate before the registry join.
 
-A summary by brand, color or driver does not need its readings enriched one by
-one. Readings are first aggregated per car, and only those few rows meet the
-registry. The readings are therefore never shuffled for the join, however large
-the registry, and a car that sends a third of all messages costs one row a task.
+A registry that may be broadcast is joined at once, without moving a reading. With
+a larger one, a summary by brand, color or driver does not need its readings
+enriched one by one: they are first aggregated per car, and only those few rows meet
+the registry. The readings are therefore never shuffled for the join, and a car that
+sends a third of all messages costs one row a task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators.enrich import car_profiles
-from fleetscope.operators.joins import lookup_join
+from fleetscope.operators.joins import BROADCAST_MAX_ROWS, lookup_join
 from fleetscope.sources.tables import Dimensions
 
 #: How partial results are combined, by the first part of their name.
@@ -47,6 +48,10 @@ def summarise(
     ``max_`` and ``first_`` keep the largest and the earliest. ``over_cars`` are
     further aggregates over the cars' rows, such as a distinct count of cars.
     """
+    rows = join_options.setdefault("dim_rows", dims.sizes()["profiles_bound"])
+    if rows <= join_options.get("broadcast_max_rows", BROADCAST_MAX_ROWS):
+        joined = lookup_join(readings, car_profiles(dims), "car_id", **join_options)
+        return joined.groupBy(*by).agg(*aggregates, *over_cars)
     own = [c for c in by if c in readings.columns and c != "car_id"]
     cars = per_car(readings, dims, own, aggregates, **join_options)
     known = {"car_id", *own, "driver_id", "brand_name", "model_name", "color_name"}

@@ -43,14 +43,15 @@ def publish_readings(
 ) -> None:
     """One reading per car per tick, published as keyless JSON messages, one publish per tick.
 
-    The distinct car ids are computed once and kept, in about one partition
-    per million cars; each publish is then a narrow job over them that
-    writes one file per partition.
+    The distinct car ids are computed once and kept, in one partition per core or
+    more; each publish is then a narrow job on all cores that writes one file per
+    partition.
     """
     distinct_ids = cars.select("car_id").distinct()
     n_cars = distinct_ids.count()
-    parts = max(1, -(-n_cars // ROWS_PER_PUBLISH_FILE))
-    car_ids = distinct_ids.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(1, min(cores, n_cars), -(-n_cars // ROWS_PER_PUBLISH_FILE))
+    car_ids = distinct_ids.repartition(parts, "car_id").persist(StorageLevel.MEMORY_AND_DISK)
     car_ids.count()
     for tick in range(ticks):
         rows = synthetic.readings_for_ticks(car_ids, [tick], start, tick_length, seed)
