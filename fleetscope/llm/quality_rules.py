@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.texts import map_column, table, text_bytes
+from fleetscope.llm.texts import map_column, table, text_bytes, with_other_columns
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\f\r"
@@ -101,14 +101,21 @@ def passes(policy: str, failed: str = "failed") -> Column:
 
 
 def keep_good(docs: DataFrame, policy: str) -> DataFrame:
-    """The rows of ``docs`` that break no rule of ``policy``, all columns unchanged."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    schema = ", ".join(f"_{name} long" for name in NAMES)
-    measured = map_column(
-        docs.withColumn("_text", text), "_text", schema, lambda: lambda texts: [measure(t) for t in texts]
-    )
-    failed = failed_rules({name: F.col(f"_{name}") for name in NAMES})
-    return measured.withColumn("_failed", failed).where(passes(policy, "_failed")).select(*docs.columns)
+    """The rows of ``docs`` that break no rule of ``policy``, all columns unchanged.
+
+    Repeated rows are judged one by one; an empty table stays empty.
+    """
+
+    def good(rows: DataFrame) -> DataFrame:
+        text = F.coalesce("text", F.lit("")).cast("binary")
+        schema = ", ".join(f"{name} long" for name in NAMES)
+        measured = map_column(
+            rows.withColumn("measured", text), "measured", schema, lambda: lambda texts: [measure(t) for t in texts]
+        )
+        failed = failed_rules({name: F.col(name) for name in NAMES})
+        return measured.withColumn("failed", failed).where(passes(policy, "failed"))
+
+    return with_other_columns(docs, good)
 
 
 def ablation(rows: DataFrame, policy: str) -> DataFrame:
@@ -139,6 +146,7 @@ def ablation(rows: DataFrame, policy: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failure bits and verdict for every document."""
-    return ledger(table(spark, folder, "documents")).select(
-        "*", (~passes("base")).alias("base_failed"), passes("v1").alias("kept")
-    )
+    rows = ledger(table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rest = [c for c in rows.columns if c not in first]
+    return rows.select(*first, (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), *rest)

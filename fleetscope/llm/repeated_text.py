@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import bloom
-from fleetscope.llm.texts import map_column, saved, table, text_bytes
+from fleetscope.llm.texts import map_column, saved, table, text_bytes, with_length, with_other_columns
 
 LENGTH = 50
 GRAM = 16
@@ -405,13 +405,11 @@ def deduplicate_text(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated text taken out of ``text``, and ``n_chars`` to match.
 
     A character is removed only when all of its bytes are. All columns and rows
-    stay; null texts stay null.
+    stay, also repeated ones; null texts stay null, and an empty table stays empty.
     """
 
-    def cut(row: dict) -> tuple[str | None]:
+    def cut(row: dict) -> tuple[str]:
         text, runs = row["text"], []
-        if text is None:
-            return (None,)
         for start, end in merged(row["spans"]):
             while start < end and text[start] & 0xC0 == 0x80:
                 start += 1
@@ -420,11 +418,14 @@ def deduplicate_text(docs: DataFrame) -> DataFrame:
             runs.append([start, end])
         return (without(text, runs).decode("utf-8", "replace"),)
 
-    texts = with_spans(docs.withColumn("text", F.col("text").cast("binary")))
-    cleaned = map_column(texts, "marked", "text string", lambda: lambda rows: [cut(r) for r in rows])
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    def clean(rows: DataFrame) -> DataFrame:
+        texts = rows.withColumns(
+            {"missing": F.col("text").isNull(), "text": F.coalesce("text", F.lit("")).cast("binary")}
+        )
+        cleaned = map_column(with_spans(texts), "marked", "text string", lambda: lambda rows: [cut(r) for r in rows])
+        return cleaned.withColumn("text", F.when(~F.col("missing"), F.col("text")))
+
+    return with_length(with_other_columns(docs, clean))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

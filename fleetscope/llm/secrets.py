@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.texts import map_column, table, text_bytes
+from fleetscope.llm.texts import map_column, table, text_bytes, with_length, with_other_columns
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -30,11 +32,14 @@ KINDS = ("assign", "access", "hex", "literal")
 
 #: A name, an assignment sign, and a quoted or bare value.
 PAIR = re.compile(
-    r"""(?<![\w.$-])["']?([A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
+    r"""(?<![\w.$-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;#(){}\[\]]+))"""
 )
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?")
 
+#: Words of a name, by signs or by capital letters.
+NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+
 #: Parts of a name and how strongly each says that its value is secret.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0,
@@ -50,6 +55,19 @@ PEM_KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY")
 SPANS = "spans array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+def names_end_with(name: str, part: str) -> bool:
+    """Whether a word of ``name``, with those before it, ends with ``part``.
+
+    ``dbApiKey`` and ``tokens_old`` have one that does; ``tokenizer`` has none.
+    """
+    so_far = ""
+    for word in NAME_WORDS.findall(name):
+        so_far += word.lower()
+        if so_far.endswith((part, f"{part}s")):
+            return True
+    return False
+
+
 def literal_score(name: str, literal: str) -> float:
     """0 to 1: how likely ``literal`` is a secret, given the name that holds it.
 
@@ -57,8 +75,7 @@ def literal_score(name: str, literal: str) -> float:
     """
     if PEM_KEY.search(literal):
         return 1.0
-    flat = re.sub(r"[^a-z]", "", name.lower())
-    named = max((w for part, w in SENSITIVE.items() if part in flat), default=0.0)
+    named = max((w for part, w in SENSITIVE.items() if names_end_with(name, part)), default=0.0)
     if not named or len(literal) < 6 or literal.lower() in PLACEHOLDERS:
         return 0.0
     if " " in literal and named < PHRASE_STRENGTH:
@@ -108,9 +125,11 @@ def scan(data: bytes) -> list[tuple[str, int, int, float]]:
     if digits:
         spans += [("hex", *m.span(), 1.0) for m in HEX.finditer(text)]
     if assigns:
-        base = list(spans)
+        # A literal inside another span is told by that span's start and the furthest end so far.
+        starts = sorted(x[1] for x in spans)
+        ends = list(accumulate((x[2] for x in sorted(spans, key=lambda x: x[1])), max))
         spans += [
-            x for x in assigned_literals(text) if not any(b[1] <= x[1] and x[2] <= b[2] for b in base)
+            x for x in assigned_literals(text) if not (n := bisect_right(starts, x[1])) or ends[n - 1] < x[2]
         ]
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
@@ -133,7 +152,8 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with the text of every found span replaced by ``mask``.
 
     All columns stay; ``n_chars``, where there is one, is brought up to date.
-    Overlapping spans are replaced together. A null text stays null.
+    Overlapping spans are replaced together. A null text stays null, repeated rows are
+    each scanned, and an empty table stays empty.
     """
 
     def clean(data: bytes | None) -> str | None:
@@ -146,15 +166,11 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             at = max(at, end)
         return "".join([*out, text[at:]])
 
-    cleaned = map_column(
-        docs.withColumn("text", F.col("text").cast("binary")),
-        "text",
-        "text string",
-        lambda: lambda texts: [(clean(text),) for text in texts],
-    )
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    def masked(rows: DataFrame) -> DataFrame:
+        texts = rows.withColumn("text", F.col("text").cast("binary"))
+        return map_column(texts, "text", "text string", lambda: lambda texts: [(clean(text),) for text in texts])
+
+    return with_length(with_other_columns(docs, masked))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +187,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "literal")
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "literal"],
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        count("literal").alias("n_literal"),
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm import bloom
 from fleetscope.llm.components import components
-from fleetscope.llm.texts import map_column, saved, table, text_bytes
+from fleetscope.llm.texts import map_column, saved, table, text_bytes, with_other_columns
 
 #: Words in a shingle, unless a caller gives another number.
 WORDS = 3
@@ -346,10 +346,10 @@ def similar_groups(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT
 def keep_one_of_each(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
 
-    All columns stay, and so does every row whose id is kept.
+    All columns stay, and so does every row whose id is kept. An empty table stays empty.
     """
     others = saved(similar_groups(docs, n_words, percent).where("component_id <> doc_id").select("doc_id"))
-    return bloom.without(docs, others, "doc_id")
+    return with_other_columns(docs, lambda rows: bloom.without(rows, others, "doc_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

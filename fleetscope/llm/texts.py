@@ -63,6 +63,26 @@ def map_column(
     return ordered.mapInArrow(run, fields)
 
 
+def with_other_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to ``doc_id`` and ``text``, with the other columns kept beside them.
+
+    They pass through in one struct, so that no name of theirs can clash with a
+    column that ``change`` adds.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    fields = [F.col(f"`{c}`") for c in others] or [F.lit(True).alias("none")]
+    changed = change(docs.select("doc_id", "text", F.struct(*fields).alias("others")))
+    kept = {c: F.col(f"others.`{c}`").alias(c) for c in others}
+    return changed.select(*[kept.get(c, F.col(c)) for c in docs.columns])
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, where there is one, brought up to date."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there.
 
