@@ -10,90 +10,30 @@ rests are cut into powers of two, which fill sequences exactly.
 
 from __future__ import annotations
 
-import os
 import struct
 from bisect import bisect_right
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetscope.llm.byte_tokens import BYTE_TO_CHAR, REMEMBERED
-from fleetscope.llm.texts import map_column, saved, table, text_bytes
+from fleetscope.llm.texts import saved, table
+from fleetscope.llm.word_tokens import END_ID, id_code, read_tokenizer, token_ids
 
 SIZE = 2048
-END_ID = 1
 #: Padding that a sequence may have, as a share of its size.
 SLACK = 0.01
 #: Parts in which the rests of one length are ranked.
 SALTS = 64
 
-#: Words of texts below U+0100. The tokenizer takes U+001C to U+001F as signs, not as white space.
-WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\p{L}\p{N}]+")
-
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
 
 
-class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space, part by part.
-
-    No token reaches across white space, so each distinct part is encoded once.
-    """
-
-    def __init__(self, tokenizer: str, code: str):
-        self.code = code
-        self.whole = Tokenizer.from_str(tokenizer)
-        self.whole.encode_special_tokens = True
-        self.model = self.whole.model
-        self.parts: dict[bytes, bytes] = {}
-        self.words: dict[str, list[int]] = {}
-
-    def word(self, word: str) -> list[int]:
-        mapped = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_TO_CHAR)
-        return [token.id for token in self.model.tokenize(mapped)]
-
-    def part(self, data: bytes) -> bytes:
-        text = data.decode("utf-8", "replace")
-        if max(text) >= "Ā":
-            ids = self.whole.encode(text, add_special_tokens=False).ids
-        else:
-            ids = []
-            for word in WORD_PATTERN.findall(text.lower()):
-                if word not in self.words:
-                    self.words[word] = self.word(word)
-                ids += self.words[word]
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
-
-    def encode(self, data: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian integers of the type ``code``."""
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-            self.words.clear()
-        known, parts = self.parts, data.split()
-        try:
-            return b"".join([known[x] for x in parts])
-        except KeyError:
-            for x in set(parts).difference(known):
-                known[x] = self.part(x)
-            return b"".join([known[x] for x in parts])
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-def id_code(tokenizer: str, end_id: int) -> str:
-    """The smaller of two integer types, ``H`` and ``I``, that holds all ids."""
-    highest = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
-    return "H" if highest < 1 << 16 else "I"
-
-
 def powers(length: int) -> list[int]:
     """The powers of two that sum to ``length``, largest first."""
     return [1 << i for i in reversed(range(length.bit_length())) if length >> i & 1]
@@ -183,22 +123,11 @@ def pack(
     Repeated rows are packed once each; other columns are not read, and an empty
     table gives no pieces.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     # Ids are stored and shuffled in two bytes where the vocabulary allows it.
     code = id_code(tokenizer, end_id)
-    end = struct.pack(f"<{code}", end_id)
-
-    def prepare():
-        key = hash((shared.value, code))
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = WordEncoder(shared.value, code)
-        encoder = _encoders[key]
-        return lambda texts: [(encoder.encode(text) + end,) for text in texts]
-
     cuts = saved(
-        map_column(text_bytes(docs), "text", "ids binary", prepare)
-        .withColumn("doc_tokens", F.expr(f"length(ids) div {len(end)}"))
+        token_ids(docs, tokenizer, code, end_id)
+        .withColumn("doc_tokens", F.expr(f"length(ids) div {struct.calcsize(code)}"))
         .withColumn("n_full", F.expr(f"doc_tokens div {size}"))
         .withColumn("length", F.col("doc_tokens") % size)
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
@@ -247,13 +176,6 @@ def pack(
     return ranked.mapInPandas(place, PIECES)
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON; by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with checksums of the ids."""
     pieces = pack(table(spark, folder, "documents"), read_tokenizer())

@@ -13,10 +13,7 @@ sum over the files before, for which readers fetch one narrow column only.
 from __future__ import annotations
 
 import math
-import re
-import struct
 from collections.abc import Iterator
-from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -24,132 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.packing import END_ID, WordEncoder, id_code, read_tokenizer
-from fleetscope.llm.texts import saved, table, text_bytes
+from fleetscope.llm.texts import saved, table
+from fleetscope.llm.word_tokens import END_ID, id_code, read_tokenizer, sliced, token_ids
 from fleetscope.session import run_folder
 
-#: Bytes of text whose parts are encoded together.
-CHUNK_BYTES = 4 << 20
-#: Encoded words that a task remembers, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 #: Ids in one file: small corpora are still written by several tasks, large ones in large files.
 FEWEST_IDS, MOST_IDS = 1 << 20, 1 << 27
 
-#: Kinds of the characters below U+0100. Texts with others are split by the same rules in a pattern.
-WHITE, LETTER, NUMBER, SIGN = range(4)
-KINDS = np.array(
-    [
-        WHITE if c in "\t\n\v\f\r \x85\xa0" else {"L": LETTER, "N": NUMBER}.get(category(c)[0], SIGN)
-        for c in map(chr, range(256))
-    ],
-    np.uint8,
-)
-#: What an apostrophe takes along as a word of its own.
-ENDINGS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
-SPACES = re.compile(r"[\t-\r ]+")
-
 #: For each control byte, the lengths of the four numbers it stands for, lowest bits first.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 #: For each length, the bits of a number that belong to it.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def chunks(texts: list[bytes], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
-    """``texts`` in lists of about ``size`` bytes; a longer text is a list of its own."""
-    chunk, held = [], 0
-    for text in texts:
-        if chunk and held + len(text) > size:
-            yield chunk
-            chunk, held = [], 0
-        chunk.append(text)
-        held += len(text)
-    if chunk:
-        yield chunk
-
-
-def find_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a lower-case Latin-1 text start, and which bytes are no white space."""
-    data = np.frombuffer(text, np.uint8)
-    kinds = KINDS[data]
-    starts = np.ones(len(data), bool)
-    starts[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == NUMBER)
-    lone = np.flatnonzero((data[:-1] == ord("'")) & starts[:-1] & (kinds[1:] == LETTER))
-    for at in lone.tolist():
-        for ending in ENDINGS:
-            if text.startswith(ending, at):
-                starts[at + 1] = False
-                starts[at + len(ending) : at + len(ending) + 1] = True
-                break
-    return starts, kinds != WHITE
-
-
-class CorpusEncoder:
-    """Encodes many texts at once: each distinct word of a chunk only once."""
-
-    def __init__(self, tokenizer: str, code: str):
-        self.single, self.code = WordEncoder(tokenizer, code), code
-        self.known: dict[bytes, bytes] = {}
-
-    def word(self, word: bytes) -> bytes:
-        """The ids of a word in Latin-1."""
-        ids = self.known.get(word)
-        if ids is None:
-            found = self.single.word(word.decode("latin-1"))
-            ids = struct.pack(f"<{len(found)}{self.code}", *found)
-            if len(word) <= REMEMBERED_LENGTH:
-                self.known[word] = ids
-        return ids
-
-    def narrow(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of lower-case texts in Latin-1."""
-        text = b"\n".join(texts)
-        starts, visible = find_words(text)
-        first, kept = np.flatnonzero(starts & visible), np.frombuffer(text, np.uint8)[visible]
-        offsets = np.append(np.flatnonzero(starts[visible]), len(kept))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(kept)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(first), buffers).dictionary_encode()
-        distinct = [self.word(x) for x in words.dictionary.to_pylist()]
-        joined = pa.array(distinct, pa.large_binary()).take(words.indices)
-        _, places, data = joined.buffers()
-        if not len(first):
-            return [b""] * len(texts)
-        text_ends = np.cumsum([len(t) + 1 for t in texts])
-        ends = np.frombuffer(places, np.int64)[np.searchsorted(first, [0, *text_ends])]
-        data = memoryview(data)
-        return [bytes(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-
-    def wide(self, text: str) -> bytes:
-        """The ids of any text. Parts with characters from U+0100 on go to the whole tokenizer."""
-        parts = [p for p in SPACES.split(text) if p]
-        new = {p: self.single.part(p.encode()) for p in set(parts)}
-        return b"".join([new[p] for p in parts])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian integers of the type ``code``."""
-        encoded: list[bytes] = []
-        for chunk in chunks(texts):
-            known, narrow = {}, []
-            for i, data in enumerate(chunk):
-                text = data.decode("utf-8", "replace")
-                try:
-                    narrow.append((i, text.lower().encode("latin-1")))
-                except UnicodeEncodeError:
-                    known[i] = self.wide(text)
-            if narrow:
-                known.update(zip([i for i, _ in narrow], self.narrow([t for _, t in narrow])))
-            encoded += [known[i] for i in range(len(chunk))]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                self.single.words.clear()
-        return encoded
-
-
-def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Batches of a few rows each, so that little is held in memory in unpacked form."""
-    for batch in batches:
-        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
-
-
 def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Unsigned 32-bit numbers as control bytes and data bytes."""
     numbers = numbers.astype("<u4")
@@ -170,28 +54,6 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return four & MASKS[lengths]
 
 
-_encoders: dict[int, CorpusEncoder] = {}
-
-
-def token_ids(docs: DataFrame, tokenizer: str, code: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids``: the text's token ids and ``end_id``, packed as integers of type ``code``."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = struct.pack(f"<{code}", end_id)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash((shared.value, code))
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = CorpusEncoder(shared.value, code)
-        for batch in sliced(batches, 1_000):
-            ids = [x + end for x in _encoders[key].encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    texts = text_bytes(docs)
-    fields = [texts.schema["doc_id"], T.StructField("ids", T.BinaryType())]
-    return texts.mapInArrow(encode, T.StructType(fields))
-
-
 def count_ids(encoded: DataFrame, code: str) -> DataFrame:
     """How often each ``id`` occurs, as ``n``. Tasks add up their own ids first."""
 

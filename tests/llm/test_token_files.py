@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetscope.llm import token_files
-from fleetscope.llm.packing import read_tokenizer
+from fleetscope.llm import token_files, word_tokens
+from fleetscope.llm.word_tokens import read_tokenizer
 
 
 def expected_ids(text: str | None, end_id: int) -> list[int]:
@@ -52,8 +52,8 @@ def test_an_empty_corpus(spark, no_docs, tmp_path):
 
 def test_short_chunks_give_the_same_ids(monkeypatch):
     texts = [b"one two", b"", b"three, four", b"x" * 50]
-    encoder = token_files.CorpusEncoder(read_tokenizer(), "I")
+    encoder = word_tokens.CorpusEncoder(read_tokenizer(), "I")
     whole = encoder.encode(texts)
-    monkeypatch.setattr(token_files, "REMEMBERED", 0)
+    monkeypatch.setattr(word_tokens, "REMEMBERED", 0)
     assert [encoder.encode([t])[0] for t in texts] == whole
-    assert [list(c) for c in token_files.chunks(texts, 10)] == [[texts[0], b""], [texts[2]], [texts[3]]]
+    assert [list(c) for c in word_tokens.chunks(texts, 10)] == [[texts[0], b""], [texts[2]], [texts[3]]]
