@@ -1,15 +1,22 @@
 """Command-line entry points for the fleet jobs (run with ``spark-submit`` or ``python -m``).
 
-    python -m fleetscope.cli enrich --readings-topic sensor-readings --enriched-topic samples-enriched \\
+    python -m fleetscope.cli enrich --readings-topic sensor-readings --enriched-topic enriched-readings \\
         --servers broker:9092 --dims-folder s3a://bucket/dims --checkpoint s3a://bucket/checkpoints/enrich
-    python -m fleetscope.cli detect-alerts --enriched-topic samples-enriched --alert-topic alert-data \\
+    python -m fleetscope.cli detect-alerts --enriched-topic enriched-readings --alert-topic driving-alerts \\
         --servers broker:9092 --checkpoint s3a://bucket/checkpoints/alerts
     python -m fleetscope.cli generate-fleet --lookups-folder s3a://bucket/dims --output s3a://bucket/dims/cars \\
         --n 20 --seed 7
     python -m fleetscope.cli generate-readings --cars s3a://bucket/dims/cars --topic sensor-readings \\
         --servers broker:9092 --ticks 120 --seed 7
-    python -m fleetscope.cli monitor --alert-topic alert-data --servers broker:9092 \\
+    python -m fleetscope.cli monitor --alert-topic driving-alerts --servers broker:9092 \\
         --checkpoint s3a://bucket/checkpoints/monitor --window "1 hour"
+    python -m fleetscope.cli watch-alerts --readings-topic sensor-readings --servers broker:9092 \\
+        --dims-folder s3a://bucket/dims --output s3a://bucket/feed --checkpoint s3a://bucket/checkpoints/feed \\
+        --starting 2026-03-10T06:00:00
+    python -m fleetscope.cli watch-missed-alerts --readings-topic sensor-readings --alert-topic driving-alerts \\
+        --servers broker:9092 --dims-folder s3a://bucket/dims --output s3a://bucket/missed --bound "10 minutes"
+    python -m fleetscope.cli watch-silence --readings-topic sensor-readings --servers broker:9092 \\
+        --output s3a://bucket/silence --silence "24 hours"
     python -m fleetscope.cli validate --data-folder s3a://bucket/landed --table s3a://bucket/history/checked
     python -m fleetscope.cli history --data-folder s3a://bucket/landed --table s3a://bucket/history/enriched
     python -m fleetscope.cli backfill-alerts --data-folder s3a://bucket/landed --table s3a://bucket/history/alerts \\
@@ -29,6 +36,7 @@ job with a failure status.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
@@ -44,8 +52,10 @@ from fleetscope.plans.quality import read_valid, write_checked
 from fleetscope.plans.readings import enriched
 from fleetscope.session import build_session
 from fleetscope.sources import tables
-from fleetscope.sources.topics import Topic, read_batch, run_to_end
+from fleetscope.sources.topics import Start, Topic, read_batch, run_to_end
 from fleetscope.streaming import jobs
+from fleetscope.streaming.missed import close_run, missed_alert_job
+from fleetscope.streaming.silence import silence_job
 
 
 def _topic(name: str, servers: str | None, records: bool = False) -> Topic:
@@ -76,12 +86,18 @@ def _start_option(command: argparse.ArgumentParser) -> None:
         "--starting",
         type=_start,
         default="earliest",
-        help='earliest, latest or JSON {"partition": offset}; folders of JSON lines are read from the earliest',
+        help='earliest, latest, a UTC time such as 2026-03-10T06:00:00, or JSON {"partition": offset}; '
+        "counts when a job first starts. Folders of JSON lines know earliest and latest only",
     )
 
 
-def _start(text: str) -> str | dict[int, int]:
-    return text if text in ("earliest", "latest") else {int(p): int(o) for p, o in json.loads(text).items()}
+def _start(text: str) -> Start:
+    if text in ("earliest", "latest"):
+        return text
+    if text.startswith("{"):
+        return {int(p): int(o) for p, o in json.loads(text).items()}
+    time = dt.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
 def _stream_options(command: argparse.ArgumentParser) -> None:
@@ -140,6 +156,23 @@ def main(argv: list[str] | None = None) -> int:
     monitor.add_argument("--by", default="brand_name", help="comma-separated grouping columns")
     _stream_options(monitor)
 
+    feed = sub.add_parser("watch-alerts", help="print every alert of the readings topic with the rules it breaks")
+    feed.add_argument("--dims-folder", required=True)
+    feed.add_argument("--checkpoint", required=True)
+    missed = sub.add_parser("watch-missed-alerts", help="report rule-breaking readings whose alert does not come")
+    missed.add_argument("--alert-topic", required=True, help="the alert topic, as landed records without --servers")
+    missed.add_argument("--dims-folder", required=True)
+    missed.add_argument("--bound", default="10 minutes", help="how long an alert may take")
+    silence = sub.add_parser("watch-silence", help="report cars that stop sending, and when they return")
+    silence.add_argument("--silence", default="24 hours")
+    for command in (feed, missed, silence):
+        command.add_argument("--readings-topic", required=True)
+        command.add_argument("--servers")
+        command.add_argument("--output", required=True, help="folder for what the job reports")
+        _stream_options(command)
+    for command in (feed, silence):
+        _start_option(command)
+
     show = sub.add_parser("show-topic", help="print every message of a topic as text")
     show.add_argument("--topic", required=True)
     show.add_argument("--servers")
@@ -199,6 +232,21 @@ def main(argv: list[str] | None = None) -> int:
             spark, _topic(args.alert_topic, args.servers), args.checkpoint, args.window, args.by.split(",")
         )
         _run(writer, args)
+    elif args.command == "watch-alerts":
+        source = _topic(args.readings_topic, args.servers, records=True)
+        dims = _dims_from_csv(spark, args.dims_folder)
+        limits = (args.max_files_per_trigger, args.max_offsets_per_trigger)
+        _run(jobs.alert_feed_job(spark, source, dims, args.output, args.checkpoint, args.starting, *limits), args)
+    elif args.command == "watch-missed-alerts":
+        topics = [_topic(t, args.servers, records=True) for t in (args.readings_topic, args.alert_topic)]
+        dims = _dims_from_csv(spark, args.dims_folder)
+        limits = (args.max_files_per_trigger, args.max_offsets_per_trigger)
+        _run(missed_alert_job(spark, *topics, dims, args.output, args.bound, *limits), args)
+        close_run(spark, args.output, args.bound)
+    elif args.command == "watch-silence":
+        source = _topic(args.readings_topic, args.servers, records=True)
+        limits = (args.max_files_per_trigger, args.max_offsets_per_trigger)
+        _run(silence_job(spark, source, args.output, args.silence, args.starting, *limits), args)
     elif args.command == "show-topic":
         messages = read_batch(spark, _topic(args.topic, args.servers, args.records))
         for message in messages.select(codec.as_text(F.col("value"))).toLocalIterator():
