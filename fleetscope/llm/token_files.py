@@ -95,7 +95,7 @@ def write_corpus(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     known = spark.sparkContext.broadcast(ranks)
     total, cores = int(counts["n"].sum()), spark.sparkContext.defaultParallelism
-    files = max(math.ceil(total / MOST_IDS), min(cores, math.ceil(total / FEWEST_IDS)), 1)
+    files = max(math.ceil(total / MOST_IDS), min(4 * cores, math.ceil(total / FEWEST_IDS)), 1)
     keyed = encoded.withColumn("tie", F.xxhash64("ids"))
     ordered = keyed.repartitionByRange(files, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
