@@ -26,7 +26,8 @@ from fleetscope.llm import bloom
 from fleetscope.llm.texts import map_column, saved, table, text_bytes, with_length, with_other_columns
 
 LENGTH = 50
-GRAM = 16
+#: Shorter anchors recur by chance in a large corpus, and longer ones make more and shorter pieces.
+GRAM = 24
 #: Bytes of text that are hashed at a time.
 CHUNK = 1 << 20
 #: Bytes of text whose pieces a task gathers before sending them on.
@@ -55,7 +56,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     sampled = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
     if base < 1 << 20:
         triples = (padded[sampled] * base + padded[sampled + 1]) * base + padded[sampled + 2]
-        order = np.argsort(triples, kind="stable")
+        order = np.argsort(triples)
         new = np.diff(triples[order]) != 0
     else:
         order = np.lexsort((padded[sampled + 2], padded[sampled + 1], padded[sampled]))
@@ -72,16 +73,16 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     width = len(sampled) + 2
     rest = np.arange(0, n, 3)
     rest_keys = padded[rest] * width + rank[rest + 1]
-    by_key = np.argsort(rest_keys, kind="stable")
+    by_key = np.argsort(rest_keys)
     rest, rest_keys = rest[by_key], rest_keys[by_key]
     ones, twos = ordered[ordered % 3 == 1], ordered[ordered % 3 == 2]
     before = np.searchsorted(padded[ones] * width + rank[ones + 1], rest_keys)
     # Ranks of a letter and the suffix after next: order by letter, next letter, rank.
-    pair = np.append(text.astype(np.int64) + 1, [0, 0, 0])
-    both = np.unique(np.concatenate([pair[twos] * base + pair[twos + 1], pair[rest] * base + pair[rest + 1]]))
-    name_twos = np.searchsorted(both, pair[twos] * base + pair[twos + 1])
-    name_rest = np.searchsorted(both, pair[rest] * base + pair[rest + 1])
-    before += np.searchsorted(name_twos * width + rank[twos + 2], name_rest * width + rank[rest + 2])
+    pairs_twos, pairs_rest = (padded[x] * base + padded[x + 1] for x in (twos, rest))
+    if base * base * width >= 1 << 63:
+        both = np.unique(np.concatenate([pairs_twos, pairs_rest]))
+        pairs_twos, pairs_rest = np.searchsorted(both, pairs_twos), np.searchsorted(both, pairs_rest)
+    before += np.searchsorted(pairs_twos * width + rank[twos + 2], pairs_rest * width + rank[rest + 2])
     result = np.empty(n, np.int64)
     slots = np.arange(len(rest)) + before
     taken = np.zeros(n, bool)
@@ -97,11 +98,12 @@ def first_holders(pieces: list[bytes], holders: np.ndarray) -> np.ndarray:
     strings of the first piece by position, then those of the next, and so on.
     """
     sizes = np.array([len(p) for p in pieces])
-    text = np.zeros(int((sizes + 1).sum()), np.int64)
+    text = np.empty(int((sizes + 1).sum()), np.int64)
     letters = np.ones(len(text), bool)
     letters[np.cumsum(sizes + 1) - 1] = False
-    raw = np.frombuffer(b"".join(pieces), np.uint8)
-    text[letters] = raw.astype(np.int64) + 1
+    text[letters] = np.frombuffer(b"".join(pieces), np.uint8)
+    # Each piece ends with a letter of its own, so that no comparison goes beyond it.
+    text[~letters] = 256 + np.arange(len(pieces))
     strings = sizes - LENGTH + 1
     piece = np.repeat(np.arange(len(pieces)), strings)
     within = np.arange(len(piece)) - np.repeat(np.cumsum(strings) - strings, strings)
@@ -179,7 +181,14 @@ def bucket_of(anchors: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def repeated_anchors(texts: DataFrame, n_buckets: int, bits: int) -> np.ndarray:
-    """A bit for each anchor, by its upper ``bits``, that is set if several texts have it."""
+    """A bit for each anchor, by its upper ``bits``, that is set if several texts have it.
+
+    Each task finds the bits of one range of anchors, and all ranges are searched at
+    once. The driver gets the finished bits only, whose number is bounded.
+    """
+    # The range is an anchor's upper bits; of the others, 32 tell the range's anchors apart.
+    upper = min((n_buckets - 1).bit_length(), MIN_BITS - 3)
+    n_ranges = 1 << upper
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -187,34 +196,40 @@ def repeated_anchors(texts: DataFrame, n_buckets: int, bits: int) -> np.ndarray:
             if not runs:
                 continue
             anchors, owners = (np.concatenate(x) for x in zip(*runs))
-            order = np.argsort(anchors, kind="stable")
+            order = np.argsort(anchors)
             anchors, owners = anchors[order], owners[order]
             first = np.append(True, anchors[1:] != anchors[:-1])
             group = np.cumsum(first) - 1
             several = np.bincount(group, weights=owners != owners[first][group]) > 0
             anchors = anchors[first]
-            columns = [np.arange(n_buckets, dtype=np.int32)]
+            columns = [np.arange(n_ranges, dtype=np.int32)]
             for chosen in (anchors[~several], anchors[several]):
-                cuts = np.searchsorted(bucket_of(chosen, n_buckets), np.arange(n_buckets + 1))
-                columns.append([chosen[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
+                cuts = np.searchsorted(bucket_of(chosen, n_ranges), np.arange(n_ranges + 1))
+                codes = (chosen >> np.uint64(32 - upper)).astype(np.uint32)
+                columns.append([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "once", "more"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, more = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        ranges: dict[int, tuple[list, list]] = {}
         for batch in batches:
-            once += [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
-            more += [np.frombuffer(x, np.uint64) for x in batch.column(2).to_pylist()]
-        once = np.sort(np.concatenate([*once, *more]))
-        found = np.concatenate([once[1:][once[1:] == once[:-1]], *more])
-        places = np.unique(found >> np.uint64(64 - bits)).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([places.tobytes()])], ["places"])
+            for bucket, *codes in zip(*(c.to_pylist() for c in batch.columns)):
+                for part, found in zip(ranges.setdefault(bucket, ([], [])), codes):
+                    part.append(np.frombuffer(found, np.uint32))
+        for bucket, (once, more) in ranges.items():
+            several = np.concatenate(more)
+            codes = np.sort(np.concatenate([*once, several]))
+            marks = np.zeros(1 << (bits - upper), bool)
+            for found in (codes[1:][codes[1:] == codes[:-1]], several):
+                marks[found >> np.uint32(32 - bits + upper)] = True
+            columns = [pa.array([bucket], pa.int32()), pa.array([np.packbits(marks).tobytes()])]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "marks"])
 
     dealt = texts.select("text").mapInArrow(deal, "bucket int, once binary, more binary")
-    found = dealt.repartition(n_buckets, "bucket").mapInArrow(find, "places binary")
-    table = np.zeros(1 << bits, bool)
-    for row in found.toLocalIterator():
-        table[np.frombuffer(row.places, np.uint32)] = True
-    return np.packbits(table)
+    found = dealt.repartitionById(n_ranges, "bucket").mapInArrow(find, "bucket int, marks binary")
+    table = np.zeros((n_ranges, (1 << (bits - upper)) // 8), np.uint8)
+    for row in found.collect():
+        table[row.bucket] = np.frombuffer(row.marks, np.uint8)
+    return table.ravel()
 
 
 def spans_by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -242,41 +257,39 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         repeated = shared.value
         for batch in slices(batches):
             ids = batch.column(0).to_numpy()
-            found: dict[bytes, list] = {}
-            settled = []
+            number: dict[bytes, int] = {}
+            piece_of, parts = [], [np.empty((0, 4), np.int64)]
             for joined, anchors, text, text_starts, starts, counts in anchored_runs(batch.column(1).to_pylist()):
                 place = anchors >> np.uint64(64 - bits)
                 known = repeated[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                rows = (
-                    anchors[known], ids[text[known]], (starts - text_starts)[known],
-                    starts[known], (starts + counts + LENGTH - 1)[known],
+                anchors, starts, sizes = anchors[known], starts[known], counts[known] + LENGTH - 1
+                for start, end in zip(starts.tolist(), (starts + sizes).tolist()):
+                    piece_of.append(number.setdefault(joined[start:end], len(number)))
+                parts.append(
+                    np.column_stack([anchors.view(np.int64), ids[text[known]], starts - text_starts[known], sizes])
                 )
-                for anchor, doc, at, start, end in zip(*(r.tolist() for r in rows)):
-                    piece = joined[start:end]
-                    holder = found.get(piece)
-                    if holder is None:
-                        found[piece] = [anchor, doc, at]
-                    elif doc > holder[1]:
-                        settled.append((doc, at, at + end - start))
-                    elif doc < holder[1]:
-                        settled += [(holder[1], x, x + end - start) for x in holder[2:]]
-                        found[piece] = [anchor, doc, at]
-                    else:
-                        holder.append(at)
-            rows = [(h[0], p, h[1], at) for p, h in found.items() for at in h[2:]]
-            anchors = np.array([r[0] for r in rows], np.uint64)
-            buckets = bucket_of(anchors, n_buckets)
+            piece = np.array(piece_of, np.int64)
+            anchors, docs, starts, sizes = np.concatenate(parts).T
+            least = np.full(len(number), np.iinfo(np.int64).max)
+            np.minimum.at(least, piece, docs)
+            # A piece that a smaller document of the slice has too is settled; the others go on.
+            again = docs > least[piece]
+            done = np.column_stack([docs, starts, starts + sizes])[again]
+            anchors, docs, starts, sizes, piece = (x[~again] for x in (anchors, docs, starts, sizes, piece))
+            buckets = bucket_of(anchors.view(np.uint64), n_buckets)
             order = np.argsort(buckets, kind="stable")
             cuts = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
-            done = np.array(settled, np.int64).reshape(-1, 3)
+            numbers = np.empty(len(order), NUMBERS)
+            for name, values in zip(NUMBERS.names, (anchors & 0xFFFFFFFF, docs, starts)):
+                numbers[name] = values[order]
+            pieces = list(number)
+            chosen, sizes = [pieces[i] for i in piece[order].tolist()], sizes[order].astype(np.uint32)
             columns: list[list] = [[], [], [], [], []]
-            for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                here = [rows[i] for i in order[a:b]]
+            for bucket, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
                 columns[0].append(bucket)
-                columns[1].append(b"".join([r[1] for r in here]))
-                columns[2].append(np.array([len(r[1]) for r in here], np.uint32).tobytes())
-                numbers = [(r[0] & 0xFFFFFFFF, r[2], r[3]) for r in here]
-                columns[3].append(np.array(numbers, NUMBERS).tobytes())
+                columns[1].append(b"".join(chosen[a:b]))
+                columns[2].append(sizes[a:b].tobytes())
+                columns[3].append(numbers[a:b].tobytes())
                 columns[4].append(done[bucket::n_buckets].tobytes())
             types = [pa.int32(), *[pa.binary()] * 4]
             names = ["bucket", "pieces", "sizes", "numbers", "done"]
@@ -337,7 +350,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     schema = "bucket int, pieces binary, sizes binary, numbers binary, done binary"
     dealt = docs.select("doc_id", "text").mapInArrow(deal, schema)
-    return dealt.repartition(n_buckets, "bucket").mapInArrow(sort, "doc_id long, spans binary")
+    return dealt.repartitionById(n_buckets, "bucket").mapInArrow(sort, "doc_id long, spans binary")
 
 
 def merged(spans: list[bytes] | None) -> list[list[int]]:
