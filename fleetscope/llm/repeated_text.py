@@ -33,7 +33,7 @@ CHUNK = 1 << 20
 #: Bytes of text whose pieces a task gathers before sending them on.
 SLICE = 4 << 20
 #: Bytes of pieces that are sorted together, with all pieces of an anchor.
-SORTED = 1 << 18
+SORTED = 1 << 16
 #: Buckets for each shuffle partition of the session: more make smaller sorts.
 BUCKETS = 4
 #: The table of repeated anchors has a bit for every eighth byte of text, within these bounds.
