missed_alert_watch: look up each reading's alert once

Symptom: Every micro-batch looked up all alerts twice, once for the missed readings and once for those that wait on; on 1.9 million readings an executor reached 3,218 MB (limit 3,000) and the run was stopped.
Evidence: Both written tables had the whole as-of join in their plans; on 190,000 readings the run shuffled 83 MB.
Fix: The readings without an alert in time are kept after one lookup, and both tables are written from them; the newest time of each topic is read once.
Effect: at 1 GB of input CPU 1371 -> 1260 s, shuffle 6.56 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 14.81 -> 9.22 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6221 -> 5467 s, shuffle 39.64 -> 19.72 GB, spill 0.00 -> 0.00 GB, read 88.79 -> 55.28 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1383 -> 1226 s, shuffle 6.56 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 14.81 -> 9.22 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -41,28 +41,14 @@ def watched_rows(records: DataFrame, alerts: DataFrame, profiles: DataFrame) ->
     )
 
 
-def _settled(rows: DataFrame, bound: int, ended: bool) -> tuple[DataFrame, DataFrame]:
-    """Readings that missed their alert, and the rows that go on waiting."""
-    alert = F.col("kind") == "alert"
-    at = F.unix_micros("kafka_time")
-    read, sent = rows.agg(F.max(F.when(~alert, at)), F.max(F.when(alert, at))).first()
-    read, sent = read or 0, sent or 0
-    passed = read if ended else min(read, sent)
-
+def _unanswered(rows: DataFrame, bound: int) -> DataFrame:
+    """Readings without an alert from their arrival to ``bound`` after it, with that time as ``until``."""
+    until = F.timestamp_micros(F.unix_micros("kafka_time") + bound)
+    readings = rows.where("kind = 'reading'").select(*REPORT, until.alias("until"))
+    stamps = rows.where("kind = 'alert'").select("event_id", F.col("kafka_time").alias("until"))
     # The last alert that is in time serves a reading, unless it is older than the reading.
-    until = F.timestamp_micros(at + bound)
-    readings = rows.where("kind = 'reading'").withColumn("until", until)
-    stamps = rows.where(alert).select("event_id", F.col("kafka_time").alias("until"))
     answered = as_of(readings, stamps, "event_id", "until", [])
-    open_ones = answered.where(F.coalesce(F.col("record.until") < F.col("kafka_time"), F.lit(True)))
-    missed = F.unix_micros("until") < passed
-    later = rows.where(alert & (at >= read - bound))
-    # The newest row of each topic stays, to tell how far it has come.
-    clocks = rows.withColumn("kind", F.when(alert, "alert").otherwise("passing")).groupBy("kind")
-    clocks = clocks.agg(F.max("kafka_time").alias("kafka_time"))
-    waiting = open_ones.where(~missed).select("kind", *REPORT).unionByName(later.select("kind", *REPORT))
-    waiting = waiting.unionByName(clocks, allowMissingColumns=True)
-    return open_ones.where(missed).select(*REPORT), waiting
+    return answered.where(F.coalesce(F.col("record.until") < F.col("kafka_time"), F.lit(True))).drop("record")
 
 
 def settle(spark: SparkSession, rows: DataFrame | None, version: int, path: str, bound: int) -> None:
@@ -74,11 +60,24 @@ def settle(spark: SparkSession, rows: DataFrame | None, version: int, path: str,
     every = spark.createDataFrame([], WAITING) if waiting is None else waiting
     every = every if rows is None else every.unionByName(rows.select(*every.columns))
     every = every.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both tables are written from these few readings, so that alerts are looked up once.
+    unanswered = _unanswered(every, bound).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        missed, still = _settled(every, bound, ended=rows is None)
-        missed.write.mode("overwrite").parquet(f"{path}/missed/version={version}")
+        alert, at = F.col("kind") == "alert", F.unix_micros("kafka_time")
+        newest = every.agg(F.max(F.when(~alert, at)), F.max(F.when(alert, at))).first()
+        read, sent = (time or 0 for time in newest)
+        missed = F.unix_micros("until") < (read if rows is None else min(read, sent))
+        unanswered.where(missed).select(*REPORT).write.mode("overwrite").parquet(f"{path}/missed/version={version}")
+
+        still = unanswered.where(~missed).select(F.lit("reading").alias("kind"), *REPORT)
+        later = every.where(alert & (at >= read - bound)).select("kind", *REPORT)
+        # The newest time of each topic stays, to tell how far it has come.
+        clocks = spark.createDataFrame([*zip(("passing", "alert"), newest)], "kind string, at long")
+        clocks = clocks.where("at is not null").select("kind", F.timestamp_micros("at").alias("kafka_time"))
+        still = still.unionByName(later).unionByName(clocks, allowMissingColumns=True)
         write_version(still, f"{path}/waiting", version)
     finally:
+        unanswered.unpersist()
         every.unpersist()
 
 
